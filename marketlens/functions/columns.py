@@ -53,13 +53,13 @@ def epoch_seconds(col) -> Column:
 def seconds_between(later, earlier) -> Column:
     """``later - earlier`` in seconds with the microsecond fraction kept."""
     return (
-        F.timestampdiff("MICROSECOND", _c(earlier), _c(later)).cast("double") / 1_000_000.0
+        F.timestamp_diff("MICROSECOND", _c(earlier), _c(later)).cast("double") / 1_000_000.0
     )
 
 
 def epoch_millis_to_wall_time(col) -> Column:
     """Epoch milliseconds (a number) as a zone-less UTC wall-clock timestamp."""
-    return F.timestampadd(
+    return F.timestamp_add(
         "MILLISECOND", _c(col).cast("long"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     )
 

@@ -97,9 +97,9 @@ def _rolling(df: DataFrame, part: list[str], params: ReturnParams) -> DataFrame:
     w = Window.partitionBy(*part).orderBy(*ORDER)
     r, p = F.col("log_return"), F.col("price_usd")
 
-    def gated_std(n: int) -> Column:
+    def gated_std(n: int, values: Column = r) -> Column:
         frame = _trailing(w, n)
-        return F.when(F.count(F.lit(1)).over(frame) >= n, F.stddev_pop(r).over(frame))
+        return F.when(F.count(F.lit(1)).over(frame) >= n, F.stddev_pop(values).over(frame))
 
     rsi_frame = _trailing(w, params.rsi_period)
     gain = F.when(r > 0, r).otherwise(F.lit(0.0))
@@ -111,6 +111,7 @@ def _rolling(df: DataFrame, part: list[str], params: ReturnParams) -> DataFrame:
         F.avg(r).over(_trailing(w, params.volatility_window)).alias("mean_return_30d"),
         F.avg(p).over(_trailing(w, params.ma_short_period)).alias("sma_7d"),
         F.avg(p).over(_trailing(w, params.ma_long_period)).alias("sma_30d"),
+        gated_std(params.ma_long_period, p).alias("price_std_30d"),
         F.avg(gain).over(rsi_frame).alias("_mean_gain"),
         F.avg(loss).over(rsi_frame).alias("_mean_loss"),
     )
@@ -292,6 +293,22 @@ def risk_labels(staged: DataFrame, **kwargs) -> DataFrame:
     )
 
 
+def bollinger_bands(staged: DataFrame, num_std: float = 2.0, **kwargs) -> DataFrame:
+    """Price bands ``num_std`` population deviations around the long moving average."""
+    out = compute_returns(staged, **kwargs)
+    sd = F.col("price_std_30d")
+    return out.select(
+        "id",
+        "symbol",
+        "price_timestamp",
+        "price_usd",
+        "sma_30d",
+        "price_std_30d",
+        (F.col("sma_30d") + F.lit(num_std) * sd).alias("upper_band"),
+        (F.col("sma_30d") - F.lit(num_std) * sd).alias("lower_band"),
+    )
+
+
 def parameterized_returns(staged: DataFrame, params: ReturnParams, **kwargs) -> DataFrame:
     """Indicators and labels recomputed with user-set windows and confidence."""
     out = compute_returns(staged, params=params, **kwargs)
@@ -345,6 +362,8 @@ rolled AS (
     avg(log_return) OVER {frame(vol_long)} AS mean_return_30d,
     avg(price_usd) OVER {frame(ma_short)} AS sma_7d,
     avg(price_usd) OVER {frame(ma_long)} AS sma_30d,
+    CASE WHEN count(*) OVER {frame(ma_long)} >= {ma_long}
+         THEN stddev_pop(price_usd) OVER {frame(ma_long)} END AS price_std_30d,
     avg(CASE WHEN log_return > 0 THEN log_return ELSE 0 END) OVER {frame(rsi_n)} AS mean_gain,
     avg(CASE WHEN log_return < 0 THEN -log_return ELSE 0 END) OVER {frame(rsi_n)} AS mean_loss,
     max(price_usd) OVER w_all AS running_max_price,
@@ -369,7 +388,7 @@ returns AS (
   SELECT id, symbol, price_timestamp, price_usd, volume_24h, simple_return, log_return,
     price_change_usd, volume_change_pct, volatility_7d, volatility_30d, mean_return_30d,
     sma_7d, sma_30d, sharpe_ratio_30d, return_zscore, trend_signal, rsi_14d, var_95_1d,
-    running_max_price, max_drawdown_pct,
+    running_max_price, max_drawdown_pct, price_std_30d,
     CASE WHEN abs(return_zscore) > 3 THEN 'extreme_outlier'
          WHEN abs(return_zscore) > 2 THEN 'moderate_outlier'
          WHEN volatility_30d > 0.05 THEN 'high_volatility'

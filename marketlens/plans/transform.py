@@ -27,6 +27,7 @@ from marketlens.operators.returns import (
 from marketlens.operators.staging import STAGED_PRICES_SQL, stage_prices
 from marketlens.params import ReturnParams
 from marketlens.plans.layers import LayerStore
+from marketlens.schemas import RETURNS_COLUMNS
 from marketlens.session import new_run_folder
 from marketlens.sources.tables import read_table
 
@@ -114,7 +115,7 @@ def category_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RETURNS_CTE_SQL = returns_cte_sql(STAGED_PRICES_SQL)
 STAGED_PRICES_QUERY_SQL = f"SELECT * FROM ({STAGED_PRICES_SQL})"
-RETURNS_MODEL_SQL = RETURNS_CTE_SQL + "SELECT * FROM returns"
+RETURNS_MODEL_SQL = RETURNS_CTE_SQL + "SELECT " + ", ".join(RETURNS_COLUMNS) + " FROM returns"
 PRICE_RETURNS_SQL = RETURNS_CTE_SQL + (
     "SELECT id, symbol, price_timestamp, price_usd, volume_24h, simple_return, log_return, "
     "price_change_usd, volume_change_pct, running_max_price, max_drawdown_pct, "
