@@ -126,3 +126,74 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         (F.col("_offset") + (F.col("_mono") - F.shiftleft("_part", 33)) + 1).alias(name),
     )
     return numbered
+
+
+def asof_latest(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_time: str,
+    right_time: str,
+    right_tiebreak: str,
+    carry: list[str],
+    slice_days: int = DEFAULT_BUCKET_DAYS,
+) -> DataFrame:
+    """As-of join: each left row gets the latest right row with the same key at or before its time.
+
+    The latest right row is the greatest (``right_time``, ``right_tiebreak``)
+    with ``right_time <= left_time``; its ``carry`` columns are added with an
+    ``asof_`` prefix (NULL when there is none). Both sides are merged into one
+    time-ordered stream per (key, time slice); a left row that finds no right
+    row earlier in its own slice takes the last right row of the nearest
+    earlier slice holding one, from one summary row per slice. No key's whole
+    history is held by one task, and no pairs are formed.
+    """
+    payload = F.struct(*[F.col(c) for c in carry])
+    payload_type = right.select(payload.alias("p")).schema["p"].dataType
+    row = F.struct(*[F.col(c) for c in left.columns])
+    row_type = left.select(row.alias("r")).schema["r"].dataType
+    rights = right.select(
+        F.col(key).alias("_key"),
+        F.col(right_time).alias("_t"),
+        F.lit(0).alias("_side"),
+        F.col(right_tiebreak).cast("long").alias("_tb"),
+        payload.alias("_payload"),
+        F.lit(None).cast(row_type).alias("_left"),
+    )
+    lefts = left.select(
+        F.col(key).alias("_key"),
+        F.col(left_time).alias("_t"),
+        F.lit(1).alias("_side"),
+        F.lit(None).cast("long").alias("_tb"),
+        F.lit(None).cast(payload_type).alias("_payload"),
+        row.alias("_left"),
+    )
+    merged = rights.unionByName(lefts).withColumn("_slice", time_slice("_t", slice_days))
+    part = ["_key", "_slice"]
+    w = (
+        Window.partitionBy(*part)
+        .orderBy("_t", "_side", "_tb")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    within = merged.select(
+        *part,
+        "_side",
+        "_left",
+        F.last("_payload", ignorenulls=True).over(w).alias("_in"),
+    ).where(F.col("_side") == 1)
+    per_slice = merged.groupBy(*part).agg(
+        F.max_by(
+            "_payload", F.when(F.col("_side") == 0, F.struct("_t", "_tb"))
+        ).alias("_slice_last")
+    )
+    wb = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_slice.select(
+        *part, F.last("_slice_last", ignorenulls=True).over(wb).alias("_before")
+    )
+    matched = within.join(carried, part, "left").select(
+        "_left", F.coalesce("_in", "_before").alias("_match")
+    )
+    return matched.select(
+        *[F.col("_left")[c].alias(c) for c in left.columns],
+        *[F.col("_match")[c].alias(f"asof_{c}") for c in carry],
+    )
