@@ -75,7 +75,7 @@ def parse_snapshot_time(col) -> Column:
     c = _c(col)
     return F.when(
         c.rlike(SNAPSHOT_TIME_PATTERN),
-        F.try_to_timestamp(F.regexp_replace(c, "T", " ")).cast("timestamp_ntz"),
+        F.regexp_replace(c, "T", " ").try_cast("timestamp_ntz"),
     )
 
 
