@@ -39,15 +39,13 @@ def truncate_to_second(col) -> Column:
     )
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def epoch_seconds(col) -> Column:
-    """Whole seconds since 1970-01-01 of a zone-less timestamp."""
-    c = _c(col)
-    return (
-        F.unix_date(F.to_date(c)).cast("long") * 86400
-        + F.hour(c) * 3600
-        + F.minute(c) * 60
-        + F.second(c)
-    )
+    """Whole seconds since 1970-01-01 of a zone-less timestamp (no time zone involved)."""
+    return F.timestamp_diff("SECOND", _epoch(), _c(col))
 
 
 def seconds_between(later, earlier) -> Column:
@@ -59,9 +57,7 @@ def seconds_between(later, earlier) -> Column:
 
 def epoch_millis_to_wall_time(col) -> Column:
     """Epoch milliseconds (a number) as a zone-less UTC wall-clock timestamp."""
-    return F.timestamp_add(
-        "MILLISECOND", _c(col).cast("long"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    )
+    return F.timestamp_add("MILLISECOND", _c(col).cast("long"), _epoch())
 
 
 def null_token_to_null(col) -> Column:

@@ -195,11 +195,20 @@ def slice_summaries(
     )
 
 
-def _bucketed(staged: DataFrame, params: ReturnParams, bucket_days: int) -> DataFrame:
+def slice_of(ts_col: str, bucket_days: int = DEFAULT_BUCKET_DAYS) -> Column:
+    """The time slice a point falls in: ``bucket_days``-wide periods since 1970."""
+    return F.floor(epoch_seconds(ts_col) / F.lit(bucket_days * 86400))
+
+
+def _bucketed(
+    staged: DataFrame, params: ReturnParams, bucket_days: int, only: DataFrame | None = None
+) -> DataFrame:
+    """Sliced computation; with ``only`` (symbol, from_bucket), just those
+    symbols' slices from ``from_bucket`` on are produced."""
     reach = params.longest_window
-    rows = staged.withColumn(
-        "bucket", F.floor(epoch_seconds("price_timestamp") / F.lit(bucket_days * 86400))
-    )
+    rows = staged.withColumn("bucket", slice_of("price_timestamp", bucket_days))
+    if only is not None:
+        rows = rows.join(only.select("symbol"), "symbol", "left_semi")
     slices = slice_summaries(rows, bucket_days, reach)
 
     # Copies of the last ``reach`` rows of each slice, sent to the later
@@ -225,12 +234,19 @@ def _bucketed(staged: DataFrame, params: ReturnParams, bucket_days: int) -> Data
         # rank from the end of the source slice up to which rows are needed
         (F.col("src.end") - 1 - F.col("target_start") + reach).alias("max_from_end"),
     )
+    own = rows.select(*staged.columns, "bucket", F.lit(False).alias("_context"))
+    if only is not None:
+        own = own.join(only, "symbol").where(F.col("bucket") >= F.col("from_bucket")).drop(
+            "from_bucket"
+        )
+        links = links.join(only, "symbol").where(
+            F.col("target_bucket") >= F.col("from_bucket")
+        ).drop("from_bucket")
     context = (
         tails.join(links, ["symbol", "source_bucket"])
         .where(F.col("_from_end") <= F.col("max_from_end"))
         .select(*staged.columns, F.col("target_bucket").alias("bucket"), F.lit(True).alias("_context"))
     )
-    own = rows.select(*staged.columns, "bucket", F.lit(False).alias("_context"))
     combined = own.unionByName(context).join(
         slices.select("symbol", "bucket", "prev_max", "first_price"), ["symbol", "bucket"]
     )
@@ -255,12 +271,17 @@ def compute_returns(
     params: ReturnParams = DEFAULT_RETURN_PARAMS,
     method: str = "bucketed",
     bucket_days: int = DEFAULT_BUCKET_DAYS,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """All returns columns plus helpers, before the first-row filter."""
+    """All returns columns plus helpers (``bucket`` among them when sliced).
+
+    ``only`` - a frame of (symbol, from_bucket) - limits the sliced method to
+    those symbols' slices from ``from_bucket`` on, for incremental updates.
+    """
     if method == "plain":
         windowed = _plain(staged, params)
     elif method == "bucketed":
-        windowed = _bucketed(staged, params, bucket_days)
+        windowed = _bucketed(staged, params, bucket_days, only)
     else:
         raise ValueError(f"unknown method {method!r}; use 'bucketed' or 'plain'")
     return _labels(windowed, params).where(F.col("_prev_price").isNotNull())
