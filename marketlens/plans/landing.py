@@ -249,3 +249,11 @@ SELECT CAST(row_number() OVER (ORDER BY visit, line_no) AS BIGINT) AS id, symbol
        market_cap, extracted_at
 FROM firsts
 """
+
+
+def load_landing_folder(spark: SparkSession, folder: str, store: LayerStore) -> DataFrame:
+    """Replace ``store``'s raw table with the newest CSV snapshot in ``folder``."""
+    from marketlens.sources.landing import landing_lines
+
+    files, lines = landing_lines(spark, folder)
+    return SnapshotLoader(store).replace_with_latest(files, lines)
