@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import epoch_seconds
-from marketlens.operators.series import asof_latest, time_slice, with_previous
+from marketlens.operators.series import MAX_ROWS_PER_TASK, asof_latest, time_slice, with_previous
 from marketlens.params import DEFAULT_BUCKET_DAYS
 
 ORDER = ["price_timestamp", "id"]
@@ -28,10 +28,13 @@ def daily_close(staged: DataFrame) -> DataFrame:
     )
 
 
-def series_gaps(staged: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+def series_gaps(
+    staged: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS, max_rows: int | None = MAX_ROWS_PER_TASK
+) -> DataFrame:
     """Longest time gap between consecutive points per symbol, and where it starts."""
     paired = with_previous(
-        staged, ["price_timestamp"], ["symbol"], ORDER, time_slice("price_timestamp", bucket_days)
+        staged, ["price_timestamp"], ["symbol"], ORDER, time_slice("price_timestamp", bucket_days),
+        max_rows=max_rows,
     )
     gap = F.when(
         F.col("has_prev"),

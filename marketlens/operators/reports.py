@@ -2,8 +2,9 @@
 
 Per-symbol "latest" and "worst" rows use ``max_by``/``min_by`` aggregates,
 which combine partial results before the shuffle; comparisons with the
-previous row use the sliced helpers of :mod:`marketlens.operators.series`, so
-no report gathers a whole symbol into one task.
+previous row read the predecessor's labels that the returns model computes
+in the same window pass, so no report adds a shuffle or gathers a whole
+symbol into one task.
 """
 
 from __future__ import annotations
@@ -12,8 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_symbol
-from marketlens.operators.series import time_slice, with_previous
-from marketlens.params import DEFAULT_BUCKET_DAYS
 
 ORDER = ["price_timestamp", "id"]
 
@@ -32,12 +31,6 @@ LATEST_COLUMNS = [
 ]
 
 
-def _previous(returns: DataFrame, columns: list[str], bucket_days: int) -> DataFrame:
-    return with_previous(
-        returns, columns, ["symbol"], ORDER, time_slice("price_timestamp", bucket_days)
-    )
-
-
 def latest_indicators(returns: DataFrame) -> DataFrame:
     """Each symbol's last return row (by time, then id)."""
     last = returns.groupBy("symbol").agg(
@@ -140,11 +133,13 @@ def symbol_returns(returns: DataFrame, symbol: str = "VLMR", n: int = 10) -> Dat
     )
 
 
-def trend_crossovers(returns: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
-    """Return rows whose trend signal differs from the symbol's previous return row."""
-    paired = _previous(returns, ["trend_signal"], bucket_days)
-    return paired.where(
-        F.col("has_prev") & (F.col("prev_trend_signal") != F.col("trend_signal"))
+def trend_crossovers(returns: DataFrame) -> DataFrame:
+    """Return rows whose trend signal differs from the symbol's previous return row.
+
+    ``returns`` carries the previous row's labels (``returns_with_previous``).
+    """
+    return returns.where(
+        F.col("prev_is_return") & (F.col("prev_trend_signal") != F.col("trend_signal"))
     ).select(
         "id",
         "symbol",
@@ -155,11 +150,12 @@ def trend_crossovers(returns: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS)
     )
 
 
-def regime_transitions(returns: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
-    """How often each symbol moves between market regimes on consecutive rows."""
-    paired = _previous(returns, ["market_regime"], bucket_days)
+def regime_transitions(returns: DataFrame) -> DataFrame:
+    """How often each symbol moves between market regimes on consecutive return rows."""
     return (
-        paired.where(F.col("has_prev") & (F.col("prev_market_regime") != F.col("market_regime")))
+        returns.where(
+            F.col("prev_is_return") & (F.col("prev_market_regime") != F.col("market_regime"))
+        )
         .groupBy(
             "symbol",
             F.col("prev_market_regime").alias("from_regime"),
@@ -169,10 +165,9 @@ def regime_transitions(returns: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAY
     )
 
 
-def var_breaches(returns: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
-    """Backtest of the parametric VaR against the next row's return."""
-    paired = _previous(returns, ["var_95_1d"], bucket_days)
-    tested = paired.where(F.col("has_prev") & F.col("prev_var_95_1d").isNotNull())
+def var_breaches(returns: DataFrame) -> DataFrame:
+    """Backtest of the parametric VaR: returns below the previous row's VaR."""
+    tested = returns.where(F.col("prev_is_return") & F.col("prev_var_95_1d").isNotNull())
     return (
         tested.groupBy("symbol")
         .agg(

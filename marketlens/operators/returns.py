@@ -11,7 +11,7 @@ Two physical strategies compute the same rows:
     whole history lands in one task, so a hot symbol holding a large share of
     all rows serialises the job.
 
-``bucketed`` (default)
+``bucketed``
     Each series is cut into time slices (``bucket_days`` wide). A slice is
     computed with a copy of the rows just before it - exactly as many as the
     longest window reaches back - so every trailing window is exact. Running
@@ -19,6 +19,11 @@ Two physical strategies compute the same rows:
     over one summary row per slice. Work is spread over (symbol, slice), so a
     hot symbol is split across many tasks. There is still one large shuffle;
     the summaries and the copied rows are small.
+
+``auto`` (default) counts rows per symbol first - a grouped count that
+combines partial counts before its shuffle - and uses ``plain`` when the
+largest symbol fits one task (``MAX_ROWS_PER_SERIES_TASK``), ``bucketed``
+otherwise.
 """
 
 from __future__ import annotations
@@ -149,6 +154,7 @@ def _plain(staged: DataFrame, params: ReturnParams) -> DataFrame:
         F.first("price_usd").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(
             "_first_price"
         ),
+        F.lit(False).alias("_context"),
     )
     return rolled
 
@@ -205,7 +211,9 @@ def _bucketed(
 ) -> DataFrame:
     """Sliced computation; with ``only`` (symbol, from_bucket), just those
     symbols' slices from ``from_bucket`` on are produced."""
-    reach = params.longest_window
+    # One row more than the longest window, so the last copied row's own
+    # indicators are exact too (reports compare a row with its predecessor).
+    reach = params.longest_window + 1
     rows = staged.withColumn("bucket", slice_of("price_timestamp", bucket_days))
     if only is not None:
         rows = rows.join(only.select("symbol"), "symbol", "left_semi")
@@ -218,8 +226,10 @@ def _bucketed(
         F.col("price_timestamp").desc(), F.col("id").desc()
     )
     tails = (
-        rows.withColumn("_from_end", F.row_number().over(tail_w) - 1)
-        .where(F.col("_from_end") < reach)
+        rows.withColumn("_rank_from_end", F.row_number().over(tail_w))
+        .where(F.col("_rank_from_end") <= reach)
+        .withColumn("_from_end", F.col("_rank_from_end") - 1)
+        .drop("_rank_from_end")
         .withColumnRenamed("bucket", "source_bucket")
     )
     links = slices.select(
@@ -263,34 +273,83 @@ def _bucketed(
         ).alias("running_max_price"),
         F.col("first_price").alias("_first_price"),
     )
-    return rolled.where(~F.col("_context"))
+    return rolled
+
+
+# Rows of one symbol that a single task may window over in one go.
+MAX_ROWS_PER_SERIES_TASK = 2_000_000
+
+
+def largest_series(staged: DataFrame) -> int:
+    """Row count of the biggest symbol (a grouped count: partial, then tiny)."""
+    top = staged.groupBy("symbol").count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def choose_method(staged: DataFrame, max_rows: int = MAX_ROWS_PER_SERIES_TASK) -> str:
+    """'plain' when every symbol fits one task, else 'bucketed'."""
+    return "plain" if largest_series(staged) <= max_rows else "bucketed"
 
 
 def compute_returns(
     staged: DataFrame,
     params: ReturnParams = DEFAULT_RETURN_PARAMS,
-    method: str = "bucketed",
+    method: str = "auto",
     bucket_days: int = DEFAULT_BUCKET_DAYS,
     only: DataFrame | None = None,
 ) -> DataFrame:
     """All returns columns plus helpers (``bucket`` among them when sliced).
 
-    ``only`` - a frame of (symbol, from_bucket) - limits the sliced method to
-    those symbols' slices from ``from_bucket`` on, for incremental updates.
+    ``method``: 'plain', 'bucketed', or 'auto' (default), which checks the
+    largest symbol's row count first and slices only when one symbol would
+    overload a task. ``only`` - a frame of (symbol, from_bucket) - limits the
+    sliced method to those symbols' slices from ``from_bucket`` on, for
+    incremental updates.
     """
+    if only is not None:
+        method = "bucketed"
+    elif method == "auto":
+        method = choose_method(staged)
     if method == "plain":
-        windowed = _plain(staged, params)
+        windowed, part = _plain(staged, params), ["symbol"]
     elif method == "bucketed":
-        windowed = _bucketed(staged, params, bucket_days, only)
+        windowed, part = _bucketed(staged, params, bucket_days, only), ["symbol", "bucket"]
     else:
-        raise ValueError(f"unknown method {method!r}; use 'bucketed' or 'plain'")
-    return _labels(windowed, params).where(F.col("_prev_price").isNotNull())
+        raise ValueError(f"unknown method {method!r}; use 'auto', 'bucketed' or 'plain'")
+    # The previous row's labels, for reports on changes between return rows;
+    # same partitioning and order as above, so no further shuffle or sort.
+    w = Window.partitionBy(*part).orderBy(*ORDER)
+    labelled = _labels(windowed, params)
+    with_prev = labelled.select(
+        "*",
+        F.lag("trend_signal").over(w).alias("prev_trend_signal"),
+        F.lag("market_regime").over(w).alias("prev_market_regime"),
+        F.lag("var_95_1d").over(w).alias("prev_var_95_1d"),
+        # the previous row is itself a return row unless it is the symbol's first
+        F.lag(F.col("_prev_price").isNotNull(), 1, False).over(w).alias("prev_is_return"),
+    )
+    return with_prev.where(~F.col("_context") & F.col("_prev_price").isNotNull())
+
+
+PREVIOUS_COLUMNS = ["prev_trend_signal", "prev_market_regime", "prev_var_95_1d", "prev_is_return"]
+
+
+def returns_with_previous(
+    staged: DataFrame,
+    params: ReturnParams = DEFAULT_RETURN_PARAMS,
+    method: str = "auto",
+    bucket_days: int = DEFAULT_BUCKET_DAYS,
+) -> DataFrame:
+    """The returns table plus the previous return row's trend, regime and VaR."""
+    return compute_returns(staged, params, method, bucket_days).select(
+        *RETURNS_COLUMNS, *PREVIOUS_COLUMNS
+    )
 
 
 def returns_model(
     staged: DataFrame,
     params: ReturnParams = DEFAULT_RETURN_PARAMS,
-    method: str = "bucketed",
+    method: str = "auto",
     bucket_days: int = DEFAULT_BUCKET_DAYS,
 ) -> DataFrame:
     """The returns table: one row per staged row except each symbol's first."""

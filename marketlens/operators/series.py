@@ -15,6 +15,24 @@ from marketlens.functions import epoch_seconds
 from marketlens.params import DEFAULT_BUCKET_DAYS
 
 
+# Rows one task may hold when a helper orders a whole key's rows at once.
+MAX_ROWS_PER_TASK = 2_000_000
+
+
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Row count of the biggest key group: a grouped count, combined before its shuffle."""
+    counts = df.groupBy(*keys).count() if keys else df.agg(F.count(F.lit(1)).alias("count"))
+    return int(counts.agg(F.max("count")).first()[0] or 0)
+
+
+def fits_one_task(df: DataFrame, keys: list[str], max_rows: int | None) -> bool:
+    """Whether every key group is small enough to order in one task.
+
+    ``max_rows=None`` skips the check and always slices.
+    """
+    return max_rows is not None and largest_group(df, keys) <= max_rows
+
+
 def time_slice(ts_col: str, bucket_days: int = DEFAULT_BUCKET_DAYS) -> Column:
     """Slice number of a zone-less timestamp: ``bucket_days``-wide periods."""
     return F.floor(epoch_seconds(ts_col) / F.lit(bucket_days * 86400))
@@ -42,12 +60,21 @@ def with_previous(
     order: list[str],
     slice_col: Column,
     prefix: str = "prev_",
+    max_rows: int | None = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """Add each row's predecessor values (``prev_<col>``) and ``has_prev``.
 
     The predecessor is the row just before in ``order`` among rows with the
-    same ``keys``. ``slice_col`` must not decrease along ``order``.
+    same ``keys``. ``slice_col`` must not decrease along ``order``. When the
+    largest key group fits one task (checked first), a plain lag is used.
     """
+    if fits_one_task(df, keys, max_rows):
+        w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+        return df.select(
+            "*",
+            *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in columns],
+            F.lag(F.lit(True), 1, False).over(w).alias("has_prev"),
+        )
     sliced = df.withColumn("_slice", slice_col)
     part = [*keys, "_slice"]
     w = Window.partitionBy(*part).orderBy(*order)
@@ -80,12 +107,22 @@ def with_max_before(
     order_col: str,
     slice_col: Column,
     out_col: str,
+    max_rows: int | None = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """Add the greatest ``value_col`` over earlier rows (by ``order_col``) with the same keys.
 
     NULL for a key's first row. ``order_col`` must be unique within a key and
-    ``slice_col`` must not decrease along it.
+    ``slice_col`` (a column, or a function making one, called only when
+    slicing is needed) must not decrease along it. When the largest key group
+    fits one task (checked first), a plain running maximum is used.
     """
+    if fits_one_task(df, keys, max_rows):
+        w = Window.partitionBy(*keys).orderBy(order_col) if keys else Window.orderBy(order_col)
+        return df.select(
+            "*", F.max(value_col).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(out_col)
+        )
+    if callable(slice_col):
+        slice_col = slice_col()
     sliced = df.withColumn("_slice", slice_col)
     part = [*keys, "_slice"]
     w = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)

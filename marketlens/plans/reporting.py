@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import quality, reports
 from marketlens.operators.returns import bollinger_bands
+from marketlens.operators.returns import returns_with_previous
 from marketlens.plans.transform import RETURNS_CTE_SQL, returns, staged
 from marketlens.sources.tables import read_table
 
@@ -86,15 +87,15 @@ def symbol_returns_job(spark, data_dir, symbol: str = "VLMR", n: int = 10):
 
 
 def trend_crossovers_job(spark, data_dir):
-    return reports.trend_crossovers(returns(spark, data_dir))
+    return reports.trend_crossovers(returns_with_previous(staged(spark, data_dir)))
 
 
 def regime_transitions_job(spark, data_dir):
-    return reports.regime_transitions(returns(spark, data_dir))
+    return reports.regime_transitions(returns_with_previous(staged(spark, data_dir)))
 
 
 def var_breaches_job(spark, data_dir):
-    return reports.var_breaches(returns(spark, data_dir))
+    return reports.var_breaches(returns_with_previous(staged(spark, data_dir)))
 
 
 def approx_return_quantiles_job(spark, data_dir):

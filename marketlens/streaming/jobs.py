@@ -180,7 +180,7 @@ def stream_late_quarantine_job(
                 .newest
             )
         marked = with_max_before(
-            batch, "timestamp", [], "id", quantile_slice(batch, "id"), "_within"
+            batch, "timestamp", [], "id", lambda: quantile_slice(batch, "id"), "_within"
         )
         newest = F.greatest(F.col("_within"), F.lit(carried).cast("timestamp_ntz"))
         marked = marked.withColumn("newest_before", newest)

@@ -70,3 +70,21 @@ def test_layer_counts_match_models(spark, small_dir):
     assert counts["returns"] == returns(spark, small_dir).count()
     con = duck(small_dir)
     assert counts["raw"] == con.execute("select count(*) from raw_prices").fetchone()[0]
+
+
+def test_sliced_late_arrivals_match_sql(spark, mid_dir):
+    from marketlens.operators import quality
+    from tests.helpers import assert_matches_sql
+
+    raw = spark.read.parquet(f"{mid_dir}/raw_prices.parquet")
+    assert_matches_sql(quality.late_arrivals(raw, slices=16, max_rows=None), R.LATE_ARRIVALS_SQL,
+                       mid_dir, ["id"])
+
+
+def test_sliced_series_gaps_match_sql(spark, mid_dir):
+    from marketlens.operators.market import series_gaps
+    from marketlens.plans import ingest
+    from tests.helpers import assert_matches_sql
+
+    assert_matches_sql(series_gaps(R.staged(spark, mid_dir), bucket_days=2, max_rows=None),
+                       ingest.SERIES_GAPS_SQL, mid_dir, ["symbol"])

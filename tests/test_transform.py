@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.operators.returns import returns_model
+from marketlens.operators.returns import choose_method, returns_model, returns_with_previous
 from marketlens.plans import transform as T
 from tests.helpers import assert_frames_match, assert_matches_sql
 
@@ -44,3 +44,17 @@ def test_jobs_write_layers(spark, small_dir):
     out = T.returns_model_job(spark, small_dir)
     assert out.count() == T.returns(spark, small_dir).count()
     assert T.performance_mart_job(spark, small_dir).count() == T.mart(spark, small_dir).count()
+
+
+@pytest.mark.parametrize("bucket_days", [1, 5])
+def test_bucketed_previous_labels_equal_plain(spark, mid_dir, bucket_days):
+    staged = T.staged(spark, mid_dir)
+    plain = returns_with_previous(staged, method="plain").toPandas()
+    sliced = returns_with_previous(staged, method="bucketed", bucket_days=bucket_days).toPandas()
+    assert_frames_match(sliced, plain, ["id"], rtol=1e-12, atol=1e-12)
+
+
+def test_auto_method_slices_only_big_series(spark, small_dir):
+    staged = T.staged(spark, small_dir)
+    assert choose_method(staged) == "plain"
+    assert choose_method(staged, max_rows=10) == "bucketed"
