@@ -136,14 +136,20 @@ def with_max_before(
     return joined.select(*df.columns, F.greatest("_carry", "_within").alias(out_col))
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def with_position(
+    df: DataFrame, order: list[Column], name: str = "position", max_rows: int | None = MAX_ROWS_PER_TASK
+) -> DataFrame:
     """Number rows 1, 2, ... in a total ``order`` without one-task sorting.
 
-    Rows are range-partitioned and sorted within partitions; a row's number is
+    Up to ``max_rows`` rows (counted first) are simply numbered by a
+    ``row_number`` over the order. Beyond that, rows are range-partitioned
+    and sorted within partitions; a row's number is
     the count of rows in earlier partitions plus its place in its own. The
     per-partition counts are one row per partition, so broadcasting them is
     bounded by the partition count.
     """
+    if fits_one_task(df, [], max_rows):
+        return df.select("*", F.row_number().over(Window.orderBy(*order)).cast("long").alias(name))
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
         "_mono", F.monotonically_increasing_id()
     )

@@ -8,53 +8,53 @@ from pyspark.sql import DataFrame, SparkSession
 class LayerStore:
     """A folder of named Parquet tables.
 
-    Writing a table replaces it; readers always see a complete snapshot
-    because each write lands in a new version folder and the pointer file
-    is only switched after the write succeeded.
+    Each write of a table lands in a new version folder (``name/v000001``,
+    ...). A version is complete once Spark's commit has written its
+    ``_SUCCESS`` marker, and readers always take the newest complete version,
+    so a failed or interrupted write is never seen and nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._versions: dict[str, int] = {}
 
-    def path(self, name: str) -> str:
-        version = self._current_version(name)
-        return f"{self.root}/{name}/v{version:06d}"
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def _pointer(self, name: str) -> str:
-        return f"{self.root}/{name}/_current"
+    def _versions_on_disk(self, name: str) -> list[tuple[int, bool]]:
+        fs, hpath = self._fs(f"{self.root}/{name}")
+        if not fs.exists(hpath):
+            return []
+        found = []
+        for status in fs.listStatus(hpath):
+            folder = status.getPath().getName()
+            if status.isDirectory() and folder.startswith("v") and folder[1:].isdigit():
+                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                    status.getPath(), "_SUCCESS"
+                )
+                found.append((int(folder[1:]), bool(fs.exists(marker))))
+        return found
 
     def _current_version(self, name: str) -> int:
-        if name in self._versions:
-            return self._versions[name]
-        rows = self._read_pointer(name)
-        return rows if rows is not None else -1
+        complete = [v for v, ok in self._versions_on_disk(name) if ok]
+        return max(complete) if complete else -1
 
-    def _read_pointer(self, name: str) -> int | None:
-        try:
-            text = self.spark.read.text(self._pointer(name)).collect()
-        except Exception:
-            return None
-        if not text:
-            return None
-        return int(text[0][0])
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}/v{self._current_version(name):06d}"
 
     def exists(self, name: str) -> bool:
         return self._current_version(name) >= 0
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back."""
-        version = self._current_version(name) + 1
-        target = f"{self.root}/{name}/v{version:06d}"
+        seen = [v for v, _ in self._versions_on_disk(name)]
+        version = max(seen) + 1 if seen else 0
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        self.spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(self._pointer(name))
-        self._versions[name] = version
+        writer.parquet(f"{self.root}/{name}/v{version:06d}")
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
