@@ -59,7 +59,9 @@ def approx_daily_symbols(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def quote_price_gap(quotes: DataFrame, staged: DataFrame) -> DataFrame:
+def quote_price_gap(
+    quotes: DataFrame, staged: DataFrame, max_rows: int | None = MAX_ROWS_PER_TASK, slice_days: int = 7
+) -> DataFrame:
     """Each priced quote against the last staged price at or before its fetch time."""
     priced = quotes.where(F.col("price_usd").isNotNull()).select(
         "quote_id", "coin_id", "symbol", "fetched_at", "price_usd"
@@ -72,6 +74,8 @@ def quote_price_gap(quotes: DataFrame, staged: DataFrame) -> DataFrame:
         right_time="price_timestamp",
         right_tiebreak="id",
         carry=["price_usd", "price_timestamp"],
+        slice_days=slice_days,
+        max_rows=max_rows,
     )
     return matched.where(F.col("asof_price_timestamp").isNotNull()).select(
         "quote_id",

@@ -180,6 +180,7 @@ def asof_latest(
     right_tiebreak: str,
     carry: list[str],
     slice_days: int = DEFAULT_BUCKET_DAYS,
+    max_rows: int | None = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """As-of join: each left row gets the latest right row with the same key at or before its time.
 
@@ -189,7 +190,9 @@ def asof_latest(
     time-ordered stream per (key, time slice); a left row that finds no right
     row earlier in its own slice takes the last right row of the nearest
     earlier slice holding one, from one summary row per slice. No key's whole
-    history is held by one task, and no pairs are formed.
+    history is held by one task, and no pairs are formed. When the largest
+    key's rows (both sides) fit one task, checked first, each key is one
+    slice and the carry step is skipped.
     """
     payload = F.struct(*[F.col(c) for c in carry])
     payload_type = right.select(payload.alias("p")).schema["p"].dataType
@@ -211,7 +214,11 @@ def asof_latest(
         F.lit(None).cast(payload_type).alias("_payload"),
         row.alias("_left"),
     )
-    merged = rights.unionByName(lefts).withColumn("_slice", time_slice("_t", slice_days))
+    merged = rights.unionByName(lefts)
+    sliced = not fits_one_task(merged, ["_key"], max_rows)
+    merged = merged.withColumn(
+        "_slice", time_slice("_t", slice_days) if sliced else F.lit(0).cast("long")
+    )
     part = ["_key", "_slice"]
     w = (
         Window.partitionBy(*part)
@@ -224,6 +231,11 @@ def asof_latest(
         "_left",
         F.last("_payload", ignorenulls=True).over(w).alias("_in"),
     ).where(F.col("_side") == 1)
+    if not sliced:
+        return within.select(
+            *[F.col("_left")[c].alias(c) for c in left.columns],
+            *[F.col("_in")[c].alias(f"asof_{c}") for c in carry],
+        )
     per_slice = merged.groupBy(*part).agg(
         F.max_by(
             "_payload", F.when(F.col("_side") == 0, F.struct("_t", "_tb"))

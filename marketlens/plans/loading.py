@@ -152,8 +152,13 @@ class SnapshotLoader:
 
     # -- batches ------------------------------------------------------------
     def _reject(self, file_name: str, reason: str, when: dt.datetime) -> None:
+        self._reject_all([(file_name, reason, when)])
+
+    def _reject_all(self, rows: list[tuple[str, str, dt.datetime]]) -> None:
+        if not rows:
+            return
         frame = self.spark.createDataFrame(
-            [(file_name, reason, when)], "file_name string, reason string, rejected_at timestamp_ntz"
+            rows, "file_name string, reason string, rejected_at timestamp_ntz"
         )
         self.store.append("rejected_files", frame)
 
@@ -231,9 +236,7 @@ class SnapshotLoader:
             pending = files.join(F.broadcast(visits), "file_name", "left_semi")
             verdicts = snapshots.validate_files(pending, lines).collect()
             accepted = [v.file_name for v in verdicts if v.loadable]
-            for v in verdicts:
-                if not v.loadable:
-                    self._reject(v.file_name, _why(v), batch_time)
+            self._reject_all([(v.file_name, _why(v), batch_time) for v in verdicts if not v.loadable])
             if accepted:
                 self._insert_new_keys(files, lines, visits, accepted, batch_time)
         if not self.store.exists("raw"):

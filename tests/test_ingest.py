@@ -54,3 +54,13 @@ def test_daily_symbols_close_to_exact(spark, mid_dir):
 def test_extract_writes_snapshot(spark, small_dir):
     rows = I.extract_price_history_job(spark, small_dir)
     assert rows.count() > 0
+
+
+@pytest.mark.parametrize("slice_days", [1, 7])
+def test_sliced_quote_gap_matches_sql(spark, mid_dir, slice_days):
+    from marketlens.operators.market import quote_price_gap
+    from marketlens.plans.transform import staged
+
+    df = quote_price_gap(I.quotes(spark, mid_dir), staged(spark, mid_dir), max_rows=None,
+                         slice_days=slice_days)
+    assert_matches_sql(df, I.QUOTE_PRICE_GAP_SQL, mid_dir, ["quote_id", "coin_id"])
