@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import epoch_seconds
 from marketlens.operators.series import MAX_ROWS_PER_TASK, asof_latest, time_slice, with_previous
+from marketlens.operators.portfolio import daily_log_returns
 from marketlens.params import DEFAULT_BUCKET_DAYS
 
 ORDER = ["price_timestamp", "id"]
@@ -87,3 +88,52 @@ def quote_price_gap(
         F.col("asof_price_timestamp").alias("last_timestamp"),
         ((F.col("price_usd") / F.col("asof_price_usd") - 1) * 100).alias("gap_pct"),
     )
+
+
+def market_beta(daily: DataFrame, min_days: int = 30) -> DataFrame:
+    """Per symbol: beta and correlation of daily log returns against the market.
+
+    The market return of a day is the equal-weighted mean of all symbols'
+    returns that day. Both steps are grouped aggregates (the market table
+    has one row per day), so no symbol's history is gathered in one task.
+    """
+    rets = daily_log_returns(daily)
+    market = rets.groupBy("day").agg(F.avg("r").alias("m"), F.count(F.lit(1)).alias("n_symbols"))
+    joined = rets.join(market, "day")
+    per = joined.groupBy("symbol").agg(
+        F.count(F.lit(1)).cast("long").alias("days"),
+        F.covar_pop("r", "m").alias("_cov"),
+        F.var_pop("m").alias("_var_m"),
+        F.corr("r", "m").alias("correlation"),
+    )
+    return per.where(F.col("days") >= min_days).select(
+        "symbol",
+        "days",
+        F.when(F.col("_var_m") > 0, F.col("_cov") / F.col("_var_m")).alias("beta"),
+        "correlation",
+    )
+
+
+def stale_symbols(staged: DataFrame, max_lag_days: float = 7.0) -> DataFrame:
+    """Symbols whose newest point trails the newest point of any symbol by more than ``max_lag_days``.
+
+    One row per symbol is aggregated first; the overall newest time is a
+    window over that per-symbol table, whose size is the number of symbols.
+    """
+    last = staged.groupBy("symbol").agg(
+        F.max_by(F.struct("price_timestamp", "price_usd"), F.struct(*ORDER)).alias("l"),
+        F.count(F.lit(1)).cast("long").alias("points"),
+    )
+    flat = last.select(
+        "symbol",
+        "points",
+        F.col("l.price_timestamp").alias("last_timestamp"),
+        F.col("l.price_usd").alias("last_price"),
+    )
+    newest = F.max("last_timestamp").over(Window.partitionBy(F.lit(0)))
+    lagged = flat.withColumn("newest_timestamp", newest).withColumn(
+        "lag_days", F.timestamp_diff("SECOND", "last_timestamp", "newest_timestamp") / 86400.0
+    )
+    return lagged.where(F.col("lag_days") > max_lag_days).select(
+        "symbol", "points", "last_timestamp", "last_price", "newest_timestamp", "lag_days"
+    )

@@ -238,3 +238,23 @@ SELECT id, symbol, "timestamp", newest_before,
        CAST(epoch_us(newest_before) - epoch_us("timestamp") AS DOUBLE) / 1e6 AS behind_seconds
 FROM r WHERE newest_before > "timestamp"
 """
+
+
+def load_audit_summary(load_log: DataFrame) -> DataFrame:
+    """Per loaded file name: loads, first and last load time, rows loaded, sources."""
+    return load_log.groupBy("filename").agg(
+        F.count(F.lit(1)).cast("long").alias("loads"),
+        F.min("load_timestamp").alias("first_load"),
+        F.max("load_timestamp").alias("last_load"),
+        F.sum("records_loaded").cast("long").alias("total_records"),
+        F.array_join(F.array_sort(F.collect_set("data_source")), ",").alias("sources"),
+    )
+
+
+LOAD_AUDIT_SUMMARY_SQL = """
+SELECT filename, CAST(count(*) AS BIGINT) AS loads, min(load_timestamp) AS first_load,
+       max(load_timestamp) AS last_load, CAST(sum(records_loaded) AS BIGINT) AS total_records,
+       array_to_string(list_sort(list_distinct(list(data_source) FILTER (WHERE data_source IS NOT NULL))), ',')
+         AS sources
+FROM load_log GROUP BY filename
+"""

@@ -64,3 +64,12 @@ def test_sliced_quote_gap_matches_sql(spark, mid_dir, slice_days):
     df = quote_price_gap(I.quotes(spark, mid_dir), staged(spark, mid_dir), max_rows=None,
                          slice_days=slice_days)
     assert_matches_sql(df, I.QUOTE_PRICE_GAP_SQL, mid_dir, ["quote_id", "coin_id"])
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir", "small_dir"])
+@pytest.mark.parametrize("name,key", [("market_beta", ["symbol"]), ("stale_symbols", ["symbol"])])
+def test_market_views_match_sql(spark, request, folder, name, key):
+    data_dir = request.getfixturevalue(folder)
+    job = getattr(I, f"{name}_job")
+    assert_matches_sql(job(spark, data_dir), getattr(I, f"{name.upper()}_SQL"), data_dir, key,
+                       rtol=1e-7, atol=1e-9)

@@ -105,3 +105,10 @@ def test_landing_to_mart_and_full_refresh(spark, small_dir):
     full = L.full_refresh_run_job(spark, small_dir)
     assert full.count() > 0
     assert set(full.columns) == set(mart.columns)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_load_audit_summary(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(L.load_audit_summary_job(spark, data_dir), L.LOAD_AUDIT_SUMMARY_SQL, data_dir,
+                       ["filename"])
