@@ -206,17 +206,50 @@ def slice_of(ts_col: str, bucket_days: int = DEFAULT_BUCKET_DAYS) -> Column:
     return F.floor(epoch_seconds(ts_col) / F.lit(bucket_days * 86400))
 
 
+def adaptive_slices(staged: DataFrame, rows_per_slice: int) -> DataFrame:
+    """Add ``bucket``: equal-time slices sized so a symbol's slice holds about
+    ``rows_per_slice`` rows; a symbol with fewer rows is a single slice.
+
+    Widths come from one row of statistics per symbol (count and time span).
+    """
+    t = epoch_seconds("price_timestamp")
+    stats = staged.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi")
+    )
+    width = F.greatest(
+        F.lit(1),
+        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_slice) / F.col("_n")),
+    )
+    stats = stats.select("symbol", "_lo", width.cast("long").alias("_width"))
+    return staged.join(stats, "symbol").select(
+        *staged.columns, F.floor((t - F.col("_lo")) / F.col("_width")).alias("bucket")
+    )
+
+
 def _bucketed(
-    staged: DataFrame, params: ReturnParams, bucket_days: int, only: DataFrame | None = None
+    staged: DataFrame,
+    params: ReturnParams,
+    bucket_days: int,
+    only: DataFrame | None = None,
+    rows_per_slice: int | None = None,
 ) -> DataFrame:
-    """Sliced computation; with ``only`` (symbol, from_bucket), just those
-    symbols' slices from ``from_bucket`` on are produced."""
+    """Sliced computation.
+
+    Slices are ``rows_per_slice``-sized (adaptive) when given, else fixed
+    ``bucket_days`` periods; with ``only`` (symbol, from_bucket), just those
+    symbols' slices from ``from_bucket`` on are produced.
+    """
     # One row more than the longest window, so the last copied row's own
     # indicators are exact too (reports compare a row with its predecessor).
     reach = params.longest_window + 1
-    rows = staged.withColumn("bucket", slice_of("price_timestamp", bucket_days))
     if only is not None:
-        rows = rows.join(only.select("symbol"), "symbol", "left_semi")
+        staged = staged.join(only.select("symbol"), "symbol", "left_semi")
+    if rows_per_slice:
+        # Read three times below (summaries, copies, rows): materialise the
+        # sliced rows once in the checkpoint folder instead of re-deriving them.
+        rows = adaptive_slices(staged, rows_per_slice).checkpoint()
+    else:
+        rows = staged.withColumn("bucket", slice_of("price_timestamp", bucket_days))
     slices = slice_summaries(rows, bucket_days, reach)
 
     # Copies of the last ``reach`` rows of each slice, sent to the later
@@ -225,8 +258,10 @@ def _bucketed(
     tail_w = Window.partitionBy("symbol", "bucket").orderBy(
         F.col("price_timestamp").desc(), F.col("id").desc()
     )
+    split = slices.where(F.col("start") > 0).select("symbol").distinct()
     tails = (
-        rows.withColumn("_rank_from_end", F.row_number().over(tail_w))
+        rows.join(split, "symbol", "left_semi")
+        .withColumn("_rank_from_end", F.row_number().over(tail_w))
         .where(F.col("_rank_from_end") <= reach)
         .withColumn("_from_end", F.col("_rank_from_end") - 1)
         .drop("_rank_from_end")
@@ -278,6 +313,8 @@ def _bucketed(
 
 # Rows of one symbol that a single task may window over in one go.
 MAX_ROWS_PER_SERIES_TASK = 2_000_000
+# Target rows per slice when a long series is cut into slices.
+DEFAULT_ROWS_PER_SLICE = 1_000_000
 
 
 def largest_series(staged: DataFrame) -> int:
@@ -297,6 +334,7 @@ def compute_returns(
     method: str = "auto",
     bucket_days: int = DEFAULT_BUCKET_DAYS,
     only: DataFrame | None = None,
+    rows_per_slice: int | None = DEFAULT_ROWS_PER_SLICE,
 ) -> DataFrame:
     """All returns columns plus helpers (``bucket`` among them when sliced).
 
@@ -304,16 +342,19 @@ def compute_returns(
     largest symbol's row count first and slices only when one symbol would
     overload a task. ``only`` - a frame of (symbol, from_bucket) - limits the
     sliced method to those symbols' slices from ``from_bucket`` on, for
-    incremental updates.
+    incremental updates; it uses fixed ``bucket_days`` slices so slice ids stay
+    stable as data arrives. Otherwise slices are sized to ``rows_per_slice``
+    rows (``None`` for fixed ``bucket_days`` slices).
     """
     if only is not None:
-        method = "bucketed"
+        method, rows_per_slice = "bucketed", None
     elif method == "auto":
         method = choose_method(staged)
     if method == "plain":
         windowed, part = _plain(staged, params), ["symbol"]
     elif method == "bucketed":
-        windowed, part = _bucketed(staged, params, bucket_days, only), ["symbol", "bucket"]
+        windowed = _bucketed(staged, params, bucket_days, only, rows_per_slice)
+        part = ["symbol", "bucket"]
     else:
         raise ValueError(f"unknown method {method!r}; use 'auto', 'bucketed' or 'plain'")
     # The previous row's labels, for reports on changes between return rows;
@@ -339,9 +380,12 @@ def returns_with_previous(
     params: ReturnParams = DEFAULT_RETURN_PARAMS,
     method: str = "auto",
     bucket_days: int = DEFAULT_BUCKET_DAYS,
+    rows_per_slice: int | None = DEFAULT_ROWS_PER_SLICE,
 ) -> DataFrame:
     """The returns table plus the previous return row's trend, regime and VaR."""
-    return compute_returns(staged, params, method, bucket_days).select(
+    return compute_returns(
+        staged, params, method, bucket_days, rows_per_slice=rows_per_slice
+    ).select(
         *RETURNS_COLUMNS, *PREVIOUS_COLUMNS
     )
 
@@ -351,9 +395,12 @@ def returns_model(
     params: ReturnParams = DEFAULT_RETURN_PARAMS,
     method: str = "auto",
     bucket_days: int = DEFAULT_BUCKET_DAYS,
+    rows_per_slice: int | None = DEFAULT_ROWS_PER_SLICE,
 ) -> DataFrame:
     """The returns table: one row per staged row except each symbol's first."""
-    return compute_returns(staged, params, method, bucket_days).select(*RETURNS_COLUMNS)
+    return compute_returns(
+        staged, params, method, bucket_days, rows_per_slice=rows_per_slice
+    ).select(*RETURNS_COLUMNS)
 
 
 def price_returns(staged: DataFrame, **kwargs) -> DataFrame:

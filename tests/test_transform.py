@@ -32,11 +32,13 @@ def test_matches_sql_odd(spark, odd_dir, name, sql, key):
     assert_matches_sql(getattr(T, name)(spark, odd_dir), sql, odd_dir, key)
 
 
-@pytest.mark.parametrize("bucket_days", [1, 3, 30])
-def test_bucketed_equals_plain(spark, mid_dir, bucket_days):
+@pytest.mark.parametrize("bucket_days,rows_per_slice", [(1, None), (30, None), (7, 40), (7, 500)])
+def test_bucketed_equals_plain(spark, mid_dir, bucket_days, rows_per_slice):
     staged = T.staged(spark, mid_dir)
     plain = returns_model(staged, method="plain").toPandas()
-    sliced = returns_model(staged, method="bucketed", bucket_days=bucket_days).toPandas()
+    sliced = returns_model(
+        staged, method="bucketed", bucket_days=bucket_days, rows_per_slice=rows_per_slice
+    ).toPandas()
     assert_frames_match(sliced, plain, ["id"], rtol=1e-12, atol=1e-12)
 
 
@@ -46,11 +48,13 @@ def test_jobs_write_layers(spark, small_dir):
     assert T.performance_mart_job(spark, small_dir).count() == T.mart(spark, small_dir).count()
 
 
-@pytest.mark.parametrize("bucket_days", [1, 5])
-def test_bucketed_previous_labels_equal_plain(spark, mid_dir, bucket_days):
+@pytest.mark.parametrize("bucket_days,rows_per_slice", [(5, None), (7, 25)])
+def test_bucketed_previous_labels_equal_plain(spark, mid_dir, bucket_days, rows_per_slice):
     staged = T.staged(spark, mid_dir)
     plain = returns_with_previous(staged, method="plain").toPandas()
-    sliced = returns_with_previous(staged, method="bucketed", bucket_days=bucket_days).toPandas()
+    sliced = returns_with_previous(
+        staged, method="bucketed", bucket_days=bucket_days, rows_per_slice=rows_per_slice
+    ).toPandas()
     assert_frames_match(sliced, plain, ["id"], rtol=1e-12, atol=1e-12)
 
 
