@@ -30,11 +30,6 @@ def _split_copy(src_dir, table, out_dir, parts, order_col, descending=False):
             os.symlink(f"{src_dir}/{name}", f"{out_dir}/{name}")
 
 
-@pytest.fixture()
-def split_dir(small_dir, scratch_dir):
-    return small_dir, scratch_dir
-
-
 def _landed(spark, src, scratch, table, parts, order_col, descending=False):
     data = os.path.join(scratch, "landed")
     os.makedirs(data, exist_ok=True)
