@@ -11,24 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import epoch_millis_to_wall_time
+from marketlens.operators.joins import join_dimension
 from marketlens.schemas import CHART_BODY, QUOTE_BODY
 
-# Row count up to which a dimension table is broadcast to the join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join a dimension, broadcasting it only when it is checked to be small.
-
-    The row count of a small dimension comes from Parquet metadata; beyond
-    the limit the join falls back to a shuffle join (which adaptive execution
-    may still turn into a broadcast from runtime sizes).
-    """
-    if dim.count() <= BROADCAST_ROW_LIMIT:
-        dim = F.broadcast(dim)
-    return fact.join(dim, on, how)
-
-
 def is_json_object(body) -> Column:
     return F.json_object_keys(body).isNotNull()
 
