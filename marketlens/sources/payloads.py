@@ -14,6 +14,7 @@ from marketlens.functions import epoch_millis_to_wall_time
 from marketlens.operators.joins import join_dimension
 from marketlens.schemas import CHART_BODY, QUOTE_BODY
 
+
 def is_json_object(body) -> Column:
     return F.json_object_keys(body).isNotNull()
 
