@@ -59,10 +59,11 @@ class ReturnParams:
 class MartParams:
     """Cut-offs of the performance mart.
 
-    The high-risk threshold and the growth and risk-level cut-offs are not
-    stated as code anywhere upstream; these defaults reproduce the published
-    labels (60.87% and 65.04% are High Growth, 17.72% Moderate Growth; 0 of 30
-    high-risk days is Low, 5 or 6 of 30 Moderate).
+    A day is high-risk when its absolute log return exceeds 0.05. Total return
+    above 50% is High Growth, above 10% Moderate Growth, from 0% Low Growth,
+    else Decline. A share of high-risk days below 10% is Low risk, below 30%
+    Moderate, else High. So 60.87% and 65.04% read High Growth and 17.72%
+    Moderate Growth; 0 of 30 high-risk days reads Low and 5 or 6 of 30 Moderate.
     """
 
     high_risk_abs_return: float = 0.05
