@@ -64,13 +64,47 @@ class IncrementalReturns:
             .select(*STAGING_COLUMNS)
         )
 
+    def _slice_versions(self, before: int | None = None) -> list[tuple[int, int]]:
+        """(bucket, batch) of each slice's newest version, from the folder listing.
+
+        Only folders of batches that finished are considered, and with
+        ``before`` only batches before it. Listing reads directory entries,
+        one per slice version, never the rows.
+        """
+        done = self.finished_batches()
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.returns_path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        newest: dict[int, int] = {}
+        if not fs.exists(root):
+            return []
+        for batch_dir in fs.listStatus(root):
+            name = batch_dir.getPath().getName()
+            if not (batch_dir.isDirectory() and name.startswith("batch=")):
+                continue
+            batch = int(name.split("=", 1)[1])
+            if batch not in done or (before is not None and batch >= before):
+                continue
+            for slice_dir in fs.listStatus(batch_dir.getPath()):
+                sname = slice_dir.getPath().getName()
+                if slice_dir.isDirectory() and sname.startswith("bucket="):
+                    bucket = int(sname.split("=", 1)[1])
+                    newest[bucket] = max(newest.get(bucket, -1), batch)
+        return sorted(newest.items())
+
+    def _read_versions(self, versions: list[tuple[int, int]]) -> DataFrame | None:
+        if not versions:
+            return None
+        paths = [f"{self.returns_path}/batch={b}/bucket={s}" for s, b in versions]
+        return (
+            self.spark.read.option("basePath", self.returns_path)
+            .parquet(*paths)
+            .select(*RETURNS_COLUMNS, "bucket")
+        )
+
     def _returns_before(self, batch_id: int) -> DataFrame | None:
         """Current slice contents as of the end of the batch before ``batch_id``."""
-        if not _exists(self.spark, self.returns_path):
-            return None
-        stored = self.spark.read.parquet(self.returns_path).where(F.col("batch") < batch_id)
-        latest = stored.groupBy("bucket").agg(F.max("batch").alias("batch"))
-        return stored.join(latest, ["bucket", "batch"], "left_semi")
+        return self._read_versions(self._slice_versions(before=batch_id))
 
     def apply(self, staged_batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of staged rows into the returns table."""
@@ -114,18 +148,26 @@ class IncrementalReturns:
         )
 
     def current(self) -> DataFrame:
-        """The returns table now: every slice at its latest version."""
-        if not _exists(self.spark, self.returns_path):
+        """The returns table now: every slice at its latest finished version."""
+        stored = self._read_versions(self._slice_versions())
+        if stored is None:
             return self.spark.createDataFrame([], _returns_schema())
-        stored = self.spark.read.parquet(self.returns_path)
-        latest = stored.groupBy("bucket").agg(F.max("batch").alias("batch"))
-        return stored.join(latest, ["bucket", "batch"], "left_semi").select(*RETURNS_COLUMNS)
+        return stored.select(*RETURNS_COLUMNS)
 
     def finished_batches(self) -> set[int]:
-        """Batches that were folded in completely."""
-        if not _exists(self.spark, f"{self.root}/progress"):
+        """Batches that were folded in completely (their progress marker was written)."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.root}/progress")
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
             return set()
-        return {int(r.done) for r in self.spark.read.parquet(f"{self.root}/progress").collect()}
+        done = set()
+        for entry in fs.listStatus(root):
+            name = entry.getPath().getName()
+            marker = jvm.org.apache.hadoop.fs.Path(entry.getPath(), "_SUCCESS")
+            if name.startswith("batch=") and fs.exists(marker):
+                done.add(int(name.split("=", 1)[1]))
+        return done
 
 
 def split_by_id_rank(raw: DataFrame, parts: int = 10) -> DataFrame:

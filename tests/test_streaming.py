@@ -121,3 +121,27 @@ def test_incremental_returns(spark, small_dir, scratch_dir):
     got = S.incremental_returns_job(spark, small_dir, state_root=os.path.join(scratch_dir, "s")).toPandas()
     expected = transform.returns(spark, small_dir).toPandas()
     assert_frames_match(got, expected, ["id"])
+
+
+def test_incremental_returns_resumes_after_a_stop(spark, small_dir, scratch_dir, monkeypatch):
+    from marketlens.streaming import incremental
+
+    state = os.path.join(scratch_dir, "state")
+    original = incremental.IncrementalReturns.apply
+    calls = []
+
+    def stop_after_three(self, staged_batch, batch_id):
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        calls.append(batch_id)
+        return original(self, staged_batch, batch_id)
+
+    monkeypatch.setattr(incremental.IncrementalReturns, "apply", stop_after_three)
+    with pytest.raises(RuntimeError, match="stopped"):
+        S.incremental_returns_job(spark, small_dir, state_root=state)
+    monkeypatch.setattr(incremental.IncrementalReturns, "apply", original)
+    table = incremental.IncrementalReturns(spark, f"{state}/tables")
+    assert table.finished_batches() == {1, 2, 3}
+    got = S.incremental_returns_job(spark, small_dir, state_root=state).toPandas()
+    expected = transform.returns(spark, small_dir).toPandas()
+    assert_frames_match(got, expected, ["id"])
