@@ -252,3 +252,40 @@ def asof_latest(
         *[F.col("_left")[c].alias(c) for c in left.columns],
         *[F.col("_match")[c].alias(f"asof_{c}") for c in carry],
     )
+
+
+def with_running_total(
+    df: DataFrame,
+    value_col: str,
+    keys: list[str],
+    order: list[str],
+    slice_col,
+    out_col: str,
+    max_rows: int | None = MAX_ROWS_PER_TASK,
+) -> DataFrame:
+    """Add the sum of ``value_col`` over this row and all earlier ones with the same keys.
+
+    ``order`` must be a total order within a key and ``slice_col`` (a column,
+    or a function making one, called only when slicing is needed) must not
+    decrease along it. Slices add the totals of earlier slices, taken from
+    one summary row per slice.
+    """
+    upto = Window.unboundedPreceding
+    if fits_one_task(df, keys, max_rows):
+        w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+        return df.select("*", F.sum(value_col).over(w.rowsBetween(upto, 0)).alias(out_col))
+    if callable(slice_col):
+        slice_col = slice_col()
+    sliced = df.withColumn("_slice", slice_col)
+    part = [*keys, "_slice"]
+    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(upto, 0)
+    inner = sliced.select("*", F.sum(value_col).over(w).alias("_within"))
+    per_slice = sliced.groupBy(*part).agg(F.sum(value_col).alias("_slice_sum"))
+    wb = Window.partitionBy(*keys).orderBy("_slice") if keys else Window.orderBy("_slice")
+    carry = per_slice.select(
+        *part, F.sum("_slice_sum").over(wb.rowsBetween(upto, -1)).alias("_carry")
+    )
+    joined = inner.join(carry, part, "left")
+    return joined.select(
+        *df.columns, (F.coalesce("_carry", F.lit(0)) + F.col("_within")).alias(out_col)
+    )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.fs import committed, list_dirs
+
 
 class LayerStore:
     """A folder of named Parquet tables.
@@ -18,24 +20,14 @@ class LayerStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
     def _versions_on_disk(self, name: str) -> list[tuple[int, bool]]:
-        fs, hpath = self._fs(f"{self.root}/{name}")
-        if not fs.exists(hpath):
-            return []
-        found = []
-        for status in fs.listStatus(hpath):
-            folder = status.getPath().getName()
-            if status.isDirectory() and folder.startswith("v") and folder[1:].isdigit():
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    status.getPath(), "_SUCCESS"
-                )
-                found.append((int(folder[1:]), bool(fs.exists(marker))))
-        return found
+        """(version, committed) of every version folder of ``name``."""
+        table = f"{self.root}/{name}"
+        return [
+            (int(folder[1:]), committed(self.spark, f"{table}/{folder}"))
+            for folder in list_dirs(self.spark, table)
+            if folder.startswith("v") and folder[1:].isdigit()
+        ]
 
     def _current_version(self, name: str) -> int:
         complete = [v for v, ok in self._versions_on_disk(name) if ok]

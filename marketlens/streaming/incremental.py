@@ -19,21 +19,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from marketlens.fs import committed, list_dirs
 from marketlens.operators.returns import compute_returns, slice_of
+from marketlens.operators.series import with_position
 from marketlens.params import DEFAULT_BUCKET_DAYS, DEFAULT_RETURN_PARAMS, ReturnParams
 from marketlens.schemas import RETURNS_COLUMNS, STAGED_PRICES
 
 STAGING_COLUMNS = [f.name for f in STAGED_PRICES.fields]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 class IncrementalReturns:
     """A returns table under ``root`` updated one batch of staged rows at a time."""
 
@@ -72,22 +68,15 @@ class IncrementalReturns:
         one per slice version, never the rows.
         """
         done = self.finished_batches()
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.returns_path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         newest: dict[int, int] = {}
-        if not fs.exists(root):
-            return []
-        for batch_dir in fs.listStatus(root):
-            name = batch_dir.getPath().getName()
-            if not (batch_dir.isDirectory() and name.startswith("batch=")):
+        for name in list_dirs(self.spark, self.returns_path):
+            if not name.startswith("batch="):
                 continue
             batch = int(name.split("=", 1)[1])
             if batch not in done or (before is not None and batch >= before):
                 continue
-            for slice_dir in fs.listStatus(batch_dir.getPath()):
-                sname = slice_dir.getPath().getName()
-                if slice_dir.isDirectory() and sname.startswith("bucket="):
+            for sname in list_dirs(self.spark, f"{self.returns_path}/{name}"):
+                if sname.startswith("bucket="):
                     bucket = int(sname.split("=", 1)[1])
                     newest[bucket] = max(newest.get(bucket, -1), batch)
         return sorted(newest.items())
@@ -156,18 +145,12 @@ class IncrementalReturns:
 
     def finished_batches(self) -> set[int]:
         """Batches that were folded in completely (their progress marker was written)."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.root}/progress")
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return set()
-        done = set()
-        for entry in fs.listStatus(root):
-            name = entry.getPath().getName()
-            marker = jvm.org.apache.hadoop.fs.Path(entry.getPath(), "_SUCCESS")
-            if name.startswith("batch=") and fs.exists(marker):
-                done.add(int(name.split("=", 1)[1]))
-        return done
+        progress = f"{self.root}/progress"
+        return {
+            int(name.split("=", 1)[1])
+            for name in list_dirs(self.spark, progress)
+            if name.startswith("batch=") and committed(self.spark, f"{progress}/{name}")
+        }
 
 
 def split_by_id_rank(raw: DataFrame, parts: int = 10) -> DataFrame:
@@ -175,8 +158,6 @@ def split_by_id_rank(raw: DataFrame, parts: int = 10) -> DataFrame:
 
     Rank numbers come from range-partitioned counting, not a one-task sort.
     """
-    from marketlens.operators.series import with_position
-
     numbered = with_position(raw, [F.col("id").asc()], "_rank")
     n = raw.count()
     return numbered.select(
@@ -186,8 +167,6 @@ def split_by_id_rank(raw: DataFrame, parts: int = 10) -> DataFrame:
 
 
 def _returns_schema():
-    from pyspark.sql import types as T
-
     strings = {"symbol", "trend_signal", "risk_category", "market_regime"}
     fields = []
     for c in RETURNS_COLUMNS:

@@ -20,7 +20,9 @@ from marketlens.plans.loading import SnapshotLoader
 from marketlens.session import new_run_folder
 from marketlens.sources import payloads
 from marketlens.sources.tables import read_table
-from marketlens.streaming.incremental import IncrementalReturns, _exists
+from marketlens.schemas import EXTRACT_ROWS, RAW_PRICES
+from marketlens.fs import path_exists
+from marketlens.streaming.incremental import IncrementalReturns, split_by_id_rank
 from marketlens.streaming.sources import landed_stream, run_to_completion
 
 
@@ -30,7 +32,7 @@ def _root(spark: SparkSession, job: str, state_root: str | None) -> str:
 
 def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows written by batch folders (``path/batch=N``), without the batch column."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop("batch")
 
@@ -64,7 +66,7 @@ def stream_dedup_ticks_job(spark, data_dir, state_root=None, max_files_per_trigg
             .select("r.*")
             .withColumn("day", F.to_date("price_timestamp"))
         )
-        if _exists(spark, kept_path):
+        if path_exists(spark, kept_path):
             days = firsts.select("day").distinct()
             stored = (
                 spark.read.parquet(kept_path)
@@ -151,8 +153,6 @@ def stream_payload_unnest_job(spark, data_dir, state_root=None, max_files_per_tr
         )
 
     run_to_completion(raw, f"{root}/checkpoint", batch=fold)
-    from marketlens.schemas import EXTRACT_ROWS
-
     return _read_batches(spark, f"{root}/rows", EXTRACT_ROWS).select(*EXTRACT_ROWS.fieldNames())
 
 
@@ -171,7 +171,7 @@ def stream_late_quarantine_job(
     def fold(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint()
         carried = None
-        if _exists(spark, f"{root}/high_water"):
+        if path_exists(spark, f"{root}/high_water"):
             carried = (
                 spark.read.parquet(f"{root}/high_water")
                 .where(F.col("batch") < batch_id)
@@ -234,8 +234,6 @@ def stream_snapshot_ingest_job(spark, data_dir, state_root=None, max_files_per_t
 
     run_to_completion(listings, f"{root}/checkpoint", batch=fold)
     if not loader.store.exists("raw"):
-        from marketlens.schemas import RAW_PRICES
-
         return spark.createDataFrame([], RAW_PRICES)
     return loader.raw()
 
@@ -246,8 +244,6 @@ def incremental_returns_job(spark, data_dir, state_root=None, parts: int = 10):
     After each batch the table equals the returns model over all batches so
     far; a rerun continues after the last finished batch.
     """
-    from marketlens.streaming.incremental import split_by_id_rank
-
     root = _root(spark, "incremental_returns", state_root)
     table = IncrementalReturns(spark, f"{root}/tables")
     store = LayerStore(spark, f"{root}/input")
