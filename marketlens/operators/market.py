@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import epoch_seconds
-from marketlens.operators.series import MAX_ROWS_PER_TASK, asof_latest, time_slice, with_previous
+from marketlens.operators.series import (
+    MAX_ROWS_PER_TASK,
+    asof_latest,
+    time_slice,
+    with_max_before,
+    with_previous,
+    with_running_total,
+)
 from marketlens.operators.portfolio import daily_log_returns
 from marketlens.params import DEFAULT_BUCKET_DAYS
 
@@ -137,3 +144,58 @@ def stale_symbols(staged: DataFrame, max_lag_days: float = 7.0) -> DataFrame:
     return lagged.where(F.col("lag_days") > max_lag_days).select(
         "symbol", "points", "last_timestamp", "last_price", "newest_timestamp", "lag_days"
     )
+
+
+def drawdown_episodes(
+    staged: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS, max_rows: int | None = MAX_ROWS_PER_TASK
+) -> DataFrame:
+    """Every fall below a running peak: peak, trough, depth and when the peak was regained.
+
+    A row is at its peak when its price is at least every earlier price of
+    the symbol; an episode is an at-peak row and the rows below it that
+    follow. Episodes with at least one row below the peak are reported;
+    ``recovered_at`` is the time of the next at-peak row, NULL while the
+    price is still below the peak. Running maximum and episode numbers use
+    the size-checked sliced helpers; the rest are grouped aggregates and an
+    equi-join of each episode with the next one.
+    """
+    slice_col = time_slice("price_timestamp", bucket_days)
+    before = with_max_before(
+        staged.withColumn("_order", F.struct(*ORDER)), "price_usd", ["symbol"], "_order",
+        slice_col, "_peak_before", max_rows,
+    )
+    marked = before.withColumn(
+        "_at_peak",
+        F.when(
+            F.col("_peak_before").isNull() | (F.col("price_usd") >= F.col("_peak_before")), 1
+        ).otherwise(0),
+    )
+    numbered = with_running_total(
+        marked, "_at_peak", ["symbol"], ORDER, slice_col, "episode", max_rows
+    )
+    order = F.struct(*ORDER)
+    episodes = numbered.groupBy("symbol", "episode").agg(
+        F.min_by(F.struct("price_timestamp", "price_usd"), order).alias("peak"),
+        F.min_by(
+            F.struct("price_timestamp", "price_usd"),
+            F.when(F.col("_at_peak") == 0, F.struct("price_usd", *ORDER)),
+        ).alias("trough"),
+        F.count_if(F.col("_at_peak") == 0).cast("long").alias("points"),
+    )
+    following = episodes.select(
+        "symbol",
+        (F.col("episode") - 1).alias("episode"),
+        F.col("peak.price_timestamp").alias("recovered_at"),
+    )
+    fell = episodes.where(F.col("points") > 0).join(following, ["symbol", "episode"], "left")
+    peak, trough = F.col("peak.price_usd"), F.col("trough.price_usd")
+    return fell.select(
+        "symbol",
+        F.col("peak.price_timestamp").alias("peak_timestamp"),
+        peak.alias("peak_price"),
+        F.col("trough.price_timestamp").alias("trough_timestamp"),
+        trough.alias("trough_price"),
+        ((trough - peak) / peak * 100).alias("depth_pct"),
+        "points",
+        "recovered_at",
+    )

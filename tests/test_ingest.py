@@ -73,3 +73,18 @@ def test_market_views_match_sql(spark, request, folder, name, key):
     job = getattr(I, f"{name}_job")
     assert_matches_sql(job(spark, data_dir), getattr(I, f"{name.upper()}_SQL"), data_dir, key,
                        rtol=1e-7, atol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_drawdown_episodes_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(I.drawdown_episodes_job(spark, data_dir), I.DRAWDOWN_EPISODES_SQL, data_dir,
+                       None)
+
+
+def test_sliced_drawdown_episodes_match_sql(spark, mid_dir):
+    from marketlens.operators.market import drawdown_episodes
+    from marketlens.plans.transform import staged
+
+    df = drawdown_episodes(staged(spark, mid_dir), bucket_days=3, max_rows=None)
+    assert_matches_sql(df, I.DRAWDOWN_EPISODES_SQL, mid_dir, None)
