@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import growth_category, risk_level
+from marketlens.operators.series import with_position
 from marketlens.params import DEFAULT_MART_PARAMS, MartParams
 from marketlens.schemas import MART_COLUMNS
 
@@ -40,12 +41,14 @@ def performance_mart(returns: DataFrame, params: MartParams = DEFAULT_MART_PARAM
 def performance_leaderboard(mart: DataFrame) -> DataFrame:
     """Mart rows ranked by total return, best first, ties by symbol.
 
-    The mart holds one row per symbol, so this global ranking sorts a small
-    table.
+    The mart holds one row per symbol; positions come from the size-checked
+    numbering helper, so even a very large mart is not sorted in one task.
     """
-    w = Window.orderBy(F.col("total_return_pct").desc_nulls_last(), F.col("symbol"))
-    return mart.select(
-        F.row_number().over(w).cast("long").alias("position"),
+    ranked = with_position(
+        mart, [F.col("total_return_pct").desc_nulls_last(), F.col("symbol").asc()]
+    )
+    return ranked.select(
+        "position",
         "symbol",
         "total_return_pct",
         "growth_category",
@@ -57,8 +60,8 @@ def performance_leaderboard(mart: DataFrame) -> DataFrame:
 def mart_with_metadata(mart: DataFrame, asset_meta: DataFrame) -> DataFrame:
     """Mart rows with name, category and launch date from the asset seed.
 
-    Exact symbol match; a symbol listed twice in the seed appears twice, one
-    without metadata once with NULLs.
+    Exact symbol match: a symbol listed twice in the seed appears twice, and
+    a symbol without metadata appears once with NULLs.
     """
     meta = asset_meta.select("symbol", "name", "category", "launch_date")
     return mart.join(meta, "symbol", "left").select(*MART_COLUMNS, "name", "category", "launch_date")
