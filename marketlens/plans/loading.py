@@ -65,10 +65,14 @@ class SnapshotLoader:
         self.data_source = data_source
 
     # -- validation -------------------------------------------------------
-    def check_file(self, files: DataFrame, lines: DataFrame, file_name: str) -> DataFrame:
-        """Validate one file and return its typed lines; raise naming the cause."""
+    def check_file(self, files: DataFrame, lines: DataFrame, file_name: str, head=None) -> DataFrame:
+        """Validate one file and return its typed lines; raise naming the cause.
+
+        ``head`` may carry the file's header check when the caller already has it.
+        """
         checks = snapshots.header_checks(files.where(F.col("file_name") == file_name))
-        head = checks.select("missing_columns", "unknown_columns").first()
+        if head is None:
+            head = checks.select("missing_columns", "unknown_columns").first()
         if head is None:
             raise SnapshotLoadError(f"{file_name}: no such snapshot file")
         if head.missing_columns:
@@ -97,7 +101,8 @@ class SnapshotLoader:
             (next_id + i, name, count, when, self.data_source)
             for i, (name, count, when) in enumerate(rows)
         ]
-        self.store.append("load_log", self.spark.createDataFrame(records, LOAD_LOG))
+        # a handful of rows: one file, not one per default partition
+        self.store.append("load_log", self.spark.createDataFrame(records, LOAD_LOG).coalesce(1))
 
     def max_id(self, table: str) -> int:
         if not self.store.exists(table):
@@ -114,11 +119,17 @@ class SnapshotLoader:
     def replace_with_latest(self, files: DataFrame, lines: DataFrame,
                             load_time: dt.datetime | None = None) -> DataFrame:
         """Validate the newest file, replace raw with its kept lines, audit it."""
-        latest = snapshots.latest_file(files).first()
+        # newest file and its header check in one small job
+        latest = snapshots.header_checks(files).agg(
+            F.max_by(
+                F.struct("file_name", "missing_columns", "unknown_columns"),
+                F.struct("modified_at", "file_name"),
+            ).alias("f")
+        ).first().f
         if latest is None:
             raise SnapshotLoadError("no snapshot files to load")
         load_time = load_time or utc_now_seconds()
-        typed = self.check_file(files, lines, latest.file_name)
+        typed = self.check_file(files, lines, latest.file_name, head=latest)
         kept = snapshots.keep_first_lines(typed)
         raw = self.store.write(
             "raw", _number_lines(kept, ["line_no"], 1, load_time, latest.file_name)
@@ -160,7 +171,7 @@ class SnapshotLoader:
             return
         frame = self.spark.createDataFrame(
             rows, "file_name string, reason string, rejected_at timestamp_ntz"
-        )
+        ).coalesce(1)
         self.store.append("rejected_files", frame)
 
     def rejected_files(self) -> set[str]:

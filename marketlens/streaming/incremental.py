@@ -132,7 +132,7 @@ class IncrementalReturns:
         self._mark_done(batch_id)
 
     def _mark_done(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], "done int").write.mode("overwrite").parquet(
+        self.spark.createDataFrame([(batch_id,)], "done int").coalesce(1).write.mode("overwrite").parquet(
             f"{self.root}/progress/batch={batch_id}"
         )
 
