@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import growth_category, risk_level
-from marketlens.operators.series import with_position
 from marketlens.params import DEFAULT_MART_PARAMS, MartParams
 from marketlens.schemas import MART_COLUMNS
 
@@ -41,14 +40,13 @@ def performance_mart(returns: DataFrame, params: MartParams = DEFAULT_MART_PARAM
 def performance_leaderboard(mart: DataFrame) -> DataFrame:
     """Mart rows ranked by total return, best first, ties by symbol.
 
-    The mart holds one row per symbol; positions come from the size-checked
-    numbering helper, so even a very large mart is not sorted in one task.
+    The mart holds one row per symbol - bounded by the coin dictionary, not by
+    the data - so the ranking is one small sort; numbering it through a
+    counted, range-partitioned pass would recompute the whole model twice.
     """
-    ranked = with_position(
-        mart, [F.col("total_return_pct").desc_nulls_last(), F.col("symbol").asc()]
-    )
-    return ranked.select(
-        "position",
+    w = Window.orderBy(F.col("total_return_pct").desc_nulls_last(), F.col("symbol"))
+    return mart.select(
+        F.row_number().over(w).cast("long").alias("position"),
         "symbol",
         "total_return_pct",
         "growth_category",

@@ -148,6 +148,9 @@ def with_position(
     per-partition counts are one row per partition, so broadcasting them is
     bounded by the partition count.
     """
+    # Computed once into the checkpoint folder: the count below and the
+    # numbering then read the same rows instead of re-running the input plan.
+    df = df.checkpoint()
     if fits_one_task(df, [], max_rows):
         return df.select("*", F.row_number().over(Window.orderBy(*order)).cast("long").alias(name))
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
