@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import epoch_seconds, market_regime, risk_category, rsi, trend_signal
 from marketlens.params import DEFAULT_BUCKET_DAYS, DEFAULT_RETURN_PARAMS, ReturnParams
 from marketlens.schemas import RETURNS_COLUMNS
+from marketlens.session import cut_lineage
 
 ORDER = ["price_timestamp", "id"]
 
@@ -247,7 +248,7 @@ def _bucketed(
     if rows_per_slice:
         # Read three times below (summaries, copies, rows): materialise the
         # sliced rows once in the checkpoint folder instead of re-deriving them.
-        rows = adaptive_slices(staged, rows_per_slice).checkpoint()
+        rows = cut_lineage(adaptive_slices(staged, rows_per_slice))
     else:
         rows = staged.withColumn("bucket", slice_of("price_timestamp", bucket_days))
     slices = slice_summaries(rows, bucket_days, reach)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import epoch_seconds
 from marketlens.params import DEFAULT_BUCKET_DAYS
+from marketlens.session import cut_lineage
 
 
 # Rows one task may hold when a helper orders a whole key's rows at once.
@@ -150,7 +151,7 @@ def with_position(
     """
     # Computed once into the checkpoint folder: the count below and the
     # numbering then read the same rows instead of re-running the input plan.
-    df = df.checkpoint()
+    df = cut_lineage(df)
     if fits_one_task(df, [], max_rows):
         return df.select("*", F.row_number().over(Window.orderBy(*order)).cast("long").alias(name))
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
@@ -158,7 +159,7 @@ def with_position(
     )
     # Materialise once in the shared checkpoint folder so the counts and the
     # numbering read the very same partitions.
-    ranged = ranged.withColumn("_part", F.shiftright("_mono", 33)).checkpoint()
+    ranged = cut_lineage(ranged.withColumn("_part", F.shiftright("_mono", 33)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -26,6 +26,7 @@ from marketlens.operators.returns import compute_returns, slice_of
 from marketlens.operators.series import with_position
 from marketlens.params import DEFAULT_BUCKET_DAYS, DEFAULT_RETURN_PARAMS, ReturnParams
 from marketlens.schemas import RETURNS_COLUMNS, STAGED_PRICES
+from marketlens.session import cut_lineage
 
 STAGING_COLUMNS = [f.name for f in STAGED_PRICES.fields]
 
@@ -101,10 +102,10 @@ class IncrementalReturns:
             f"{self.staging_path}/batch={batch_id}"
         )
         arrived = self.spark.read.parquet(f"{self.staging_path}/batch={batch_id}")
-        affected = (
-            arrived.groupBy("symbol")
-            .agg(F.min(slice_of("price_timestamp", self.bucket_days)).alias("from_bucket"))
-            .checkpoint()
+        affected = cut_lineage(
+            arrived.groupBy("symbol").agg(
+                F.min(slice_of("price_timestamp", self.bucket_days)).alias("from_bucket")
+            )
         )
         if affected.isEmpty():
             self._mark_done(batch_id)

@@ -17,7 +17,7 @@ from marketlens.operators.series import quantile_slice, with_max_before
 from marketlens.operators.staging import stage_prices
 from marketlens.plans.layers import LayerStore
 from marketlens.plans.loading import SnapshotLoader
-from marketlens.session import new_run_folder
+from marketlens.session import cut_lineage, new_run_folder
 from marketlens.sources import payloads
 from marketlens.sources.tables import read_table
 from marketlens.schemas import EXTRACT_ROWS, RAW_PRICES
@@ -144,7 +144,7 @@ def stream_payload_unnest_job(spark, data_dir, state_root=None, max_files_per_tr
     coin_map = read_table(spark, data_dir, "coin_map")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        parsed = payloads.parse_chart_payloads(batch, coin_map).checkpoint()
+        parsed = cut_lineage(payloads.parse_chart_payloads(batch, coin_map))
         payloads.unnest_prices(parsed).write.mode("overwrite").parquet(
             f"{root}/rows/batch={batch_id}"
         )
@@ -169,7 +169,7 @@ def stream_late_quarantine_job(
     raw = landed_stream(spark, data_dir, "raw_prices", max_files_per_trigger)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
+        batch = cut_lineage(batch)
         carried = None
         if path_exists(spark, f"{root}/high_water"):
             carried = (
@@ -185,7 +185,7 @@ def stream_late_quarantine_job(
         newest = F.greatest(F.col("_within"), F.lit(carried).cast("timestamp_ntz"))
         marked = marked.withColumn("newest_before", newest)
         late = F.col("newest_before") > F.timestamp_add("SECOND", F.lit(delay_seconds), F.col("timestamp"))
-        marked = marked.withColumn("_late", F.coalesce(late, F.lit(False))).checkpoint()
+        marked = cut_lineage(marked.withColumn("_late", F.coalesce(late, F.lit(False))))
         marked.where("_late").select(
             "id",
             "symbol",
@@ -230,7 +230,7 @@ def stream_snapshot_ingest_job(spark, data_dir, state_root=None, max_files_per_t
     loader = SnapshotLoader(LayerStore(spark, f"{root}/tables"))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        loader.merge_batches(batch.checkpoint(), lines)
+        loader.merge_batches(cut_lineage(batch), lines)
 
     run_to_completion(listings, f"{root}/checkpoint", batch=fold)
     if not loader.store.exists("raw"):
