@@ -207,24 +207,62 @@ def slice_of(ts_col: str, bucket_days: int = DEFAULT_BUCKET_DAYS) -> Column:
     return F.floor(epoch_seconds(ts_col) / F.lit(bucket_days * 86400))
 
 
-def adaptive_slices(staged: DataFrame, rows_per_slice: int) -> DataFrame:
-    """Add ``bucket``: equal-time slices sized so a symbol's slice holds about
-    ``rows_per_slice`` rows; a symbol with fewer rows is a single slice.
+# Quantile cuts used to split an overfull time slice (slice ids stay ordered in time).
+SUB_SLICES = 256
+
+
+def _span_width(lo: Column, hi: Column, n: Column, rows_per_slice: int) -> Column:
+    """Seconds per slice so that ``n`` rows spread over [lo, hi] give ~rows_per_slice each."""
+    return F.greatest(
+        F.lit(1), F.ceil((hi - lo + 1) * F.lit(rows_per_slice) / n)
+    ).cast("long")
 
-    Widths come from one row of statistics per symbol (count and time span).
+
+def adaptive_slices(staged: DataFrame, rows_per_slice: int) -> DataFrame:
+    """Add ``bucket``: time slices holding about ``rows_per_slice`` rows each.
+
+    First each symbol is cut into equal-time slices from its count and time
+    span (a symbol with fewer rows stays whole). Points are rarely spread
+    evenly, so a slice that still holds more than twice the target is cut
+    again at approximate quantiles of its point times (a mergeable
+    ``percentile_approx`` sketch, one array of cut points per such slice),
+    which splits a burst however short it is. Slice ids grow with time
+    within a symbol; points in the same microsecond stay together.
     """
     t = epoch_seconds("price_timestamp")
-    stats = staged.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi")
+    micros = F.timestamp_diff(
+        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("price_timestamp")
+    )
+    with_t = staged.withColumn("_t", t).withColumn("_us", micros)
+    stats = with_t.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi")
+    )
+    stats = stats.select(
+        "symbol",
+        "_lo",
+        _span_width(F.col("_lo"), F.col("_hi"), F.col("_n"), rows_per_slice).alias("_w"),
+    )
+    coarse = with_t.join(stats, "symbol").withColumn(
+        "_coarse", F.floor((F.col("_t") - F.col("_lo")) / F.col("_w"))
+    )
+    grid = [i / SUB_SLICES for i in range(1, SUB_SLICES)]
+    # count first, so quantile sketches are built only for overfull slices
+    overfull = (
+        coarse.groupBy("symbol", "_coarse")
+        .agg(F.count(F.lit(1)).alias("_n2"))
+        .where(F.col("_n2") > 2 * rows_per_slice)
+        .select("symbol", "_coarse")
     )
-    width = F.greatest(
-        F.lit(1),
-        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_slice) / F.col("_n")),
+    cuts = (
+        coarse.join(overfull, ["symbol", "_coarse"], "left_semi")
+        .groupBy("symbol", "_coarse")
+        .agg(F.percentile_approx("_us", grid, 10_000).alias("_cuts"))
     )
-    stats = stats.select("symbol", "_lo", width.cast("long").alias("_width"))
-    return staged.join(stats, "symbol").select(
-        *staged.columns, F.floor((t - F.col("_lo")) / F.col("_width")).alias("bucket")
+    sub = F.coalesce(F.size(F.filter("_cuts", lambda c: c <= F.col("_us"))), F.lit(0))
+    fine = coarse.join(cuts, ["symbol", "_coarse"], "left").withColumn(
+        "bucket", F.col("_coarse") * F.lit(SUB_SLICES) + sub
     )
+    return fine.select(*staged.columns, "bucket")
 
 
 def _bucketed(

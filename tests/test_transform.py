@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from marketlens.operators.returns import choose_method, returns_model, returns_with_previous
@@ -62,3 +64,17 @@ def test_auto_method_slices_only_big_series(spark, small_dir):
     staged = T.staged(spark, small_dir)
     assert choose_method(staged) == "plain"
     assert choose_method(staged, max_rows=10) == "bucketed"
+
+
+def test_slicer_splits_bursts(spark):
+    # made-up series: one symbol with 2000 points in one hour and 20 spread over a year
+    from marketlens.operators.returns import adaptive_slices
+
+    base = dt.datetime(2024, 1, 1)
+    rows = [(i, "BURST", base + dt.timedelta(seconds=i)) for i in range(2000)]
+    rows += [(10_000 + i, "BURST", base + dt.timedelta(days=15 * i + 1)) for i in range(20)]
+    df = spark.createDataFrame(rows, "id long, symbol string, price_timestamp timestamp_ntz")
+    sizes = adaptive_slices(df, 100).groupBy("bucket").count().toPandas()
+    assert sizes["count"].max() <= 2 * 100
+    ordered = adaptive_slices(df, 100).orderBy("price_timestamp", "id").toPandas()
+    assert ordered.bucket.is_monotonic_increasing
