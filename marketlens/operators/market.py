@@ -199,3 +199,44 @@ def drawdown_episodes(
         "points",
         "recovered_at",
     )
+
+
+def rolling_beta(daily: DataFrame, window: int = 30) -> DataFrame:
+    """Per symbol and day: beta and correlation against the market over the trailing ``window`` return days.
+
+    The market return of a day is the equal-weighted mean of all symbols'
+    returns that day; a symbol's window is its last ``window`` days that have
+    a return (fewer at the start, reported with ``days``). The series is one
+    row per symbol and calendar day, so a window over one symbol's days is
+    bounded by the calendar, not by how many points the symbol has.
+    """
+    rets = daily_log_returns(daily)
+    market = rets.groupBy("day").agg(F.avg("r").alias("m"))
+    joined = rets.join(market, "day")
+    w = Window.partitionBy("symbol").orderBy("day").rowsBetween(-(window - 1), 0)
+    r, m = F.col("r"), F.col("m")
+    sums = joined.select(
+        "symbol",
+        "day",
+        F.count(F.lit(1)).over(w).cast("long").alias("days"),
+        F.sum(r).over(w).alias("sr"),
+        F.sum(m).over(w).alias("sm"),
+        F.sum(r * m).over(w).alias("srm"),
+        F.sum(m * m).over(w).alias("smm"),
+        F.sum(r * r).over(w).alias("srr"),
+    )
+    n = F.col("days").cast("double")
+    cov = n * F.col("srm") - F.col("sr") * F.col("sm")
+    var_m = n * F.col("smm") - F.col("sm") * F.col("sm")
+    var_r = n * F.col("srr") - F.col("sr") * F.col("sr")
+    # a flat series leaves only rounding in its variance
+    flat_m = var_m <= F.lit(1e-12) * n * F.col("smm")
+    flat_r = var_r <= F.lit(1e-12) * n * F.col("srr")
+    return sums.select(
+        "symbol",
+        "day",
+        "days",
+        F.when(~flat_m, cov / var_m).alias("beta"),
+        F.when(~flat_m & ~flat_r, F.least(F.greatest(cov / F.sqrt(var_m * var_r), F.lit(-1.0)), F.lit(1.0)))
+        .alias("correlation"),
+    )

@@ -88,3 +88,10 @@ def test_sliced_drawdown_episodes_match_sql(spark, mid_dir):
 
     df = drawdown_episodes(staged(spark, mid_dir), bucket_days=3, max_rows=None)
     assert_matches_sql(df, I.DRAWDOWN_EPISODES_SQL, mid_dir, None)
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_rolling_beta_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(I.rolling_beta_job(spark, data_dir), I.ROLLING_BETA_SQL, data_dir,
+                       ["symbol", "day"], rtol=1e-6, atol=1e-7)
