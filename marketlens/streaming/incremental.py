@@ -61,35 +61,83 @@ class IncrementalReturns:
             .select(*STAGING_COLUMNS)
         )
 
-    def _slice_versions(self, before: int | None = None) -> list[tuple[int, int]]:
-        """(bucket, batch) of each slice's newest version, from the folder listing.
+    @property
+    def base_path(self) -> str:
+        return f"{self.root}/base"
 
-        Only folders of batches that finished are considered, and with
-        ``before`` only batches before it. Listing reads directory entries,
-        one per slice version, never the rows.
+    def _newest_base(self, before: int | None = None) -> int | None:
+        """Batch up to which the newest finished compaction reaches."""
+        marks = [
+            int(name.split("=", 1)[1])
+            for name in list_dirs(self.spark, self.base_path)
+            if name.startswith("upto=") and committed(self.spark, f"{self.base_path}/{name}")
+        ]
+        marks = [m for m in marks if before is None or m < before]
+        return max(marks) if marks else None
+
+    def _slice_versions(self, before: int | None = None) -> list[tuple[int, str]]:
+        """(bucket, folder) of each slice's newest version, from folder listings.
+
+        Slices come from the newest finished compaction, overridden by later
+        finished batches (before ``before`` when given). Listing reads
+        directory entries, one per slice version, never the rows.
         """
         done = self.finished_batches()
-        newest: dict[int, int] = {}
+        base = self._newest_base(before)
+        newest: dict[int, tuple[int, str]] = {}
+        if base is not None:
+            folder = f"{self.base_path}/upto={base}"
+            for sname in list_dirs(self.spark, folder):
+                if sname.startswith("bucket="):
+                    newest[int(sname.split("=", 1)[1])] = (base, f"{folder}/{sname}")
         for name in list_dirs(self.spark, self.returns_path):
             if not name.startswith("batch="):
                 continue
             batch = int(name.split("=", 1)[1])
             if batch not in done or (before is not None and batch >= before):
                 continue
+            if base is not None and batch <= base:
+                continue
             for sname in list_dirs(self.spark, f"{self.returns_path}/{name}"):
                 if sname.startswith("bucket="):
                     bucket = int(sname.split("=", 1)[1])
-                    newest[bucket] = max(newest.get(bucket, -1), batch)
-        return sorted(newest.items())
+                    if batch > newest.get(bucket, (-1, ""))[0]:
+                        newest[bucket] = (batch, f"{self.returns_path}/{name}/{sname}")
+        return sorted((bucket, path) for bucket, (_, path) in newest.items())
 
-    def _read_versions(self, versions: list[tuple[int, int]]) -> DataFrame | None:
+    def _read_versions(self, versions: list[tuple[int, str]]) -> DataFrame | None:
         if not versions:
             return None
-        paths = [f"{self.returns_path}/batch={b}/bucket={s}" for s, b in versions]
-        return (
-            self.spark.read.option("basePath", self.returns_path)
-            .parquet(*paths)
-            .select(*RETURNS_COLUMNS, "bucket")
+        frames = []
+        for base in (self.base_path, self.returns_path):
+            paths = [p for _, p in versions if p.startswith(base + "/")]
+            if paths:
+                frames.append(
+                    self.spark.read.option("basePath", f"{paths[0].rsplit('/', 2)[0]}")
+                    .parquet(*paths)
+                    .select(*RETURNS_COLUMNS, "bucket")
+                )
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
+
+    def compact(self) -> None:
+        """Write every current slice into one new base version.
+
+        Later reads start from it and skip the batch folders it covers, so
+        reading stays proportional to the slices, not to the batches seen.
+        Older folders stay in place for the operator to remove.
+        """
+        done = self.finished_batches()
+        if not done:
+            return
+        upto = max(done)
+        current = self._read_versions(self._slice_versions(before=upto + 1))
+        if current is None:
+            return
+        current.write.mode("errorifexists").partitionBy("bucket").parquet(
+            f"{self.base_path}/upto={upto}"
         )
 
     def _returns_before(self, batch_id: int) -> DataFrame | None:

@@ -145,3 +145,18 @@ def test_incremental_returns_resumes_after_a_stop(spark, small_dir, scratch_dir,
     got = S.incremental_returns_job(spark, small_dir, state_root=state).toPandas()
     expected = transform.returns(spark, small_dir).toPandas()
     assert_frames_match(got, expected, ["id"])
+
+
+def test_incremental_compaction(spark, small_dir, scratch_dir):
+    from marketlens.operators.staging import stage_prices
+    from marketlens.streaming.incremental import IncrementalReturns, split_by_id_rank
+
+    raw = spark.read.parquet(f"{small_dir}/raw_prices.parquet")
+    parts = split_by_id_rank(raw, 6)
+    table = IncrementalReturns(spark, os.path.join(scratch_dir, "t"))
+    for k in range(1, 7):
+        table.apply(stage_prices(parts.where(F.col("part") == k).drop("part")), k)
+        if k in (3, 5):
+            table.compact()
+    expected = transform.returns(spark, small_dir).toPandas()
+    assert_frames_match(table.current().toPandas(), expected, ["id"])
