@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marketlens.plans import ingest as I
+from marketlens.plans import markets as M
 from tests.helpers import assert_matches_sql, duck
 
 CASES = [
@@ -26,8 +27,9 @@ CASES = [
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_matches_sql(spark, request, folder, name, key):
     data_dir = request.getfixturevalue(folder)
-    job = getattr(I, f"{name}_job")
-    assert_matches_sql(job(spark, data_dir), getattr(I, f"{name.upper()}_SQL"), data_dir, key)
+    module = I if hasattr(I, f"{name}_job") else M
+    job = getattr(module, f"{name}_job")
+    assert_matches_sql(job(spark, data_dir), getattr(module, f"{name.upper()}_SQL"), data_dir, key)
 
 
 def test_rejects_and_rows_partition_responses(spark, small_dir):
@@ -39,7 +41,7 @@ def test_rejects_and_rows_partition_responses(spark, small_dir):
 
 
 def test_daily_symbols_close_to_exact(spark, mid_dir):
-    got = {r.day: r for r in I.approx_daily_symbols_job(spark, mid_dir).collect()}
+    got = {r.day: r for r in M.approx_daily_symbols_job(spark, mid_dir).collect()}
     exact = duck(mid_dir).execute(
         "SELECT CAST(date_trunc('second', \"timestamp\") AS DATE) AS day, count(*) AS points, "
         "count(DISTINCT upper(trim(symbol, ' '))) AS symbols FROM raw_prices "
@@ -63,22 +65,22 @@ def test_sliced_quote_gap_matches_sql(spark, mid_dir, slice_days):
 
     df = quote_price_gap(I.quotes(spark, mid_dir), staged(spark, mid_dir), max_rows=None,
                          slice_days=slice_days)
-    assert_matches_sql(df, I.QUOTE_PRICE_GAP_SQL, mid_dir, ["quote_id", "coin_id"])
+    assert_matches_sql(df, M.QUOTE_PRICE_GAP_SQL, mid_dir, ["quote_id", "coin_id"])
 
 
 @pytest.mark.parametrize("folder", ["mid_dir", "odd_dir", "small_dir"])
 @pytest.mark.parametrize("name,key", [("market_beta", ["symbol"]), ("stale_symbols", ["symbol"])])
 def test_market_views_match_sql(spark, request, folder, name, key):
     data_dir = request.getfixturevalue(folder)
-    job = getattr(I, f"{name}_job")
-    assert_matches_sql(job(spark, data_dir), getattr(I, f"{name.upper()}_SQL"), data_dir, key,
+    job = getattr(M, f"{name}_job")
+    assert_matches_sql(job(spark, data_dir), getattr(M, f"{name.upper()}_SQL"), data_dir, key,
                        rtol=1e-7, atol=1e-9)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_drawdown_episodes_match_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(I.drawdown_episodes_job(spark, data_dir), I.DRAWDOWN_EPISODES_SQL, data_dir,
+    assert_matches_sql(M.drawdown_episodes_job(spark, data_dir), M.DRAWDOWN_EPISODES_SQL, data_dir,
                        None)
 
 
@@ -87,11 +89,11 @@ def test_sliced_drawdown_episodes_match_sql(spark, mid_dir):
     from marketlens.plans.transform import staged
 
     df = drawdown_episodes(staged(spark, mid_dir), bucket_days=3, max_rows=None)
-    assert_matches_sql(df, I.DRAWDOWN_EPISODES_SQL, mid_dir, None)
+    assert_matches_sql(df, M.DRAWDOWN_EPISODES_SQL, mid_dir, None)
 
 
 @pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
 def test_rolling_beta_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(I.rolling_beta_job(spark, data_dir), I.ROLLING_BETA_SQL, data_dir,
+    assert_matches_sql(M.rolling_beta_job(spark, data_dir), M.ROLLING_BETA_SQL, data_dir,
                        ["symbol", "day"], rtol=1e-6, atol=1e-7)

@@ -8,6 +8,7 @@ import pytest
 
 from marketlens.operators.portfolio import _block_pair_sums, return_correlation
 from marketlens.plans import ingest as I
+from marketlens.plans import markets as M
 from marketlens.plans.transform import staged
 from marketlens.operators.market import daily_close
 from tests.helpers import assert_matches_sql
@@ -16,7 +17,7 @@ from tests.helpers import assert_matches_sql
 @pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
 def test_correlation_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(I.return_correlation_job(spark, data_dir), I.RETURN_CORRELATION_SQL, data_dir,
+    assert_matches_sql(M.return_correlation_job(spark, data_dir), M.RETURN_CORRELATION_SQL, data_dir,
                        ["symbol_a", "symbol_b"], rtol=1e-7, atol=1e-9)
 
 
@@ -44,7 +45,7 @@ def test_constant_series_has_null_correlation(spark):
 
 
 def test_min_variance_beats_equal_weights(spark, mid_dir):
-    weights = I.min_variance_portfolio_job(spark, mid_dir).toPandas().set_index("symbol")
+    weights = M.min_variance_portfolio_job(spark, mid_dir).toPandas().set_index("symbol")
     assert abs(weights.weight.sum() - 1) < 1e-9
     daily = daily_close(staged(spark, mid_dir)).toPandas()
     wide = daily.pivot(index="day", columns="symbol", values="close_price").sort_index()
@@ -55,7 +56,7 @@ def test_min_variance_beats_equal_weights(spark, mid_dir):
 
 
 def test_forecast_reports_holdout(spark, mid_dir):
-    out = I.return_forecast_job(spark, mid_dir).toPandas()
+    out = M.return_forecast_job(spark, mid_dir).toPandas()
     assert len(out) > 0 and out.symbol.is_unique
     assert (out.holdout_rows > 0).all() and np.isfinite(out.holdout_rmse).all()
     # the model may not beat the naive forecast, but it must be in its range

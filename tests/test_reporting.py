@@ -83,8 +83,8 @@ def test_sliced_late_arrivals_match_sql(spark, mid_dir):
 
 def test_sliced_series_gaps_match_sql(spark, mid_dir):
     from marketlens.operators.market import series_gaps
-    from marketlens.plans import ingest
+    from marketlens.plans import markets
     from tests.helpers import assert_matches_sql
 
     assert_matches_sql(series_gaps(R.staged(spark, mid_dir), bucket_days=2, max_rows=None),
-                       ingest.SERIES_GAPS_SQL, mid_dir, ["symbol"])
+                       markets.SERIES_GAPS_SQL, mid_dir, ["symbol"])
