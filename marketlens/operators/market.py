@@ -240,3 +240,34 @@ def rolling_beta(daily: DataFrame, window: int = 30) -> DataFrame:
         F.when(~flat_m & ~flat_r, F.least(F.greatest(cov / F.sqrt(var_m * var_r), F.lit(-1.0)), F.lit(1.0)))
         .alias("correlation"),
     )
+
+
+def intraday_volatility(staged: DataFrame, max_rows: int | None = MAX_ROWS_PER_TASK) -> DataFrame:
+    """Per symbol and calendar day with at least two points: realised volatility.
+
+    Consecutive points of the same symbol and day (by time, then id) give log
+    returns; ``realized_volatility`` is the square root of their summed
+    squares, ``mean_abs_return`` their mean absolute value. The predecessor
+    comes from the size-checked helper keyed by (symbol, day), so a day with
+    very many points is sliced by hour rather than held by one task.
+    """
+    with_day = staged.withColumn("day", F.to_date("price_timestamp"))
+    paired = with_previous(
+        with_day,
+        ["price_usd"],
+        ["symbol", "day"],
+        ORDER,
+        lambda: F.floor(epoch_seconds("price_timestamp") / F.lit(3600)),
+        max_rows=max_rows,
+    )
+    r = F.log(F.try_divide(F.col("price_usd"), F.col("prev_price_usd")))
+    steps = paired.select("symbol", "day", F.when(F.col("has_prev"), r).alias("r"))
+    return (
+        steps.groupBy("symbol", "day")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("points"),
+            F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("realized_volatility"),
+            F.avg(F.abs("r")).alias("mean_abs_return"),
+        )
+        .where(F.col("points") >= 2)
+    )

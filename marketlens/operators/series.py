@@ -66,7 +66,8 @@ def with_previous(
     """Add each row's predecessor values (``prev_<col>``) and ``has_prev``.
 
     The predecessor is the row just before in ``order`` among rows with the
-    same ``keys``. ``slice_col`` must not decrease along ``order``. When the
+    same ``keys``. ``slice_col`` (a column, or a function making one, called
+    only when slicing is needed) must not decrease along ``order``. When the
     largest key group fits one task (checked first), a plain lag is used.
     """
     if fits_one_task(df, keys, max_rows):
@@ -76,6 +77,8 @@ def with_previous(
             *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in columns],
             F.lag(F.lit(True), 1, False).over(w).alias("has_prev"),
         )
+    if callable(slice_col):
+        slice_col = slice_col()
     sliced = df.withColumn("_slice", slice_col)
     part = [*keys, "_slice"]
     w = Window.partitionBy(*part).orderBy(*order)

@@ -187,3 +187,21 @@ SELECT symbol, day, days,
        CASE WHEN var_m > 1e-24 AND var_r > 1e-24 THEN corr_rm END AS correlation
 FROM w
 """
+
+
+def intraday_volatility_job(spark, data_dir):
+    """Per symbol and day with several points, realised volatility of consecutive returns."""
+    return market.intraday_volatility(staged(spark, data_dir))
+
+
+INTRADAY_VOLATILITY_SQL = "WITH " + STAGED_POINTS_CTE_SQL + """
+, steps AS (
+  SELECT symbol, CAST(price_timestamp AS DATE) AS day,
+         ln(price_usd / lag(price_usd) OVER (PARTITION BY symbol, CAST(price_timestamp AS DATE)
+                                             ORDER BY price_timestamp, id)) AS r
+  FROM staged
+)
+SELECT symbol, day, CAST(count(*) AS BIGINT) AS points, sqrt(sum(r * r)) AS realized_volatility,
+       avg(abs(r)) AS mean_abs_return
+FROM steps GROUP BY symbol, day HAVING count(*) >= 2
+"""

@@ -97,3 +97,18 @@ def test_rolling_beta_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(M.rolling_beta_job(spark, data_dir), M.ROLLING_BETA_SQL, data_dir,
                        ["symbol", "day"], rtol=1e-6, atol=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_intraday_volatility_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(M.intraday_volatility_job(spark, data_dir), M.INTRADAY_VOLATILITY_SQL, data_dir,
+                       ["symbol", "day"])
+
+
+def test_sliced_intraday_volatility_matches_sql(spark, mid_dir):
+    from marketlens.operators.market import intraday_volatility
+    from marketlens.plans.transform import staged
+
+    assert_matches_sql(intraday_volatility(staged(spark, mid_dir), max_rows=None), M.INTRADAY_VOLATILITY_SQL,
+                       mid_dir, ["symbol", "day"])
