@@ -271,3 +271,21 @@ def intraday_volatility(staged: DataFrame, max_rows: int | None = MAX_ROWS_PER_T
         )
         .where(F.col("points") >= 2)
     )
+
+
+def volume_weighted_price(staged: DataFrame) -> DataFrame:
+    """Per symbol and day: volume-weighted mean price over points with positive volume.
+
+    A grouped aggregate of price x volume and volume, combined before its
+    shuffle; days whose points all lack a positive volume are left out.
+    """
+    traded = staged.where(F.col("volume_24h") > 0)
+    return (
+        traded.groupBy("symbol", F.to_date("price_timestamp").alias("day"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("points"),
+            F.sum(F.col("price_usd") * F.col("volume_24h")).alias("_pv"),
+            F.sum("volume_24h").alias("total_volume"),
+        )
+        .select("symbol", "day", "points", (F.col("_pv") / F.col("total_volume")).alias("vwap"), "total_volume")
+    )

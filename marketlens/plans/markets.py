@@ -205,3 +205,18 @@ SELECT symbol, day, CAST(count(*) AS BIGINT) AS points, sqrt(sum(r * r)) AS real
        avg(abs(r)) AS mean_abs_return
 FROM steps GROUP BY symbol, day HAVING count(*) >= 2
 """
+
+
+def volume_weighted_price_job(spark, data_dir):
+    """Per symbol and day, the volume-weighted mean price of points with positive volume."""
+    return market.volume_weighted_price(staged(spark, data_dir))
+
+
+VOLUME_WEIGHTED_PRICE_SQL = """
+SELECT upper(trim(symbol, ' ')) AS symbol, CAST(date_trunc('second', "timestamp") AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS points, sum(price * volume) / sum(volume) AS vwap,
+       sum(volume) AS total_volume
+FROM raw_prices
+WHERE NOT coalesce(price <= 0, false) AND volume > 0
+GROUP BY 1, 2
+"""

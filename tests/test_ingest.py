@@ -112,3 +112,10 @@ def test_sliced_intraday_volatility_matches_sql(spark, mid_dir):
 
     assert_matches_sql(intraday_volatility(staged(spark, mid_dir), max_rows=None), M.INTRADAY_VOLATILITY_SQL,
                        mid_dir, ["symbol", "day"])
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_volume_weighted_price_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(M.volume_weighted_price_job(spark, data_dir), M.VOLUME_WEIGHTED_PRICE_SQL, data_dir,
+                       ["symbol", "day"])
