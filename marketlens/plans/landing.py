@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.extract import EXTRACT_ORDER, write_csv_snapshot
 from marketlens.operators.mart import performance_mart
-from marketlens.operators.quality import LOAD_AUDIT_SUMMARY_SQL, load_audit_summary
+from marketlens.operators import quality
 from marketlens.operators.returns import returns_model
 from marketlens.operators.series import with_position
 from marketlens.operators.staging import stage_prices
@@ -261,4 +261,7 @@ def load_landing_folder(spark: SparkSession, folder: str, store: LayerStore) ->
 
 def load_audit_summary_job(spark, data_dir):
     """Per file name in the load log: loads, first and last load, rows loaded, sources."""
-    return load_audit_summary(read_table(spark, data_dir, "load_log"))
+    return quality.load_audit_summary(read_table(spark, data_dir, "load_log"))
+
+
+LOAD_AUDIT_SUMMARY_SQL = quality.LOAD_AUDIT_SUMMARY_SQL

@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 
 from marketlens.operators.portfolio import _block_pair_sums, return_correlation
-from marketlens.plans import ingest as I
 from marketlens.plans import markets as M
 from marketlens.plans.transform import staged
 from marketlens.operators.market import daily_close
