@@ -58,3 +58,20 @@ class LayerStore:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+    def tables(self) -> list[str]:
+        """Names of the tables with at least one complete version."""
+        return sorted(name for name in list_dirs(self.spark, self.root) if self.exists(name))
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose every table's current version as a temporary view for SQL.
+
+        ``spark.sql("SELECT ... FROM returns")`` then reads the same snapshot
+        the jobs wrote. Returns the view names.
+        """
+        names = []
+        for name in self.tables():
+            view = f"{prefix}{name}"
+            self.read(name).createOrReplaceTempView(view)
+            names.append(view)
+        return names

@@ -78,3 +78,14 @@ def test_slicer_splits_bursts(spark):
     assert sizes["count"].max() <= 2 * 100
     ordered = adaptive_slices(df, 100).orderBy("price_timestamp", "id").toPandas()
     assert ordered.bucket.is_monotonic_increasing
+
+
+def test_layers_as_sql_views(spark, small_dir, scratch_dir):
+    from marketlens.plans.layers import LayerStore
+
+    store = LayerStore(spark, scratch_dir)
+    store.write("staging", T.staged(spark, small_dir))
+    store.write("mart", T.mart(spark, small_dir))
+    assert store.register_views("layer_") == ["layer_mart", "layer_staging"]
+    n = spark.sql("SELECT count(*) AS n FROM layer_mart").first().n
+    assert n == T.mart(spark, small_dir).count()
