@@ -30,25 +30,26 @@ UNITS = (
     "cent cents degree degrees"
 ).split()
 
-_BLANK = r"[\x20\x09-\x0D]+"
 _NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
 _UNIT = "|".join(f"\\Q{unit}\\E" for unit in sorted(UNITS, key=len, reverse=True))
+_BLANKS = "\t\n\x0b\x0c\r"
+_PUNCTUATION = ".,;:!?\"'()[]{}*"
 
 
 def _words(text: Column) -> Column:
-    """Words as they stand; runs of blanks separate them."""
-    return F.filter(F.split(text, _BLANK), lambda word: word != "")
+    """Words between blanks, without punctuation."""
+    plain = F.translate(text, _BLANKS + _PUNCTUATION, " " * len(_BLANKS))
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def template(text: Column) -> Column:
     """The words of ``text``, in place, with placeholders for numbers, units and names."""
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{L}+", "\u0001")
+    # each pattern starts with what is rare, so that most characters fail at once
+    named = F.regexp_replace(text, r"\x20(?<=[\p{L}\p{N},;]\x20)\p{Lu}\p{L}+", " \u0001")
     numbered = F.regexp_replace(F.lower(named), _NUMBER, "\u0002")
-    blank = r"[\x20\x09-\x0D]"
-    units = F.regexp_replace(numbered, f"(?<=\u0002)({blank}?)(?:{_UNIT})(?![\\p{{L}}\\p{{N}}])", "$1\u0003")
-    # punctuation goes, but a word made of nothing else keeps its place
-    plain = F.regexp_replace(units, r"(?<=[\p{L}\p{N}\x01-\x03])[^\p{L}\p{N}\x00-\x20]+", "")
-    return _words(plain)
+    unit = f"\u0002([\\x20\\x09-\\x0D]?)(?:{_UNIT})(?![\\p{{L}}\\p{{N}}])"
+    measured = F.when(numbered.contains("\u0002"), F.regexp_replace(numbered, unit, "\u0002$1\u0003"))
+    return _words(F.coalesce(measured, numbered))
 
 
 def _window(words: Column, at: Column) -> Column:
@@ -64,11 +65,10 @@ def _match(item: Column, doc: Column, item_words: Column, doc_words: Column) ->
     """Compare an item's template with the document's words at the same places."""
     same = F.zip_with(item, doc, lambda a, b: F.coalesce(a == b, F.lit(False)))
     slot = F.transform(item, lambda word: word.rlike("[\x01-\x03]"))
-    bare = lambda word: F.regexp_replace(F.lower(word), r"[^\p{L}\p{N}]+$", "")
     values = F.filter(
         F.transform(
             F.arrays_zip(same.alias("same"), slot.alias("slot"), item_words.alias("a"), doc_words.alias("b")),
-            lambda x: F.when(x["same"] & x["slot"], F.struct(bare(x["a"]).alias("a"), bare(x["b"]).alias("b"))),
+            lambda x: F.when(x["same"] & x["slot"], F.struct(F.lower(x["a"]).alias("a"), F.lower(x["b"]).alias("b"))),
         ),
         lambda pair: pair.isNotNull(),
     )
@@ -86,7 +86,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document, item and place: ``doc_id, item_id, start, share,
     changed_slots, text_key``. ``start`` is the position, in words, at which the item
-    begins, ``share`` the part of its words that agree as templates (0.75 at
+    begins (punctuation standing alone isn't a word), ``share`` the part of its words that agree as templates (0.75 at
     least), ``changed_slots`` how many numbers, units and names differ.
     ``text_key`` tells apart different texts under one ``doc_id``.
 
@@ -111,8 +111,6 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.transform(_starts(F.col("words"), WINDOW_WORDS), lambda at: _window(F.col("words"), at))
     ).alias("number", "window"))
     start = (F.col("number") * WINDOW_WORDS - F.col("item_at")).alias("start")
-    # a match of the required share covers at least so many of these windows
-    # unless its differing words are spread; one window is always enough then
     places = windows.join(wanted, "window").select("text_key", "item_key", start).distinct()
 
     doc_at = F.greatest("start", F.lit(0)) + 1

@@ -59,6 +59,14 @@ def powers(base: np.uint64, size: int) -> tuple[np.ndarray, np.ndarray]:
     return up[:size], down[:size]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hashes of the byte spans ``start .. start + length`` of ``data``."""
+    up, down = powers(_BASE, len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[starts + lengths] - sums[starts]) * down[starts] + lengths.astype(np.uint64))
+
+
 @dataclass
 class WordSlice:
     """The words of consecutive documents.
