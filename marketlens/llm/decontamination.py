@@ -138,6 +138,13 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that hold no item of ``benchmark``."""
+    leaked = keep(benchmark_leaks(documents, benchmark).select(F.col("text_key").alias("_text_key")).distinct(), "leaks_found")
+    rows = documents.withColumn("_text_key", F.xxhash64("doc_id", "text"))
+    return rows.join(leaked, "_text_key", "left_anti").select(documents.columns)
+
+
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items of the whole ``benchmark`` table in the whole ``documents`` table."""
     found = benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -83,11 +83,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").slice(words.first_row, words.n_docs),
+                    batch.column("text_key").slice(words.first_row, words.n_docs),
                     pa.array(sizes, pa.int64()),
                     pa.array([set_key(s) for s in sets], pa.int64()),
                     pa.array([row.tobytes() for row in tokens], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_key", "tokens"],
+                ["doc_id", "text_key", "n_shingles", "set_key", "tokens"],
             )
 
 
@@ -249,7 +250,7 @@ def _outsiders(blocks: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """One row per row of ``documents``: ``doc_id, n_shingles, component_id, kept``.
+    """One row per row of ``documents``: ``doc_id, n_shingles, component_id, kept, text_key``.
 
     Documents are linked when the similarity (intersection over union) of
     their shingle sets is at least 0.75; ``component_id`` is the smallest
@@ -257,11 +258,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Texts without words (NULL, empty, white space) are linked with nothing and
     kept. A row with NULL ``doc_id`` is kept, with a NULL component. Repeated
-    rows get equal results. Other columns of ``documents`` don't matter.
+    rows get equal results; ``text_key``, a hash of the text, tells apart
+    different texts under one id. Other columns of ``documents`` don't matter.
     """
     documents = documents.select("doc_id", "text")
     signed = keep(
-        documents.mapInArrow(_sign, "doc_id long, n_shingles long, set_key long, tokens binary"),
+        documents.withColumn("text_key", F.xxhash64("text")).mapInArrow(
+            _sign, "doc_id long, text_key long, n_shingles long, set_key long, tokens binary"
+        ),
         "near_dups_signed",
     )
     reps = keep(
@@ -306,9 +310,28 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "n_shingles",
         component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
+        "text_key",
     )
 
 
+def one_per_group(documents: DataFrame) -> DataFrame:
+    """``documents`` with one document of each near-duplicate group left.
+
+    Of rows that repeat an id and its text, one stays. Texts without words and
+    rows without an id all stay.
+    """
+    key = ["doc_id", "_text_key"]
+    rows = documents.withColumn("_text_key", F.xxhash64("text"))
+    judged = near_duplicates(documents).withColumnRenamed("text_key", "_text_key").where("doc_id IS NOT NULL")
+    fates = keep(
+        judged.groupBy(*key).agg(F.min("kept").alias("kept"), F.count("*").alias("copies")).where("NOT kept OR copies > 1"),
+        "near_dups_fates",
+    )
+    single = rows.join(fates, key, "left_anti")
+    repeated = rows.join(fates.where("kept"), key, "left_semi").dropDuplicates(key)
+    return single.unionByName(repeated).select(documents.columns)
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of the whole ``documents`` table."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("text_key")

@@ -4,11 +4,12 @@ Every word is predicted from the two words before and the two after it, while
 it is hidden itself. The sum of these conditional log-probabilities is the
 document's pseudo-likelihood: fluent text scores high, word salad low.
 
-Words are hashed to 4,096 ids. The context's embeddings, scaled per position,
-are added up and squashed; the word's id is then predicted in two steps, its
-group of 64 and its place in the group. The network is trained in numpy on all
-documents at once: every task trains its own copy on its documents, and the
-copies are averaged, weighted by words, between passes.
+Words are hashed, finely as context and to 1,024 ids as targets. The context's
+embeddings, scaled per position, are added up and squashed; the target is then
+predicted in two steps, its group of 32 and its place in the group. The network
+starts from the words' frequencies in the whole collection and is trained in
+numpy on all documents at once: every task trains its own copy on its
+documents, and the copies are averaged, weighted by words.
 """
 
 from __future__ import annotations
@@ -23,20 +24,20 @@ from pyspark.sql import functions as F
 from marketlens.llm.tables import keep, read_table
 from marketlens.llm.words import WordSlice, word_slices
 
-GROUPS = 64
-WORD_IDS = GROUPS * GROUPS
-NOTHING = WORD_IDS
-HIDDEN = 32
+GROUPS = 32
+TARGET_IDS = GROUPS * GROUPS
+CONTEXT_IDS = 4096
+NOTHING = CONTEXT_IDS
+HIDDEN = 24
 CONTEXT = (-2, -1, 1, 2)
-PASSES = 2
-# within a pass every eighth word of every document is a training target; all
-# words serve as contexts, and the passes take different targets
+# every eighth word of every document is a training target; all words serve as
+# contexts
 TARGET_STEP = 8
 BATCH = 2048
 LEARNING_RATE = 0.5
 
 SHAPES = {
-    "embedding": (WORD_IDS + 1, HIDDEN),
+    "embedding": (CONTEXT_IDS + 1, HIDDEN),
     "position": (len(CONTEXT), HIDDEN),
     "group": (HIDDEN, GROUPS),
     "group_bias": (GROUPS,),
@@ -61,41 +62,57 @@ class WindowNetwork:
             setattr(self, name, self.flat[at:at + _SIZES[name]].reshape(shape))
             at += _SIZES[name]
 
-    def _forward(self, context: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
-        total = np.zeros((len(target), HIDDEN), np.float32)
-        for k in range(len(CONTEXT)):
-            total += self.embedding[context[k]] * self.position[k]
-        hidden = np.tanh(total)
-        group, member = target // GROUPS, target % GROUPS
-        chances = []
-        for scores in (hidden @ self.group + self.group_bias, hidden @ self.member + self.member_bias[group]):
-            scores -= scores.max(axis=1, keepdims=True)
-            np.exp(scores, out=scores)
-            scores /= scores.sum(axis=1, keepdims=True)
-            chances.append(scores)
-        return hidden, group, member, *chances
+    def start_from(self, counts: np.ndarray) -> None:
+        """Make the words' frequencies the first guess, whatever the context."""
+        chances = (counts + 0.5).reshape(GROUPS, GROUPS)
+        self.group_bias[:] = np.log(chances.sum(axis=1) / chances.sum())
+        self.member_bias[:] = np.log(chances / chances.sum(axis=1, keepdims=True))
+
+    def _forward(self, context: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The squashed context and exponential scores of groups and members."""
+        hidden = self.embedding[context[0]] * self.position[0]
+        for k in range(1, len(CONTEXT)):
+            hidden += self.embedding[context[k]] * self.position[k]
+        np.tanh(hidden, out=hidden)
+        by_group = hidden @ self.group
+        by_group += self.group_bias
+        by_member = hidden @ self.member
+        by_member += self.member_bias[group]
+        return hidden, np.exp(by_group, out=by_group), np.exp(by_member, out=by_member)
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        _, group, member, by_group, by_member = self._forward(context, target)
-        row = np.arange(len(target))
-        return np.log(np.maximum(by_group[row, group] * by_member[row, member], 1e-30))
+        group, member, row = target // GROUPS, target % GROUPS, np.arange(len(target))
+        _, by_group, by_member = self._forward(context, group)
+        found = by_group[row, group] * by_member[row, member]
+        return np.log(found / (by_group.sum(axis=1) * by_member.sum(axis=1)))
 
     def train(self, context: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One step of gradient descent on a batch."""
-        hidden, group, member, by_group, by_member = self._forward(context, target)
-        row, step = np.arange(len(target)), np.float32(rate / len(target))
+        group, member, row = target // GROUPS, target % GROUPS, np.arange(len(target))
+        hidden, by_group, by_member = self._forward(context, group)
+        by_group /= by_group.sum(axis=1, keepdims=True)
+        by_member /= by_member.sum(axis=1, keepdims=True)
         by_group[row, group] -= 1
         by_member[row, member] -= 1
+        step = np.float32(rate / len(target))
         back = (by_group @ self.group.T + by_member @ self.member.T) * (1 - hidden * hidden)
         self.group -= step * (hidden.T @ by_group)
         self.group_bias -= step * by_group.sum(axis=0)
         self.member -= step * (hidden.T @ by_member)
-        np.subtract.at(self.member_bias, group, step * by_member)
+        self.member_bias -= step * (np.eye(GROUPS, dtype=np.float32)[group].T @ by_member)
+        scaled = np.concatenate([back * self.position[k] for k in range(len(CONTEXT))])
         for k in range(len(CONTEXT)):
-            used = self.embedding[context[k]]
-            # an id's step is that of its own words, so rare ones learn too
-            np.subtract.at(self.embedding, context[k], np.float32(rate / 64) * back * self.position[k])
-            self.position[k] -= step * (back * used).sum(axis=0)
+            self.position[k] -= step * (back * self.embedding[context[k]]).sum(axis=0)
+        flat = context.ravel()
+        order = np.argsort(flat, kind="stable")
+        used, first, times = np.unique(flat[order], return_index=True, return_counts=True)
+        # an id's step is the mean over its own uses, damped for the rare ones
+        share = np.float32(rate) / (times + 16).astype(np.float32)
+        self.embedding[used] -= np.add.reduceat(scaled[order], first, axis=0) * share[:, None]
+
+
+def _targets(words: WordSlice) -> np.ndarray:
+    return (words.hashes >> np.uint64(54)).astype(np.int64)
 
 
 def _windows(words: WordSlice, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +125,7 @@ def _windows(words: WordSlice, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         place = at + distance
         inside = (place >= low) & (place < high)
         context[k, inside] = ids[place[inside]]
-    return context, ids[at]
+    return context, _targets(words)[at]
 
 
 def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,38 +141,47 @@ def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
+def _count_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(TARGET_IDS, np.int64)
+    for batch in batches:
+        for words in word_slices(batch.column("text"), lower=True):
+            total += np.bincount(_targets(words), minlength=TARGET_IDS)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(TARGET_IDS)), pa.array(total)], ["target", "uses"])
+
+
 def train_network(documents: DataFrame) -> np.ndarray:
-    """Weights of a network trained on ``text`` of all ``documents``."""
-    spark = documents.sparkSession
-    weights = WindowNetwork().flat
-    for number in range(PASSES):
-        start = spark.sparkContext.broadcast(weights)
-
-        def train(batches: Iterator[pa.RecordBatch], start=start, number=number) -> Iterator[pa.RecordBatch]:
-            network, seen = WindowNetwork(start.value.copy()), 0
-            rate = LEARNING_RATE / (1 + number)
-            for batch in batches:
-                for words in word_slices(batch.column("text"), lower=True):
-                    place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], np.diff(words.bounds))
-                    targets = np.flatnonzero(place % TARGET_STEP == number * TARGET_STEP // PASSES)
-                    targets = np.random.default_rng(seen).permutation(targets)
-                    for low in range(0, len(targets), BATCH):
-                        network.train(*_windows(words, targets[low:low + BATCH]), rate)
-                    seen += len(targets)
-            if seen:
-                parts = [network.flat[at:at + CHUNK].tobytes() for at in range(0, PARAMETERS, CHUNK)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(len(parts)), pa.int64()), pa.array([seen] * len(parts), pa.int64()), pa.array(parts, pa.binary())],
-                    ["chunk", "words", "weights"],
-                )
+    """Weights of a network trained on ``text`` of all ``documents``.
 
-        copies = documents.select("text").mapInArrow(train, "chunk long, words long, weights binary")
-        merged = keep(copies.repartition("chunk").mapInArrow(_averaged, "chunk long, weights binary"), "lm_weights")
-        # a fixed number of rows, whatever the size of the collection
-        found = merged.orderBy("chunk").collect()
-        if found:
-            weights = np.frombuffer(b"".join(row.weights for row in found), np.float32)
-    return weights
+    Both collected results have a fixed size, whatever that of the collection.
+    """
+    texts = documents.select("text")
+    uses = texts.mapInArrow(_count_targets, "target long, uses long").groupBy("target").agg(F.sum("uses").alias("uses"))
+    counts = np.zeros(TARGET_IDS)
+    for row in uses.collect():
+        counts[row.target] = row.uses
+    first = WindowNetwork()
+    first.start_from(counts)
+    start = documents.sparkSession.sparkContext.broadcast(first.flat)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, seen = WindowNetwork(start.value.copy()), 0
+        for batch in batches:
+            for words in word_slices(batch.column("text"), lower=True):
+                targets = np.random.default_rng(seen).permutation(np.arange(0, len(words.hashes), TARGET_STEP))
+                for low in range(0, len(targets), BATCH):
+                    network.train(*_windows(words, targets[low:low + BATCH]), LEARNING_RATE)
+                seen += len(targets)
+        if seen:
+            parts = [network.flat[at:at + CHUNK].tobytes() for at in range(0, PARAMETERS, CHUNK)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(len(parts)), pa.int64()), pa.array([seen] * len(parts), pa.int64()), pa.array(parts, pa.binary())],
+                ["chunk", "words", "weights"],
+            )
+
+    copies = texts.mapInArrow(train, "chunk long, words long, weights binary")
+    merged = keep(copies.repartition("chunk").mapInArrow(_averaged, "chunk long, weights binary"), "lm_weights")
+    found = merged.orderBy("chunk").collect()
+    return np.frombuffer(b"".join(row.weights for row in found), np.float32) if found else first.flat
 
 
 def score_documents(documents: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.fs import path_exists
-from marketlens.llm.tables import read_table
+from marketlens.llm.tables import read_table, writing
 from marketlens.session import new_run_folder
 
 
@@ -90,8 +90,11 @@ def _spans(text: Column, rule: Rule) -> Column:
 
 
 def _rule_table(spark: SparkSession, rules: tuple[Rule, ...]) -> DataFrame:
-    rows = [(rule.kind, rule.version, rank) for rank, rule in enumerate(rules)]
-    return spark.createDataFrame(rows, "kind string, version string, rank int")
+    rows = [
+        F.struct(F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"), F.lit(rank).alias("rank"))
+        for rank, rule in enumerate(rules)
+    ]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -125,7 +128,8 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
         for rule in rules
     ]
     scanned = contents.select("blob", F.explode(F.array_compact(F.array(*scans))).alias("scan"))
-    scanned.select("blob", "scan.*").write.mode("append").parquet(ledger)
+    with writing(spark):
+        scanned.select("blob", "scan.*").write.mode("append").parquet(ledger)
 
     current = spark.read.schema(_LEDGER).parquet(ledger).join(
         F.broadcast(_rule_table(spark, rules)), ["kind", "version"]
@@ -169,6 +173,20 @@ def redacted(text: Column, findings: Column) -> Column:
     )
 
 
+def redact_secrets(documents: DataFrame) -> DataFrame:
+    """``documents`` with the secrets in ``text`` replaced and ``n_chars`` brought up to date.
+
+    Rows without secrets are returned as they are.
+    """
+    found = scan_versions(documents, new_run_folder(documents.sparkSession, "secrets_ledger"))
+    clean = F.size("findings") == 0
+    text = F.when(clean, F.col("text")).otherwise(redacted(F.col("text"), F.col("findings")))
+    changed = found.withColumn("text", text).withColumn(
+        "n_chars", F.when(clean, F.col("n_chars")).otherwise(F.length("text"))
+    )
+    return changed.select(documents.columns)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in the whole ``documents`` table, counted per kind and listed.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+@contextmanager
+def writing(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings for intermediate results while one is written."""
+    before = {key: spark.conf.get(key) for key in WRITE_SETTINGS}
+    for key, value in WRITE_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and go on from the written table.
 
@@ -30,14 +44,8 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_run_folder(spark, name)
-    before = {key: spark.conf.get(key) for key in WRITE_SETTINGS}
-    for key, value in WRITE_SETTINGS.items():
-        spark.conf.set(key, value)
-    try:
+    with writing(spark):
         df.write.parquet(folder)
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(folder)
 
 
