@@ -147,8 +147,11 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from whole_groups(batches, "node", split)
 
 
-def _links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """A spanning forest of the similar pairs among ``sets``."""
+def _links(sets: list[np.ndarray], known: np.ndarray) -> list[tuple[int, int]]:
+    """Similar pairs that connect all of ``sets`` that similar pairs can connect.
+
+    Sets with equal ``known`` labels are connected already and need no pair.
+    """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -166,7 +169,7 @@ def _links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         common += block @ block.T
     union = sizes[:, None] + sizes[None, :] - common
     similar = (100 * common >= MIN_SIMILARITY_PERCENT * union) & (union > 0)
-    root = np.arange(len(sets))
+    root = np.unique(known, return_inverse=True)[1]
     forest = []
     for a, b in np.argwhere(np.triu(similar, 1)):
         if root[a] != root[b]:
@@ -180,12 +183,12 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def compare(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
         sets = [s for words in word_slices(table["text"], lower=True) for s in shingle_sets(words)]
-        reps, keys = table["rep"].to_numpy(), table["set_key"].to_numpy()
+        reps, keys, known = (table[c].to_numpy() for c in ("rep", "set_key", "known"))
         left, right = [], []
         for begin, end in zip(cuts[:-1], cuts[1:]):
             # an id that names several texts brings them all; only the signed one counts
             rows = [i for i in range(begin, end) if set_key(sets[i]) == keys[i]]
-            for a, b in _links([sets[i] for i in rows]) if len(rows) > 1 else []:
+            for a, b in _links([sets[i] for i in rows], known[rows]) if len(rows) > 1 else []:
                 left.append(reps[rows[a]])
                 right.append(reps[rows[b]])
         yield pa.RecordBatch.from_arrays(
@@ -199,7 +202,7 @@ def _confirmed_links(bundles: DataFrame, reps: DataFrame, documents: DataFrame)
     texts = documents.select(F.col("doc_id").alias("rep"), "text")
     rows = bundles.join(reps.select("rep", "set_key"), "rep").join(texts, "rep")
     return keep(
-        rows.select("bundle", "rep", "set_key", "text")
+        rows.select("bundle", "rep", "known", "set_key", "text")
         .repartition("bundle")
         .sortWithinPartitions("bundle")
         .mapInArrow(_confirm, "left long, right long"),
@@ -236,15 +239,17 @@ def _outsiders(blocks: DataFrame, found: DataFrame) -> DataFrame:
     )
     outside = labelled.join(main, "node").where("component <> main")
     cell = F.xxhash64("node", "rep") % 4
-    outside = outside.select("node", "rep", F.struct("block", cell.alias("cell")).alias("part"))
+    outside = outside.select("node", "rep", "component", F.struct("block", cell.alias("cell")).alias("part"))
     pairs = (
         outside.select("node", "part").distinct().join(blocks.select("node", "block").distinct(), "node")
     )
     bundle = F.xxhash64("node", "part", "block").alias("bundle")
     return (
         pairs.join(outside, ["node", "part"])
-        .select(bundle, "rep")
-        .unionByName(pairs.join(blocks, ["node", "block"]).select(bundle, "rep"))
+        .select(bundle, "rep", F.col("component").alias("known"))
+        .unionByName(
+            pairs.join(labelled, ["node", "block"]).select(bundle, "rep", F.col("component").alias("known"))
+        )
         .distinct()
     )
 
@@ -294,7 +299,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .distinct()
     )
     blocks = _blocks(dense)
-    links = _confirmed_links(bundles.unionByName(_with_pivot(blocks)), reps, documents)
+    bundles = bundles.unionByName(_with_pivot(blocks)).withColumn("known", F.col("rep"))
+    links = _confirmed_links(bundles, reps, documents)
     found = connected_components(links, "left", "right")
     rest = keep(_outsiders(blocks, found), "near_dups_outsiders")
     if not rest.isEmpty():
