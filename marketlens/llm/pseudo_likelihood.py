@@ -33,7 +33,7 @@ CONTEXT = (-2, -1, 1, 2)
 # every eighth word of every document is a training target; all words serve as
 # contexts
 TARGET_STEP = 8
-BATCH = 2048
+BATCH = 512
 LEARNING_RATE = 0.5
 
 SHAPES = {
@@ -198,8 +198,8 @@ def score_documents(documents: DataFrame, weights: np.ndarray) -> DataFrame:
         for batch in batches:
             for words in word_slices(batch.column("text"), lower=True):
                 total = np.zeros(len(words.hashes) + 1)
-                for low in range(0, len(words.hashes), 4 * BATCH):
-                    at = np.arange(low, min(low + 4 * BATCH, len(words.hashes)))
+                for low in range(0, len(words.hashes), 16 * BATCH):
+                    at = np.arange(low, min(low + 16 * BATCH, len(words.hashes)))
                     total[at + 1] = network.log_probabilities(*_windows(words, at))
                 sums = np.diff(np.cumsum(total)[words.bounds])
                 counts = np.diff(words.bounds)
