@@ -6,6 +6,8 @@ whole-stage code generation; nothing calls back into Python per row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -153,3 +155,8 @@ def risk_level(high_risk_days, return_days, params: MartParams = DEFAULT_MART_PA
         .when(share < params.moderate_risk_share, F.lit("Moderate"))
         .otherwise(F.lit("High"))
     )
+
+
+def wall_time(value: dt.datetime | None) -> Column:
+    """A zone-less time as a literal, the same whatever the host's time zone."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")

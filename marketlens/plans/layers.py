@@ -11,9 +11,11 @@ class LayerStore:
     """A folder of named Parquet tables.
 
     Each write of a table lands in a new version folder (``name/v000001``,
-    ...). A version is complete once Spark's commit has written its
-    ``_SUCCESS`` marker, and readers always take the newest complete version,
-    so a failed or interrupted write is never seen and nothing is deleted.
+    ...), and rows appended to a version in a folder of their own beside it
+    (``name/v000001.a000001``, ...). A folder is complete once Spark's commit
+    has written its ``_SUCCESS`` marker, and readers take the newest complete
+    version with its complete appends. So rows of a failed or interrupted
+    write are never seen, not even in part, and nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -49,15 +51,24 @@ class LayerStore:
         writer.parquet(f"{self.root}/{name}/v{version:06d}")
         return self.read(name)
 
+    def _appends(self, name: str) -> list[str]:
+        """Folders of rows appended to the current version, complete or not."""
+        prefix = f"v{self._current_version(name):06d}.a"
+        return sorted(folder for folder in list_dirs(self.spark, f"{self.root}/{name}") if folder.startswith(prefix))
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to the current version of ``name`` (creating it if needed)."""
+        """Add rows to the current version of ``name`` (creating it if needed): all or none."""
         if not self.exists(name):
             return self.write(name, df)
-        df.write.mode("append").parquet(self.path(name))
+        seen = self._appends(name)
+        number = int(seen[-1].rpartition(".a")[2]) + 1 if seen else 1
+        df.write.mode("errorifexists").parquet(f"{self.path(name)}.a{number:06d}")
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        table = f"{self.root}/{name}"
+        appended = [f"{table}/{folder}" for folder in self._appends(name) if committed(self.spark, f"{table}/{folder}")]
+        return self.spark.read.parquet(self.path(name), *appended)
 
     def tables(self) -> list[str]:
         """Names of the tables with at least one complete version."""

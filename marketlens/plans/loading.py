@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import wall_time
 from marketlens.operators.series import with_position
 from marketlens.plans.layers import LayerStore
 from marketlens.schemas import LOAD_LOG, RAW_PRICES
@@ -51,7 +52,7 @@ def _number_lines(kept: DataFrame, order: list[str], first_id: int, loaded_at: d
         "volume",
         "market_cap",
         "extracted_at",
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        wall_time(loaded_at).alias("loaded_at"),
         source_file.alias("source_file"),
     )
 

@@ -9,10 +9,11 @@ caller keep one job's checkpoint and tables across runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import seconds_between
+from marketlens.functions.columns import wall_time
 from marketlens.operators.series import quantile_slice, with_max_before
 from marketlens.operators.staging import stage_prices
 from marketlens.plans.layers import LayerStore
@@ -46,7 +47,7 @@ def stream_stage_prices_job(spark, data_dir, state_root=None, max_files_per_trig
 
 
 def stream_dedup_ticks_job(spark, data_dir, state_root=None, max_files_per_trigger=None):
-    """First arrival per (symbol, second) of staged rows, never dropping a late repeat.
+    """The staged row with the least id per (symbol, second), however the files arrive.
 
     The kept rows are the de-duplication state. They are stored by day of the
     point, and each batch compares only against the days it touches, so the
@@ -72,13 +73,24 @@ def stream_dedup_ticks_job(spark, data_dir, state_root=None, max_files_per_trigg
                 spark.read.parquet(kept_path)
                 .where(F.col("batch") < batch_id)
                 .join(days, "day", "left_semi")
-                .select("symbol", "price_timestamp")
+                .groupBy("symbol", "price_timestamp")
+                .agg(F.min("id").alias("_stored"))
+            )
+            # files may arrive in any order: a smaller id replaces the row kept so far
+            firsts = (
+                firsts.join(stored, ["symbol", "price_timestamp"], "left")
+                .where(F.col("_stored").isNull() | (F.col("id") < F.col("_stored")))
+                .drop("_stored")
             )
-            firsts = firsts.join(stored, ["symbol", "price_timestamp"], "left_anti")
         firsts.write.mode("overwrite").partitionBy("day").parquet(f"{kept_path}/batch={batch_id}")
 
     run_to_completion(staged, f"{root}/checkpoint", batch=fold)
-    return _read_batches(spark, kept_path, staged.schema).select(*columns)
+    kept = _read_batches(spark, kept_path, staged.schema).select(*columns)
+    return (
+        kept.groupBy("symbol", "price_timestamp")
+        .agg(F.min_by(F.struct(*columns), F.col("id")).alias("r"))
+        .select("r.*")
+    )
 
 
 def stream_running_metrics_job(spark, data_dir, state_root=None, max_files_per_trigger=None):
@@ -162,28 +174,25 @@ def stream_late_quarantine_job(
     """Quarantine raw rows far behind the newest point seen before them; stage the rest.
 
     ``newest_before`` is the greatest timestamp over all rows with a smaller
-    id: the greatest of the running maximum carried from earlier batches and
-    a sliced prefix maximum within the batch.
+    id, however the files arrive: a batch judges its own rows and again all
+    stored rows from its smallest id on, which are none when ids keep rising.
+    The newest judgement of a row counts.
     """
     root = _root(spark, "stream_late_quarantine", state_root)
     raw = landed_stream(spark, data_dir, "raw_prices", max_files_per_trigger)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        batch = cut_lineage(batch)
-        carried = None
-        if path_exists(spark, f"{root}/high_water"):
-            carried = (
-                spark.read.parquet(f"{root}/high_water")
-                .where(F.col("batch") < batch_id)
-                .agg(F.max("newest").alias("newest"))
-                .first()
-                .newest
-            )
+        batch.write.mode("overwrite").parquet(f"{root}/rows/batch={batch_id}")
+        stored = spark.read.parquet(f"{root}/rows").where(F.col("batch") <= batch_id)
+        first = stored.where(F.col("batch") == batch_id).agg(F.min("id")).first()[0]
+        if first is None:
+            return
+        carried = stored.where(F.col("id") < first).agg(F.max("timestamp")).first()[0]
+        judged = cut_lineage(stored.where(F.col("id") >= first).select(*batch.columns))
         marked = with_max_before(
-            batch, "timestamp", [], "id", lambda: quantile_slice(batch, "id"), "_within"
+            judged, "timestamp", [], "id", lambda: quantile_slice(judged, "id"), "_within"
         )
-        newest = F.greatest(F.col("_within"), F.lit(carried).cast("timestamp_ntz"))
-        marked = marked.withColumn("newest_before", newest)
+        marked = marked.withColumn("newest_before", F.greatest(F.col("_within"), wall_time(carried)))
         late = F.col("newest_before") > F.timestamp_add("SECOND", F.lit(delay_seconds), F.col("timestamp"))
         marked = cut_lineage(marked.withColumn("_late", F.coalesce(late, F.lit(False))))
         marked.where("_late").select(
@@ -196,13 +205,25 @@ def stream_late_quarantine_job(
         stage_prices(marked.where(~F.col("_late")).select(*batch.columns)).write.mode(
             "overwrite"
         ).parquet(f"{root}/staging/batch={batch_id}")
-        batch.agg(F.max("timestamp").alias("newest")).write.mode("overwrite").parquet(
-            f"{root}/high_water/batch={batch_id}"
+        spark.range(1).select(F.lit(first).alias("first")).write.mode("overwrite").parquet(
+            f"{root}/judged_from/batch={batch_id}"
         )
 
     run_to_completion(raw, f"{root}/checkpoint", batch=fold)
     schema = "id bigint, symbol string, timestamp timestamp_ntz, newest_before timestamp_ntz, behind_seconds double"
-    return _read_batches(spark, f"{root}/quarantine", schema)
+    return _newest_judgement(spark, root, "quarantine", schema)
+
+
+def _newest_judgement(spark, root: str, table: str, schema: str) -> DataFrame:
+    """Rows of ``table`` that no later batch has judged again."""
+    if not path_exists(spark, f"{root}/judged_from"):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(f"{root}/{table}")
+    # one row per batch
+    later = Window.orderBy("batch").rowsBetween(1, Window.unboundedFollowing)
+    limits = spark.read.parquet(f"{root}/judged_from").select("batch", F.min("first").over(later).alias("_again_from"))
+    current = F.col("_again_from").isNull() | (F.col("id") < F.col("_again_from"))
+    return rows.join(limits, "batch").where(current).drop("batch", "_again_from")
 
 
 def stream_returns_job(spark, data_dir, state_root=None, max_files_per_trigger=None):

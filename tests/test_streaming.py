@@ -30,10 +30,13 @@ def _split_copy(src_dir, table, out_dir, parts, order_col, descending=False):
             os.symlink(f"{src_dir}/{name}", f"{out_dir}/{name}")
 
 
-def _landed(spark, src, scratch, table, parts, order_col, descending=False):
+def _landed(spark, src, scratch, table, parts, order_col, descending=False, arrival=None):
+    """``arrival`` gives the parts' places in the order of their file times."""
     data = os.path.join(scratch, "landed")
     os.makedirs(data, exist_ok=True)
     _split_copy(src, table, data, parts, order_col, descending)
+    for part, place in enumerate(arrival or []):
+        os.utime(f"{data}/{table}.parquet/part-{part:03d}.parquet", (1.7e9 + 60 * place,) * 2)
     return data
 
 
@@ -52,8 +55,9 @@ def test_stream_stage_prices(spark, small_dir, scratch_dir):
     assert_frames_match(got[list(expected.columns)], expected, ["id"])
 
 
-def test_stream_dedup_ticks(spark, small_dir, scratch_dir):
-    data = _landed(spark, small_dir, scratch_dir, "raw_prices", 4, "id")
+@pytest.mark.parametrize("arrival", [(0, 1, 2, 3), (3, 2, 1, 0)])
+def test_stream_dedup_ticks(spark, small_dir, scratch_dir, arrival):
+    data = _landed(spark, small_dir, scratch_dir, "raw_prices", 4, "id", arrival=arrival)
     got = _twice(S.stream_dedup_ticks_job, spark, data, scratch_dir)
     staged = transform.staged(spark, small_dir)
     expected = (
@@ -93,8 +97,9 @@ def test_stream_payload_unnest(spark, small_dir, scratch_dir):
     assert_frames_match(got, expected, ["response_id", "point_index"])
 
 
-def test_stream_late_quarantine(spark, small_dir, scratch_dir):
-    data = _landed(spark, small_dir, scratch_dir, "raw_prices", 4, "id")
+@pytest.mark.parametrize("arrival", [(0, 1, 2, 3), (3, 2, 1, 0), (1, 0, 3, 2)])
+def test_stream_late_quarantine(spark, small_dir, scratch_dir, arrival):
+    data = _landed(spark, small_dir, scratch_dir, "raw_prices", 4, "id", arrival=arrival)
     got = _twice(S.stream_late_quarantine_job, spark, data, scratch_dir)
     raw = spark.read.parquet(f"{small_dir}/raw_prices.parquet").toPandas().sort_values("id")
     newest = raw["timestamp"].cummax().shift(1)
