@@ -7,9 +7,11 @@ before it, whatever their spacing in time.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from statistics import NormalDist
 
 # One-sided standard normal quantiles used for parametric value at risk.
-# The declared confidence 0.95 uses 1.645 exactly (not 1.64485...); 0.99 uses 2.326.
+# The declared confidence 0.95 uses 1.645 exactly (not 1.64485...); 0.99 uses 2.326;
+# other levels take the exact quantile.
 VAR_Z_SCORES = {0.95: 1.645, 0.99: 2.326}
 
 
@@ -36,12 +38,10 @@ class ReturnParams:
 
     @property
     def var_z(self) -> float:
-        if self.var_confidence_level not in VAR_Z_SCORES:
-            raise ValueError(
-                f"no z-score for confidence {self.var_confidence_level}; "
-                f"known: {sorted(VAR_Z_SCORES)}"
-            )
-        return VAR_Z_SCORES[self.var_confidence_level]
+        level = self.var_confidence_level
+        if not 0 < level < 1:
+            raise ValueError(f"confidence must lie between 0 and 1, not {level}")
+        return VAR_Z_SCORES.get(level) or NormalDist().inv_cdf(level)
 
     @property
     def longest_window(self) -> int:
