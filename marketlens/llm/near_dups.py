@@ -30,7 +30,7 @@ MIN_SIMILARITY_PERCENT = 75
 # minwise tokens per document, two bytes each
 TOKENS = 64
 # independent trees: a pair at the similarity limit is missed by all of them
-# with a probability of 0.25**10
+# with a probability of 0.25**10, and more often if its tokens are very common
 TREES = 10
 LEVELS = 4
 # nodes of up to this many members are compared exhaustively
@@ -260,6 +260,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Documents are linked when the similarity (intersection over union) of
     their shingle sets is at least 0.75; ``component_id`` is the smallest
     ``doc_id`` reachable by links and ``kept`` marks the document that has it.
+    Every link made is exact; a pair close to the limit can be missed in rare
+    cases, since the trees are drawn at random.
 
     Texts without words (NULL, empty, white space) are linked with nothing and
     kept. A row with NULL ``doc_id`` is kept, with a NULL component. Repeated
