@@ -210,10 +210,14 @@ def _confirmed_links(bundles: DataFrame, reps: DataFrame, documents: DataFrame)
     )
 
 
+def _chunk(members: str) -> F.Column:
+    """Deal a group's members, counted in a column, into chunks of about ``NODE_MEMBERS``."""
+    return F.pmod(F.xxhash64("rep"), F.ceil(F.col(members) / NODE_MEMBERS))
+
+
 def _blocks(dense: DataFrame) -> DataFrame:
     """Cut large nodes into blocks that all hold the node's pivot."""
-    block = F.pmod(F.xxhash64("rep"), F.ceil(F.col("members") / NODE_MEMBERS))
-    return dense.select("node", "rep", block.alias("block"))
+    return dense.select("node", "rep", _chunk("members").alias("block"))
 
 
 def _with_pivot(blocks: DataFrame) -> DataFrame:
@@ -227,9 +231,13 @@ def _with_pivot(blocks: DataFrame) -> DataFrame:
 
 
 def _outsiders(blocks: DataFrame, found: DataFrame) -> DataFrame:
-    """Bundles that compare members outside a node's main component with all others."""
+    """Bundles that compare members outside a node's main component with all others.
+
+    Nodes with the same main component hold much the same members in every
+    tree, so they are one group here and each comparison is made once.
+    """
     labelled = blocks.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "node", "rep", "block", F.coalesce("component", "rep").alias("component")
+        "node", "rep", F.coalesce("component", "rep").alias("component")
     )
     main = (
         labelled.groupBy("node", "component")
@@ -237,19 +245,25 @@ def _outsiders(blocks: DataFrame, found: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.max_by("component", F.struct("n", "component")).alias("main"))
     )
-    outside = labelled.join(main, "node").where("component <> main")
-    cell = F.xxhash64("node", "rep") % 4
-    outside = outside.select("node", "rep", "component", F.struct("block", cell.alias("cell")).alias("part"))
-    pairs = (
-        outside.select("node", "part").distinct().join(blocks.select("node", "block").distinct(), "node")
+    members = keep(
+        labelled.join(main, "node").select("main", "rep", "component").distinct(), "near_dups_members"
+    )
+    outside = F.col("component") != F.col("main")
+    sizes = members.groupBy("main").agg(F.count("*").alias("members"), F.count_if(outside).alias("outsiders"))
+    placed = members.join(sizes.where("outsiders > 0"), "main").select(
+        "main",
+        "rep",
+        F.col("component").alias("known"),
+        _chunk("members").alias("block"),
+        F.when(outside, _chunk("outsiders")).alias("part"),
     )
-    bundle = F.xxhash64("node", "part", "block").alias("bundle")
+    parts = placed.where("part IS NOT NULL")
+    pairs = parts.select("main", "part").distinct().join(placed.select("main", "block").distinct(), "main")
+    bundle = F.xxhash64("main", "part", "block").alias("bundle")
     return (
-        pairs.join(outside, ["node", "part"])
-        .select(bundle, "rep", F.col("component").alias("known"))
-        .unionByName(
-            pairs.join(labelled, ["node", "block"]).select(bundle, "rep", F.col("component").alias("known"))
-        )
+        pairs.join(parts.drop("block"), ["main", "part"])
+        .select(bundle, "rep", "known")
+        .unionByName(pairs.join(placed.drop("part"), ["main", "block"]).select(bundle, "rep", "known"))
         .distinct()
     )
 
