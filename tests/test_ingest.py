@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
 from marketlens.plans import ingest as I
 from marketlens.plans import markets as M
+from marketlens.plans.layers import LayerStore
 from tests.helpers import assert_matches_sql, duck
 
 CASES = [
@@ -119,3 +121,20 @@ def test_volume_weighted_price_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(M.volume_weighted_price_job(spark, data_dir), M.VOLUME_WEIGHTED_PRICE_SQL, data_dir,
                        ["symbol", "day"])
+
+
+def test_latest_quotes_are_merged(spark, scratch_dir):
+    # made-up quotes: the second batch is newer for a, older for b, without a price for c, and new for d
+    def batch(*rows):
+        values = [(c, c.upper(), p, 1.0, 1.0, 0.0, pd.Timestamp(2024, 1, day), q) for c, p, day, q in rows]
+        return spark.createDataFrame(
+            values,
+            "coin_id string, symbol string, price_usd double, market_cap_usd double, volume_24h_usd double, "
+            "change_24h_pct double, fetched_at timestamp_ntz, quote_id long",
+        )
+
+    store = LayerStore(spark, f"{scratch_dir}/latest")
+    I.merge_latest_quotes(store, batch(("a", 1.0, 5, 1), ("b", 2.0, 5, 2), ("c", 3.0, 5, 3)))
+    I.merge_latest_quotes(store, batch(("a", 10.0, 6, 4), ("b", 20.0, 4, 5), ("c", None, 7, 6), ("d", 4.0, 1, 7)))
+    prices = {row.coin_id: row.price_usd for row in store.read("latest_quotes").collect()}
+    assert prices == {"a": 10.0, "b": 2.0, "c": 3.0, "d": 4.0}

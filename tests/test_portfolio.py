@@ -56,7 +56,8 @@ def test_min_variance_beats_equal_weights(spark, mid_dir):
 
 def test_forecast_reports_holdout(spark, mid_dir):
     out = M.return_forecast_job(spark, mid_dir).toPandas()
-    assert len(out) > 0 and out.symbol.is_unique
+    with_returns = M.returns(spark, mid_dir).where("log_return IS NOT NULL").select("symbol").distinct()
+    assert sorted(out.symbol) == sorted(row.symbol for row in with_returns.collect())
     assert (out.holdout_rows > 0).all() and np.isfinite(out.holdout_rmse).all()
     # the model may not beat the naive forecast, but it must be in its range
     assert (out.holdout_rmse < 2 * out.baseline_rmse).all()
