@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from datetime import datetime
+
 import pytest
 
 from marketlens.plans import ingest as I
@@ -126,7 +127,7 @@ def test_volume_weighted_price_matches_sql(spark, request, folder):
 def test_latest_quotes_are_merged(spark, scratch_dir):
     # made-up quotes: the second batch is newer for a, older for b, without a price for c, and new for d
     def batch(*rows):
-        values = [(c, c.upper(), p, 1.0, 1.0, 0.0, pd.Timestamp(2024, 1, day), q) for c, p, day, q in rows]
+        values = [(c, c.upper(), p, 1.0, 1.0, 0.0, datetime(2024, 1, day), q) for c, p, day, q in rows]
         return spark.createDataFrame(
             values,
             "coin_id string, symbol string, price_usd double, market_cap_usd double, volume_24h_usd double, "
