@@ -229,7 +229,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
     # one row per file, so a single task orders them
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("first"))
-    return placed.repartition("path").mapInArrow(_read, "doc_id long, start long, ids binary")
+    # a set number of partitions isn't merged again, so every file has a task
+    return placed.repartition(max(1, files.count())).mapInArrow(_read, "doc_id long, start long, ids binary")
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
