@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from marketlens.llm.files import new_file, open_file, read_range
 from marketlens.llm.tables import keep, read_table
-from marketlens.llm.word_cache import WordCache
+from marketlens.llm.word_cache import WordCache, ranges
 from marketlens.llm.words import span_hashes, text_slices
 from marketlens.session import new_run_folder
 
@@ -38,41 +38,53 @@ READ_BLOCKS = 512
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 
+# words encoded in one text
+JOINED_WORDS = 200
+
+_ALPHANUMERIC = np.isin(np.arange(256), list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+
 _CACHES: dict[str, WordCache] = {}
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit words of ``ids`` and the number of words of each block."""
-    size = len(ids)
-    place = np.arange(size)
-    block_end = np.minimum((place // BLOCK_IDS + 1) * BLOCK_IDS, size)
-    bits = np.frexp(ids.astype(np.float64))[1]
-    selector = np.full(size, len(COUNTS) - 1)
+    blocks = -(-len(ids) // BLOCK_IDS)
+    # one row per block; the zeros after its ids fit any width
+    width = BLOCK_IDS + int(COUNTS[0])
+    values = np.zeros((blocks, width), np.uint32)
+    whole = len(ids) // BLOCK_IDS
+    values[:whole, :BLOCK_IDS] = ids[:whole * BLOCK_IDS].reshape(whole, BLOCK_IDS)
+    values[whole:, :len(ids) - whole * BLOCK_IDS] = ids[whole * BLOCK_IDS:]
+    selector = np.full((blocks, BLOCK_IDS), len(COUNTS) - 1, np.uint8)
     # the selector with the most ids that all fit wins
+    largest, count = values[:, :BLOCK_IDS], 1
     for s in range(len(COUNTS) - 2, -1, -1):
-        wide = np.where(bits > WIDTHS[s], place, size)
-        next_wide = np.minimum.accumulate(wide[::-1])[::-1]
-        fits = next_wide >= np.minimum(place + COUNTS[s], block_end)
+        while count < COUNTS[s]:
+            largest = np.maximum(largest, values[:, count:count + BLOCK_IDS])
+            count += 1
+        fits = largest < (1 << int(WIDTHS[s]))
         if not fits.any():
             break
         selector[fits] = s
-    step = np.minimum(COUNTS[selector], block_end - place)
     # one word of every block per turn
-    at, found = place[::BLOCK_IDS], []
-    while len(at):
-        found.append(at)
-        ahead = at + step[at]
-        at = ahead[ahead < block_end[at]]
-    begins = np.sort(np.concatenate(found)) if found else place
-    words = selector[begins].astype(np.uint64) << np.uint64(60)
-    for s in np.unique(selector[begins]):
-        own = np.flatnonzero(selector[begins] == s)
-        first = begins[own]
+    row, at, found = np.arange(blocks), np.zeros(blocks, np.int64), []
+    size = np.minimum(BLOCK_IDS, len(ids) - row * BLOCK_IDS)
+    while len(row):
+        found.append(row * width + at)
+        at = at + COUNTS[selector[row, at]]
+        unfinished = at < size[row]
+        row, at = row[unfinished], at[unfinished]
+    begins = np.sort(np.concatenate(found)) if found else np.zeros(0, np.int64)
+    chosen = selector[begins // width, begins % width]
+    words = chosen.astype(np.uint64) << np.uint64(60)
+    flat = values.ravel()
+    for s in np.unique(chosen):
+        own = np.flatnonzero(chosen == s)
+        packed = words[own]
         for k in range(COUNTS[s]):
-            inside = first + k < block_end[first]
-            value = ids[np.minimum(first + k, size - 1)].astype(np.uint64) * inside
-            words[own] |= value << np.uint64(k * WIDTHS[s])
-    return words, np.bincount(begins // BLOCK_IDS, minlength=-(-size // BLOCK_IDS))
+            packed |= flat[begins[own] + k].astype(np.uint64) << np.uint64(k * WIDTHS[s])
+        words[own] = packed
+    return words, np.bincount(begins // width, minlength=blocks)
 
 
 def unpack(words: np.ndarray, block_words: np.ndarray, block_ids: np.ndarray) -> np.ndarray:
@@ -95,44 +107,89 @@ def unpack(words: np.ndarray, block_words: np.ndarray, block_ids: np.ndarray) ->
     return out
 
 
+def _solid(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes begin, and which end, a character that is surely not white space."""
+    printable = (data > 0x20) & (data < 0x7F)
+    lead = (data >= 0xC3) & (data <= 0xDF)
+    ends = printable.copy()
+    ends[1:] |= lead[:-1]
+    return printable | lead, ends
+
+
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where a text can be cut without changing its byte-level tokens.
 
     That is before a single space, and around a single line feed, between two
-    characters that are surely not white space.
+    characters that are surely not white space; and between a Latin letter or
+    digit and a punctuation mark after it.
     """
-    printable = (data > 0x20) & (data < 0x7F)
-    letter = (data >= 0xC3) & (data <= 0xDF)
-    begins_solid = np.r_[printable | letter, False]
-    ends_solid = printable.copy()
-    ends_solid[1:] |= letter[:-1]
+    begins_solid, ends_solid = _solid(data)
     alone = np.zeros(len(data), bool)
-    alone[1:] = ends_solid[:-1] & begins_solid[2:]
+    alone[1:-1] = ends_solid[:-2] & begins_solid[2:]
     cut = alone & ((data == 0x20) | (data == 0x0A))
     cut[1:] |= cut[:-1] & (data[:-1] == 0x0A)
+    alphanumeric = _ALPHANUMERIC[data]
+    letter = alphanumeric.copy()
+    # U+00C0 to U+00FF are letters but for the signs of multiplication and division
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    cut[1:] |= letter[:-1] & ((data > 0x20) & (data < 0x7F) & ~alphanumeric)[1:]
     starts = offsets[:-1][np.diff(offsets) > 0]
     cut[starts] = True
     # the character before a text's first one belongs to another text
     return np.flatnonzero(cut)
 
 
+class WordEncoder:
+    """Encodes separate words, many in one call of the tokenizer.
+
+    Words that neither begin nor end in doubtful white space are joined by line
+    feeds, which the tokenizer never merges with them. The tokens' lengths in
+    bytes then tell which belong to which word.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        # a byte-level vocabulary writes every byte as one character
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def encode(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words ``start .. start + length`` of ``data`` and the number of each."""
+        begins_solid, ends_solid = _solid(data)
+        second = np.minimum(starts + 1, len(data) - 1)
+        spaced = (data[starts] == 0x20) & (lengths > 1) & begins_solid[second]
+        joined = (begins_solid[starts] | spaced) & ends_solid[starts + lengths - 1]
+        # every word's bytes, and a line feed after those that are joined
+        sizes = lengths + joined
+        ends = np.cumsum(sizes)
+        begins = ends - sizes
+        text = data[np.minimum(ranges(starts, sizes), len(data) - 1)]
+        text[ends[joined] - 1] = 0x0A
+        new_text = np.arange(len(starts)) % JOINED_WORDS == 0
+        new_text |= ~joined
+        new_text[1:] |= ~joined[:-1]
+        bounds = np.r_[begins[new_text], len(text)].tolist()
+        raw = text.tobytes()
+        texts = [raw[a:b].decode() for a, b in zip(bounds, bounds[1:])]
+        found = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        reached = np.r_[0, np.cumsum(self.token_bytes[ids])]
+        first, last = np.searchsorted(reached, begins), np.searchsorted(reached, begins + lengths)
+        return ids[ranges(first, last - first)], last - first
+
+
 def tokenize_slice(
-    tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray, cache: WordCache
+    encoder: WordEncoder, data: np.ndarray, offsets: np.ndarray, cache: WordCache
 ) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of consecutive texts and the bounds of each."""
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
     starts = _word_starts(data, offsets)
     lengths = np.diff(np.r_[starts, len(data)])
-    raw = data.tobytes()
-
-    def encode(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        texts = [raw[a:a + n].decode() for a, n in zip(starts[words].tolist(), lengths[words].tolist())]
-        ids = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
-
-    ids, counts = cache.encode(span_hashes(data, starts, lengths), encode)
+    ids, counts = cache.encode(
+        span_hashes(data, starts, lengths), lambda words: encoder.encode(data, starts[words], lengths[words])
+    )
     return ids, np.r_[0, np.cumsum(counts)][np.searchsorted(starts, offsets)]
 
 
@@ -152,13 +209,14 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str) ->
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.encode_special_tokens = True
+        encoder = WordEncoder(tokenizer)
         cache = _CACHES.setdefault(tokenizer_path, WordCache())
         part = TaskContext.get().partitionId()
         doc_ids, doc_tokens, block_words, block_ids = [], [], [], []
         with new_file(folder, f"tokens-{part:06d}") as (path, stream):
             for batch in batches:
                 for row, data, offsets in text_slices(batch.column("text")):
-                    ids, bounds = tokenize_slice(tokenizer, data, offsets, cache)
+                    ids, bounds = tokenize_slice(encoder, data, offsets, cache)
                     ids = np.insert(ids, bounds[1:], END_ID).astype(np.uint32)
                     words, per_block = pack(ids)
                     stream.write(words.astype("<u8").tobytes())

@@ -14,16 +14,21 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class WordCache:
-    """Ids by 64-bit word name. Starts afresh beyond ``limit`` words, so memory is bounded."""
+    """Ids by 64-bit word name, in a table with one place for each name's low bits.
 
-    def __init__(self, limit: int = 1 << 20) -> None:
-        self.limit = limit
+    A new word takes the place of an older one with the same low bits, and all
+    are forgotten beyond ``pool_limit`` ids, so memory is bounded.
+    """
+
+    def __init__(self, slots: int = 1 << 21, pool_limit: int = 1 << 23) -> None:
+        self.slots, self.pool_limit = slots, pool_limit
         self._clear()
 
     def _clear(self) -> None:
-        self.names = np.zeros(0, np.uint64)
-        self.starts = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
+        # a free place holds a name that belongs to another one
+        self.names = ~np.arange(self.slots, dtype=np.uint64)
+        self.starts = np.zeros(self.slots, np.int32)
+        self.counts = np.zeros(self.slots, np.int32)
         self.pool = np.zeros(0, np.int32)
 
     def encode(
@@ -34,23 +39,19 @@ class WordCache:
         ``encode_words`` gets, for words not yet known, a position in ``names``
         each, and returns their ids and numbers of ids.
         """
-        unique, first, which = np.unique(names, return_index=True, return_inverse=True)
-        at = np.searchsorted(self.names, unique)
-        known = np.zeros(len(unique), bool)
-        inside = at < len(self.names)
-        known[inside] = self.names[at[inside]] == unique[inside]
-        if not known.all():
-            if len(self.names) > self.limit:
-                self._clear()
-                known[:] = False
-                at[:] = 0
-            new = np.flatnonzero(~known)
-            ids, counts = encode_words(first[new])
-            starts = len(self.pool) + np.cumsum(counts) - counts
-            self.names = np.insert(self.names, at[new], unique[new])
-            self.starts = np.insert(self.starts, at[new], starts)
-            self.counts = np.insert(self.counts, at[new], counts)
+        if len(self.pool) > self.pool_limit:
+            self._clear()
+        place = (names & np.uint64(self.slots - 1)).astype(np.int64)
+        starts, counts = self.starts[place].astype(np.int64), self.counts[place].astype(np.int64)
+        missing = np.flatnonzero(self.names[place] != names)
+        if len(missing):
+            new, first, which = np.unique(names[missing], return_index=True, return_inverse=True)
+            ids, new_counts = encode_words(missing[first])
+            new_starts = len(self.pool) + np.cumsum(new_counts) - new_counts
             self.pool = np.concatenate([self.pool, ids.astype(np.int32)])
-            at = np.searchsorted(self.names, unique)
-        starts, counts = self.starts[at][which], self.counts[at][which]
+            starts[missing], counts[missing] = new_starts[which], new_counts[which]
+            taken, winner = np.unique(place[missing[first]], return_index=True)
+            self.names[taken] = new[winner]
+            self.starts[taken] = new_starts[winner]
+            self.counts[taken] = new_counts[winner]
         return self.pool[ranges(starts, counts)], counts

@@ -7,10 +7,13 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from marketlens.llm import pieces, pseudo_likelihood, token_files, vectors, web_archive
+from marketlens.llm.word_cache import WordCache
+from marketlens.llm.words import text_slices
 
 # invented texts
 TEXTS = [
@@ -62,6 +65,22 @@ def test_packing_round_trip():
         assert (token_files.unpack(words, per_block, sizes) == ids).all()
 
 
+def test_words_encode_like_whole_texts():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    # made-up snippets around which a byte-level tokenizer may or may not split
+    snippets = ["a", "B", "7", " ", "  ", "\n", "\t", "\r", "'", "'t", ",", "_", "é", "×", "÷", "²", "\u0301", "\xa0",
+                "\u3000", "\x85", "\x00", "\x7f", "ж", "漢", "\U0001f600", "<|endoftext|>"]
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(snippets, rng.integers(0, 25))) for _ in range(5000)]
+    # few places, so that words push each other out
+    encoder, cache = token_files.WordEncoder(tokenizer), WordCache(slots=256, pool_limit=5000)
+    for row, data, offsets in text_slices(pa.array(texts), 20_000):
+        ids, bounds = token_files.tokenize_slice(encoder, data, offsets, cache)
+        for k, text in enumerate(texts[row:row + len(offsets) - 1]):
+            assert ids[bounds[k]:bounds[k + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files(documents, scratch_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     files = token_files.write_token_files(documents, f"{scratch_dir}/tokens", path)
