@@ -1,22 +1,14 @@
-"""Joins against small dimension tables."""
+"""Joins that keep rows whose key is missing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Row count up to which a dimension table is broadcast to the join.
-BROADCAST_ROW_LIMIT = 2_000_000
+from functools import reduce
 
+from pyspark.sql import DataFrame
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join a dimension, broadcasting it only when it is checked to be small.
 
-    The dimension's row count is taken first (cheap for a small table, from
-    Parquet metadata when it is a plain scan); beyond the limit the join
-    falls back to a shuffle join, which adaptive execution may still turn
-    into a broadcast from runtime sizes.
-    """
-    if dim.count() <= BROADCAST_ROW_LIMIT:
-        dim = F.broadcast(dim)
-    return fact.join(dim, on, how)
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` in which NULL equals NULL; the keys come from ``left``."""
+    named = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    same = reduce(lambda a, b: a & b, [left[key].eqNullSafe(named[f"_right_{key}"]) for key in keys])
+    return left.join(named, same, how).drop(*[f"_right_{key}" for key in keys])

@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import epoch_seconds
 from marketlens.operators.series import (
-    MAX_ROWS_PER_TASK,
     asof_latest,
-    time_slice,
     with_max_before,
     with_previous,
     with_running_total,
 )
 from marketlens.operators.portfolio import daily_log_returns
-from marketlens.params import DEFAULT_BUCKET_DAYS
 
 ORDER = ["price_timestamp", "id"]
 
@@ -37,12 +34,11 @@ def daily_close(staged: DataFrame) -> DataFrame:
 
 
 def series_gaps(
-    staged: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS, max_rows: int | None = MAX_ROWS_PER_TASK
+    staged: DataFrame, slices: int | None = None
 ) -> DataFrame:
     """Longest time gap between consecutive points per symbol, and where it starts."""
     paired = with_previous(
-        staged, ["price_timestamp"], ["symbol"], ORDER, time_slice("price_timestamp", bucket_days),
-        max_rows=max_rows,
+        staged, ["price_timestamp"], ["symbol"], ORDER, slices=slices,
     )
     gap = F.when(
         F.col("has_prev"),
@@ -68,7 +64,7 @@ def approx_daily_symbols(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def quote_price_gap(
-    quotes: DataFrame, staged: DataFrame, max_rows: int | None = MAX_ROWS_PER_TASK, slice_days: int = 7
+    quotes: DataFrame, staged: DataFrame, slices: int | None = None
 ) -> DataFrame:
     """Each priced quote against the last staged price at or before its fetch time."""
     priced = quotes.where(F.col("price_usd").isNotNull()).select(
@@ -82,8 +78,7 @@ def quote_price_gap(
         right_time="price_timestamp",
         right_tiebreak="id",
         carry=["price_usd", "price_timestamp"],
-        slice_days=slice_days,
-        max_rows=max_rows,
+        slices=slices,
     )
     return matched.where(F.col("asof_price_timestamp").isNotNull()).select(
         "quote_id",
@@ -147,7 +142,7 @@ def stale_symbols(staged: DataFrame, max_lag_days: float = 7.0) -> DataFrame:
 
 
 def drawdown_episodes(
-    staged: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS, max_rows: int | None = MAX_ROWS_PER_TASK
+    staged: DataFrame, slices: int | None = None
 ) -> DataFrame:
     """Every fall below a running peak: peak, trough, depth and when the peak was regained.
 
@@ -156,13 +151,12 @@ def drawdown_episodes(
     follow. Episodes with at least one row below the peak are reported;
     ``recovered_at`` is the time of the next at-peak row, NULL while the
     price is still below the peak. Running maximum and episode numbers use
-    the size-checked sliced helpers; the rest are grouped aggregates and an
+    the sliced helpers; the rest are grouped aggregates and an
     equi-join of each episode with the next one.
     """
-    slice_col = time_slice("price_timestamp", bucket_days)
     before = with_max_before(
         staged.withColumn("_order", F.struct(*ORDER)), "price_usd", ["symbol"], "_order",
-        slice_col, "_peak_before", max_rows,
+        "_peak_before", slices,
     )
     marked = before.withColumn(
         "_at_peak",
@@ -170,9 +164,7 @@ def drawdown_episodes(
             F.col("_peak_before").isNull() | (F.col("price_usd") >= F.col("_peak_before")), 1
         ).otherwise(0),
     )
-    numbered = with_running_total(
-        marked, "_at_peak", ["symbol"], ORDER, slice_col, "episode", max_rows
-    )
+    numbered = with_running_total(marked, "_at_peak", ["symbol"], ORDER, "episode", slices)
     order = F.struct(*ORDER)
     episodes = numbered.groupBy("symbol", "episode").agg(
         F.min_by(F.struct("price_timestamp", "price_usd"), order).alias("peak"),
@@ -242,14 +234,14 @@ def rolling_beta(daily: DataFrame, window: int = 30) -> DataFrame:
     )
 
 
-def intraday_volatility(staged: DataFrame, max_rows: int | None = MAX_ROWS_PER_TASK) -> DataFrame:
+def intraday_volatility(staged: DataFrame, slices: int | None = None) -> DataFrame:
     """Per symbol and calendar day with at least two points: realised volatility.
 
     Consecutive points of the same symbol and day (by time, then id) give log
     returns; ``realized_volatility`` is the square root of their summed
     squares, ``mean_abs_return`` their mean absolute value. The predecessor
-    comes from the size-checked helper keyed by (symbol, day), so a day with
-    very many points is sliced by hour rather than held by one task.
+    comes from the sliced helper keyed by (symbol, day), so a day with very many
+    points is not held by one task.
     """
     with_day = staged.withColumn("day", F.to_date("price_timestamp"))
     paired = with_previous(
@@ -257,8 +249,7 @@ def intraday_volatility(staged: DataFrame, max_rows: int | None = MAX_ROWS_PER_T
         ["price_usd"],
         ["symbol", "day"],
         ORDER,
-        lambda: F.floor(epoch_seconds("price_timestamp") / F.lit(3600)),
-        max_rows=max_rows,
+        slices=slices,
     )
     r = F.log(F.try_divide(F.col("price_usd"), F.col("prev_price_usd")))
     steps = paired.select("symbol", "day", F.when(F.col("has_prev"), r).alias("r"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_symbol, seconds_between
-from marketlens.operators.series import MAX_ROWS_PER_TASK, quantile_slice, with_max_before
+from marketlens.operators.series import with_max_before
 from marketlens.operators.staging import flag_prices
 
 # Raw columns under a not-null test; market_cap and loaded_at are exempt.
@@ -135,7 +135,7 @@ def layer_row_counts(staged: DataFrame, raw_rows: DataFrame) -> DataFrame:
     return raw.unionByName(layers)
 
 
-def late_arrivals(raw: DataFrame, slices: int = 64, max_rows: int | None = MAX_ROWS_PER_TASK) -> DataFrame:
+def late_arrivals(raw: DataFrame, slices: int | None = None) -> DataFrame:
     """Raw rows loaded after a newer point of the same normalised symbol.
 
     ``newest_before`` is the greatest timestamp among the symbol's rows with a
@@ -143,10 +143,7 @@ def late_arrivals(raw: DataFrame, slices: int = 64, max_rows: int | None = MAX_R
     prefix maximum, so a hot symbol is spread over many tasks.
     """
     rows = raw.select("id", normalize_symbol("symbol").alias("symbol"), "timestamp")
-    marked = with_max_before(
-        rows, "timestamp", ["symbol"], "id", lambda: quantile_slice(raw, "id", slices), "newest_before",
-        max_rows,
-    )
+    marked = with_max_before(rows, "timestamp", ["symbol"], "id", "newest_before", slices)
     return marked.where(F.col("newest_before") > F.col("timestamp")).select(
         "id",
         "symbol",

@@ -4,26 +4,13 @@ Each symbol's staged series is ordered by ``price_timestamp`` and then ``id``.
 Every window counts rows and includes the symbol's first row, which is
 dropped from the output afterwards (it has no return).
 
-Two physical strategies compute the same rows:
-
-``plain``
-    One window partitioned by symbol. Simple, one shuffle, but a symbol's
-    whole history lands in one task, so a hot symbol holding a large share of
-    all rows serialises the job.
-
-``bucketed``
-    Each series is cut into time slices (``bucket_days`` wide). A slice is
-    computed with a copy of the rows just before it - exactly as many as the
-    longest window reaches back - so every trailing window is exact. Running
-    values (peak price, return since the first point) come from a prefix scan
-    over one summary row per slice. Work is spread over (symbol, slice), so a
-    hot symbol is split across many tasks. There is still one large shuffle;
-    the summaries and the copied rows are small.
-
-``auto`` (default) counts rows per symbol first - a grouped count that
-combines partial counts before its shuffle - and uses ``plain`` when the
-largest symbol fits one task (``MAX_ROWS_PER_SERIES_TASK``), ``bucketed``
-otherwise.
+A symbol's whole history never has to fit one task. The rows, ordered by symbol
+and time, are cut into slices of about equal size (a short series is one
+slice). A slice is computed with a copy of the rows just before it - exactly
+as many as the longest window reaches back - so every trailing window is exact.
+Running values (peak price, return since the first point) come from a prefix
+scan over one summary row per slice. The summaries and the copied rows are
+small.
 """
 
 from __future__ import annotations
@@ -32,9 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import epoch_seconds, market_regime, risk_category, rsi, trend_signal
+from marketlens.operators.joins import join_null_safe
+from marketlens.operators.series import ordered_slices
 from marketlens.params import DEFAULT_BUCKET_DAYS, DEFAULT_RETURN_PARAMS, ReturnParams
 from marketlens.schemas import RETURNS_COLUMNS
-from marketlens.session import cut_lineage
 
 ORDER = ["price_timestamp", "id"]
 
@@ -144,26 +132,8 @@ def _labels(df: DataFrame, params: ReturnParams) -> DataFrame:
     )
 
 
-def _plain(staged: DataFrame, params: ReturnParams) -> DataFrame:
-    w = Window.partitionBy("symbol").orderBy(*ORDER)
-    stepped = _with_steps(staged, ["symbol"])
-    rolled = _rolling(stepped, ["symbol"], params).select(
-        "*",
-        F.max("price_usd").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(
-            "running_max_price"
-        ),
-        F.first("price_usd").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(
-            "_first_price"
-        ),
-        F.lit(False).alias("_context"),
-    )
-    return rolled
-
-
-def slice_summaries(
-    staged: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS, reach: int = 30
-) -> DataFrame:
-    """One row per (symbol, time slice) with what its neighbours need.
+def slice_summaries(staged: DataFrame, reach: int = 30) -> DataFrame:
+    """One row per (symbol, slice) with what its neighbours need.
 
     ``start``: rows of the symbol before the slice (its first row's position);
     ``prev_max``: highest price before the slice; ``first_price``: the
@@ -207,89 +177,19 @@ def slice_of(ts_col: str, bucket_days: int = DEFAULT_BUCKET_DAYS) -> Column:
     return F.floor(epoch_seconds(ts_col) / F.lit(bucket_days * 86400))
 
 
-# Quantile cuts used to split an overfull time slice (slice ids stay ordered in time).
-SUB_SLICES = 256
-
-
-def _span_width(lo: Column, hi: Column, n: Column, rows_per_slice: int) -> Column:
-    """Seconds per slice so that ``n`` rows spread over [lo, hi] give ~rows_per_slice each."""
-    return F.greatest(
-        F.lit(1), F.ceil((hi - lo + 1) * F.lit(rows_per_slice) / n)
-    ).cast("long")
-
-
-def adaptive_slices(staged: DataFrame, rows_per_slice: int) -> DataFrame:
-    """Add ``bucket``: time slices holding about ``rows_per_slice`` rows each.
-
-    First each symbol is cut into equal-time slices from its count and time
-    span (a symbol with fewer rows stays whole). Points are rarely spread
-    evenly, so a slice that still holds more than twice the target is cut
-    again at approximate quantiles of its point times (a mergeable
-    ``percentile_approx`` sketch, one array of cut points per such slice),
-    which splits a burst however short it is. Slice ids grow with time
-    within a symbol; points in the same microsecond stay together.
-    """
-    t = epoch_seconds("price_timestamp")
-    micros = F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("price_timestamp")
-    )
-    with_t = staged.withColumn("_t", t).withColumn("_us", micros)
-    stats = with_t.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi")
-    )
-    stats = stats.select(
-        "symbol",
-        "_lo",
-        _span_width(F.col("_lo"), F.col("_hi"), F.col("_n"), rows_per_slice).alias("_w"),
-    )
-    coarse = with_t.join(stats, "symbol").withColumn(
-        "_coarse", F.floor((F.col("_t") - F.col("_lo")) / F.col("_w"))
-    )
-    grid = [i / SUB_SLICES for i in range(1, SUB_SLICES)]
-    # count first, so quantile sketches are built only for overfull slices
-    overfull = (
-        coarse.groupBy("symbol", "_coarse")
-        .agg(F.count(F.lit(1)).alias("_n2"))
-        .where(F.col("_n2") > 2 * rows_per_slice)
-        .select("symbol", "_coarse")
-    )
-    cuts = (
-        coarse.join(overfull, ["symbol", "_coarse"], "left_semi")
-        .groupBy("symbol", "_coarse")
-        .agg(F.percentile_approx("_us", grid, 10_000).alias("_cuts"))
-    )
-    sub = F.coalesce(F.size(F.filter("_cuts", lambda c: c <= F.col("_us"))), F.lit(0))
-    fine = coarse.join(cuts, ["symbol", "_coarse"], "left").withColumn(
-        "bucket", F.col("_coarse") * F.lit(SUB_SLICES) + sub
-    )
-    return fine.select(*staged.columns, "bucket")
-
-
-def _bucketed(
-    staged: DataFrame,
-    params: ReturnParams,
-    bucket_days: int,
-    only: DataFrame | None = None,
-    rows_per_slice: int | None = None,
+def _windowed(
+    staged: DataFrame, params: ReturnParams, bucket_days: int, only: DataFrame | None, n_slices: int | None
 ) -> DataFrame:
-    """Sliced computation.
-
-    Slices are ``rows_per_slice``-sized (adaptive) when given, else fixed
-    ``bucket_days`` periods; with ``only`` (symbol, from_bucket), just those
-    symbols' slices from ``from_bucket`` on are produced.
-    """
+    """Rows with all windowed columns, computed slice by slice."""
     # One row more than the longest window, so the last copied row's own
     # indicators are exact too (reports compare a row with its predecessor).
     reach = params.longest_window + 1
-    if only is not None:
-        staged = staged.join(only.select("symbol"), "symbol", "left_semi")
-    if rows_per_slice:
-        # Read three times below (summaries, copies, rows): materialise the
-        # sliced rows once in the checkpoint folder instead of re-deriving them.
-        rows = cut_lineage(adaptive_slices(staged, rows_per_slice))
+    if only is None:
+        rows = ordered_slices(staged, ["symbol"], ORDER, n_slices, "bucket")
     else:
+        staged = staged.join(only.select("symbol"), "symbol", "left_semi")
         rows = staged.withColumn("bucket", slice_of("price_timestamp", bucket_days))
-    slices = slice_summaries(rows, bucket_days, reach)
+    slices = slice_summaries(rows, reach)
 
     # Copies of the last ``reach`` rows of each slice, sent to the later
     # slices that need them. The rank filter is applied before the shuffle
@@ -299,7 +199,7 @@ def _bucketed(
     )
     split = slices.where(F.col("start") > 0).select("symbol").distinct()
     tails = (
-        rows.join(split, "symbol", "left_semi")
+        join_null_safe(rows, split, ["symbol"])
         .withColumn("_rank_from_end", F.row_number().over(tail_w))
         .where(F.col("_rank_from_end") <= reach)
         .withColumn("_from_end", F.col("_rank_from_end") - 1)
@@ -327,12 +227,12 @@ def _bucketed(
             F.col("target_bucket") >= F.col("from_bucket")
         ).drop("from_bucket")
     context = (
-        tails.join(links, ["symbol", "source_bucket"])
+        join_null_safe(tails, links, ["symbol", "source_bucket"])
         .where(F.col("_from_end") <= F.col("max_from_end"))
         .select(*staged.columns, F.col("target_bucket").alias("bucket"), F.lit(True).alias("_context"))
     )
-    combined = own.unionByName(context).join(
-        slices.select("symbol", "bucket", "prev_max", "first_price"), ["symbol", "bucket"]
+    combined = join_null_safe(
+        own.unionByName(context), slices.select("symbol", "bucket", "prev_max", "first_price"), ["symbol", "bucket"]
     )
 
     part = ["symbol", "bucket"]
@@ -350,52 +250,21 @@ def _bucketed(
     return rolled
 
 
-# Rows of one symbol that a single task may window over in one go.
-MAX_ROWS_PER_SERIES_TASK = 2_000_000
-# Target rows per slice when a long series is cut into slices.
-DEFAULT_ROWS_PER_SLICE = 1_000_000
-
-
-def largest_series(staged: DataFrame) -> int:
-    """Row count of the biggest symbol (a grouped count: partial, then tiny)."""
-    top = staged.groupBy("symbol").count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
-def choose_method(staged: DataFrame, max_rows: int = MAX_ROWS_PER_SERIES_TASK) -> str:
-    """'plain' when every symbol fits one task, else 'bucketed'."""
-    return "plain" if largest_series(staged) <= max_rows else "bucketed"
-
-
 def compute_returns(
     staged: DataFrame,
     params: ReturnParams = DEFAULT_RETURN_PARAMS,
-    method: str = "auto",
     bucket_days: int = DEFAULT_BUCKET_DAYS,
     only: DataFrame | None = None,
-    rows_per_slice: int | None = DEFAULT_ROWS_PER_SLICE,
+    slices: int | None = None,
 ) -> DataFrame:
-    """All returns columns plus helpers (``bucket`` among them when sliced).
-
-    ``method``: 'plain', 'bucketed', or 'auto' (default), which checks the
-    largest symbol's row count first and slices only when one symbol would
-    overload a task. ``only`` - a frame of (symbol, from_bucket) - limits the
-    sliced method to those symbols' slices from ``from_bucket`` on, for
-    incremental updates; it uses fixed ``bucket_days`` slices so slice ids stay
-    stable as data arrives. Otherwise slices are sized to ``rows_per_slice``
-    rows (``None`` for fixed ``bucket_days`` slices).
+    """All returns columns plus helpers, ``bucket`` (the slice) among them.
+
+    ``only`` - a frame of (symbol, from_bucket) - limits the output to those
+    symbols' slices from ``from_bucket`` on, for incremental updates; slices
+    are then ``bucket_days``-wide periods, so their ids stay stable as data
+    arrives. ``slices`` sets the number of slices otherwise.
     """
-    if only is not None:
-        method, rows_per_slice = "bucketed", None
-    elif method == "auto":
-        method = choose_method(staged)
-    if method == "plain":
-        windowed, part = _plain(staged, params), ["symbol"]
-    elif method == "bucketed":
-        windowed = _bucketed(staged, params, bucket_days, only, rows_per_slice)
-        part = ["symbol", "bucket"]
-    else:
-        raise ValueError(f"unknown method {method!r}; use 'auto', 'bucketed' or 'plain'")
+    windowed, part = _windowed(staged, params, bucket_days, only, slices), ["symbol", "bucket"]
     # The previous row's labels, for reports on changes between return rows;
     # same partitioning and order as above, so no further shuffle or sort.
     w = Window.partitionBy(*part).orderBy(*ORDER)
@@ -417,14 +286,10 @@ PREVIOUS_COLUMNS = ["prev_trend_signal", "prev_market_regime", "prev_var_95_1d",
 def returns_with_previous(
     staged: DataFrame,
     params: ReturnParams = DEFAULT_RETURN_PARAMS,
-    method: str = "auto",
-    bucket_days: int = DEFAULT_BUCKET_DAYS,
-    rows_per_slice: int | None = DEFAULT_ROWS_PER_SLICE,
+    slices: int | None = None,
 ) -> DataFrame:
     """The returns table plus the previous return row's trend, regime and VaR."""
-    return compute_returns(
-        staged, params, method, bucket_days, rows_per_slice=rows_per_slice
-    ).select(
+    return compute_returns(staged, params, slices=slices).select(
         *RETURNS_COLUMNS, *PREVIOUS_COLUMNS
     )
 
@@ -432,14 +297,10 @@ def returns_with_previous(
 def returns_model(
     staged: DataFrame,
     params: ReturnParams = DEFAULT_RETURN_PARAMS,
-    method: str = "auto",
-    bucket_days: int = DEFAULT_BUCKET_DAYS,
-    rows_per_slice: int | None = DEFAULT_ROWS_PER_SLICE,
+    slices: int | None = None,
 ) -> DataFrame:
     """The returns table: one row per staged row except each symbol's first."""
-    return compute_returns(
-        staged, params, method, bucket_days, rows_per_slice=rows_per_slice
-    ).select(*RETURNS_COLUMNS)
+    return compute_returns(staged, params, slices=slices).select(*RETURNS_COLUMNS)
 
 
 def price_returns(staged: DataFrame, **kwargs) -> DataFrame:

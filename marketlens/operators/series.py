@@ -2,8 +2,9 @@
 
 A plain ``Window.partitionBy(symbol)`` sends every row of a symbol to one
 task; with a hot symbol that task holds a large share of the data. These
-helpers cut each series into ordered slices, work within (key, slice), and
-carry what crosses a slice boundary through one small summary row per slice.
+helpers cut the ordered rows into slices of about equal size, work within
+(key, slice), and carry what crosses a slice boundary through one small
+summary row per slice. A short series is simply one slice.
 """
 
 from __future__ import annotations
@@ -11,47 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import epoch_seconds
-from marketlens.params import DEFAULT_BUCKET_DAYS
+from marketlens.operators.joins import join_null_safe
 from marketlens.session import cut_lineage
 
 
-# Rows one task may hold when a helper orders a whole key's rows at once.
-MAX_ROWS_PER_TASK = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Row count of the biggest key group: a grouped count, combined before its shuffle."""
-    counts = df.groupBy(*keys).count() if keys else df.agg(F.count(F.lit(1)).alias("count"))
-    return int(counts.agg(F.max("count")).first()[0] or 0)
-
-
-def fits_one_task(df: DataFrame, keys: list[str], max_rows: int | None) -> bool:
-    """Whether every key group is small enough to order in one task.
-
-    ``max_rows=None`` skips the check and always slices.
-    """
-    return max_rows is not None and largest_group(df, keys) <= max_rows
-
-
-def time_slice(ts_col: str, bucket_days: int = DEFAULT_BUCKET_DAYS) -> Column:
-    """Slice number of a zone-less timestamp: ``bucket_days``-wide periods."""
-    return F.floor(epoch_seconds(ts_col) / F.lit(bucket_days * 86400))
-
-
-def quantile_slice(df: DataFrame, order_col: str, slices: int = 64) -> Column:
-    """Slice number from approximate quantiles of a numeric order column.
+def ordered_slices(
+    df: DataFrame, keys: list[str], order: list[str], slices: int | None = None, name: str = "_slice"
+) -> DataFrame:
+    """Add a slice number that never decreases along ``order`` within ``keys``.
 
-    Runs one small sketch job to get ``slices - 1`` cut points; the slice is
-    the number of cut points at or below the value, which never decreases
-    along the order, so consecutive rows stay in order across slices.
+    Slices are the partitions of a range partitioning by key and order, so they
+    hold about equally many rows however the keys are spread; only rows equal
+    in all of these columns stay together. Their number is the session's
+    number of shuffle partitions, less where adaptive execution merges small
+    ones, or ``slices``. The result is materialised, as the cuts are sampled.
     """
-    probs = [i / slices for i in range(1, slices)]
-    cuts = sorted({int(c) for c in df.approxQuantile(order_col, probs, 0.001)})
-    if not cuts:
-        return F.lit(0)
-    bounds = F.array(*[F.lit(c).cast("long") for c in cuts])
-    return F.size(F.filter(bounds, lambda b: b <= F.col(order_col)))
+    columns = [*keys, *order]
+    ranged = df.repartitionByRange(slices, *columns) if slices else df.repartitionByRange(*columns)
+    return cut_lineage(ranged.withColumn(name, F.spark_partition_id()))
 
 
 def with_previous(
@@ -59,27 +37,15 @@ def with_previous(
     columns: list[str],
     keys: list[str],
     order: list[str],
-    slice_col: Column,
     prefix: str = "prev_",
-    max_rows: int | None = MAX_ROWS_PER_TASK,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add each row's predecessor values (``prev_<col>``) and ``has_prev``.
 
     The predecessor is the row just before in ``order`` among rows with the
-    same ``keys``. ``slice_col`` (a column, or a function making one, called
-    only when slicing is needed) must not decrease along ``order``. When the
-    largest key group fits one task (checked first), a plain lag is used.
+    same ``keys``.
     """
-    if fits_one_task(df, keys, max_rows):
-        w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-        return df.select(
-            "*",
-            *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in columns],
-            F.lag(F.lit(True), 1, False).over(w).alias("has_prev"),
-        )
-    if callable(slice_col):
-        slice_col = slice_col()
-    sliced = df.withColumn("_slice", slice_col)
+    sliced = ordered_slices(df, keys, order, slices)
     part = [*keys, "_slice"]
     w = Window.partitionBy(*part).orderBy(*order)
     inner = sliced.select(
@@ -92,7 +58,7 @@ def with_previous(
     )
     wb = Window.partitionBy(*keys).orderBy("_slice") if keys else Window.orderBy("_slice")
     carry = last.select(*part, F.lag("_last").over(wb).alias("_carry"))
-    joined = inner.join(carry, part, "left")
+    joined = join_null_safe(inner, carry, part, "left")
     first = F.col("_slice_first")
     return joined.select(
         *df.columns,
@@ -105,29 +71,13 @@ def with_previous(
 
 
 def with_max_before(
-    df: DataFrame,
-    value_col: str,
-    keys: list[str],
-    order_col: str,
-    slice_col: Column,
-    out_col: str,
-    max_rows: int | None = MAX_ROWS_PER_TASK,
+    df: DataFrame, value_col: str, keys: list[str], order_col: str, out_col: str, slices: int | None = None
 ) -> DataFrame:
     """Add the greatest ``value_col`` over earlier rows (by ``order_col``) with the same keys.
 
-    NULL for a key's first row. ``order_col`` must be unique within a key and
-    ``slice_col`` (a column, or a function making one, called only when
-    slicing is needed) must not decrease along it. When the largest key group
-    fits one task (checked first), a plain running maximum is used.
+    NULL for a key's first row. ``order_col`` must be unique within a key.
     """
-    if fits_one_task(df, keys, max_rows):
-        w = Window.partitionBy(*keys).orderBy(order_col) if keys else Window.orderBy(order_col)
-        return df.select(
-            "*", F.max(value_col).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(out_col)
-        )
-    if callable(slice_col):
-        slice_col = slice_col()
-    sliced = df.withColumn("_slice", slice_col)
+    sliced = ordered_slices(df, keys, [order_col], slices)
     part = [*keys, "_slice"]
     w = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     inner = sliced.select("*", F.max(value_col).over(w).alias("_within"))
@@ -136,27 +86,21 @@ def with_max_before(
     carry = per_slice.select(
         *part, F.max("_slice_max").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")
     )
-    joined = inner.join(carry, part, "left")
+    joined = join_null_safe(inner, carry, part, "left")
     return joined.select(*df.columns, F.greatest("_carry", "_within").alias(out_col))
 
 
-def with_position(
-    df: DataFrame, order: list[Column], name: str = "position", max_rows: int | None = MAX_ROWS_PER_TASK
-) -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number rows 1, 2, ... in a total ``order`` without one-task sorting.
 
-    Up to ``max_rows`` rows (counted first) are simply numbered by a
-    ``row_number`` over the order. Beyond that, rows are range-partitioned
-    and sorted within partitions; a row's number is
+    Rows are range-partitioned and sorted within partitions; a row's number is
     the count of rows in earlier partitions plus its place in its own. The
     per-partition counts are one row per partition, so broadcasting them is
     bounded by the partition count.
     """
-    # Computed once into the checkpoint folder: the count below and the
-    # numbering then read the same rows instead of re-running the input plan.
+    # Computed once into the checkpoint folder: the sampling of the ranges and
+    # the partitioning then read the same rows instead of re-running the input plan.
     df = cut_lineage(df)
-    if fits_one_task(df, [], max_rows):
-        return df.select("*", F.row_number().over(Window.orderBy(*order)).cast("long").alias(name))
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
         "_mono", F.monotonically_increasing_id()
     )
@@ -186,20 +130,17 @@ def asof_latest(
     right_time: str,
     right_tiebreak: str,
     carry: list[str],
-    slice_days: int = DEFAULT_BUCKET_DAYS,
-    max_rows: int | None = MAX_ROWS_PER_TASK,
+    slices: int | None = None,
 ) -> DataFrame:
     """As-of join: each left row gets the latest right row with the same key at or before its time.
 
     The latest right row is the greatest (``right_time``, ``right_tiebreak``)
     with ``right_time <= left_time``; its ``carry`` columns are added with an
     ``asof_`` prefix (NULL when there is none). Both sides are merged into one
-    time-ordered stream per (key, time slice); a left row that finds no right
+    time-ordered stream per (key, slice); a left row that finds no right
     row earlier in its own slice takes the last right row of the nearest
     earlier slice holding one, from one summary row per slice. No key's whole
-    history is held by one task, and no pairs are formed. When the largest
-    key's rows (both sides) fit one task, checked first, each key is one
-    slice and the carry step is skipped.
+    history is held by one task, and no pairs are formed.
     """
     payload = F.struct(*[F.col(c) for c in carry])
     payload_type = right.select(payload.alias("p")).schema["p"].dataType
@@ -221,11 +162,7 @@ def asof_latest(
         F.lit(None).cast(payload_type).alias("_payload"),
         row.alias("_left"),
     )
-    merged = rights.unionByName(lefts)
-    sliced = not fits_one_task(merged, ["_key"], max_rows)
-    merged = merged.withColumn(
-        "_slice", time_slice("_t", slice_days) if sliced else F.lit(0).cast("long")
-    )
+    merged = ordered_slices(rights.unionByName(lefts), ["_key"], ["_t", "_side", "_tb"], slices)
     part = ["_key", "_slice"]
     w = (
         Window.partitionBy(*part)
@@ -238,11 +175,6 @@ def asof_latest(
         "_left",
         F.last("_payload", ignorenulls=True).over(w).alias("_in"),
     ).where(F.col("_side") == 1)
-    if not sliced:
-        return within.select(
-            *[F.col("_left")[c].alias(c) for c in left.columns],
-            *[F.col("_in")[c].alias(f"asof_{c}") for c in carry],
-        )
     per_slice = merged.groupBy(*part).agg(
         F.max_by(
             "_payload", F.when(F.col("_side") == 0, F.struct("_t", "_tb"))
@@ -252,7 +184,7 @@ def asof_latest(
     carried = per_slice.select(
         *part, F.last("_slice_last", ignorenulls=True).over(wb).alias("_before")
     )
-    matched = within.join(carried, part, "left").select(
+    matched = join_null_safe(within, carried, part, "left").select(
         "_left", F.coalesce("_in", "_before").alias("_match")
     )
     return matched.select(
@@ -262,28 +194,15 @@ def asof_latest(
 
 
 def with_running_total(
-    df: DataFrame,
-    value_col: str,
-    keys: list[str],
-    order: list[str],
-    slice_col,
-    out_col: str,
-    max_rows: int | None = MAX_ROWS_PER_TASK,
+    df: DataFrame, value_col: str, keys: list[str], order: list[str], out_col: str, slices: int | None = None
 ) -> DataFrame:
     """Add the sum of ``value_col`` over this row and all earlier ones with the same keys.
 
-    ``order`` must be a total order within a key and ``slice_col`` (a column,
-    or a function making one, called only when slicing is needed) must not
-    decrease along it. Slices add the totals of earlier slices, taken from
-    one summary row per slice.
+    ``order`` must be a total order within a key. Slices add the totals of
+    earlier slices, taken from one summary row per slice.
     """
     upto = Window.unboundedPreceding
-    if fits_one_task(df, keys, max_rows):
-        w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-        return df.select("*", F.sum(value_col).over(w.rowsBetween(upto, 0)).alias(out_col))
-    if callable(slice_col):
-        slice_col = slice_col()
-    sliced = df.withColumn("_slice", slice_col)
+    sliced = ordered_slices(df, keys, order, slices)
     part = [*keys, "_slice"]
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(upto, 0)
     inner = sliced.select("*", F.sum(value_col).over(w).alias("_within"))
@@ -292,7 +211,7 @@ def with_running_total(
     carry = per_slice.select(
         *part, F.sum("_slice_sum").over(wb.rowsBetween(upto, -1)).alias("_carry")
     )
-    joined = inner.join(carry, part, "left")
+    joined = join_null_safe(inner, carry, part, "left")
     return joined.select(
         *df.columns, (F.coalesce("_carry", F.lit(0)) + F.col("_within")).alias(out_col)
     )

@@ -18,7 +18,6 @@ from marketlens.operators.series import with_position
 from marketlens.plans.layers import LayerStore
 from marketlens.schemas import LOAD_LOG, RAW_PRICES
 from marketlens.sources import snapshots
-from marketlens.operators.joins import join_dimension
 
 RAW_COLUMNS = [f.name for f in RAW_PRICES.fields]
 
@@ -246,7 +245,7 @@ class SnapshotLoader:
             visits = self.spark.createDataFrame(
                 list(enumerate(order)), "visit int, file_name string"
             )
-            pending = join_dimension(files, visits, "file_name", "left_semi")
+            pending = files.join(visits, "file_name", "left_semi")
             verdicts = snapshots.validate_files(pending, lines).collect()
             accepted = [v.file_name for v in verdicts if v.loadable]
             self._reject_all([(v.file_name, _why(v), batch_time) for v in verdicts if not v.loadable])
@@ -260,11 +259,11 @@ class SnapshotLoader:
     def _insert_new_keys(self, files, lines, visits, accepted, batch_time) -> None:
         good = visits.where(F.col("file_name").isin(accepted))
         # one row per accepted file; broadcast after its size is checked
-        checks = snapshots.header_checks(join_dimension(files, good, "file_name", "left_semi"))
+        checks = snapshots.header_checks(files.join(good, "file_name", "left_semi"))
         typed = snapshots.typed_lines(
-            snapshots.unique_lines(join_dimension(lines, good, "file_name", "left_semi")), checks
+            snapshots.unique_lines(lines.join(good, "file_name", "left_semi")), checks
         )
-        kept = join_dimension(snapshots.keep_first_lines(typed), good, "file_name")
+        kept = snapshots.keep_first_lines(typed).join(good, "file_name")
         cols = ["symbol", "timestamp", "price", "volume", "market_cap", "extracted_at", "file_name"]
         first = kept.groupBy("symbol", "timestamp").agg(
             F.min_by(F.struct(*cols, "visit", "line_no"), F.struct("visit", "line_no")).alias("r")

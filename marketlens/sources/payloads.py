@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import epoch_millis_to_wall_time
-from marketlens.operators.joins import join_dimension
 from marketlens.schemas import CHART_BODY, QUOTE_BODY
 
 
@@ -39,7 +38,7 @@ def parse_chart_payloads(payloads: DataFrame, coin_map: DataFrame) -> DataFrame:
         is_json_object("body").alias("_object"),
         F.from_json("body", CHART_BODY).alias("b"),
     )
-    joined = join_dimension(parsed, coins, "coin_id", "left")
+    joined = parsed.join(coins, "coin_id", "left")
     prices = _pairs(F.col("b.prices"))
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
@@ -112,7 +111,7 @@ def quote_rows(quotes: DataFrame, coin_map: DataFrame) -> DataFrame:
         "fetched_at",
         F.explode(F.from_json("body", QUOTE_BODY)).alias("coin_id", "q"),
     )
-    known = join_dimension(entries, coin_map.select("coin_id", "symbol"), "coin_id")
+    known = entries.join(coin_map.select("coin_id", "symbol"), "coin_id")
     return known.select(
         "quote_id",
         "coin_id",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import seconds_between
 from marketlens.functions.columns import wall_time
-from marketlens.operators.series import quantile_slice, with_max_before
+from marketlens.operators.series import with_max_before
 from marketlens.operators.staging import stage_prices
 from marketlens.plans.layers import LayerStore
 from marketlens.plans.loading import SnapshotLoader
@@ -189,9 +189,7 @@ def stream_late_quarantine_job(
             return
         carried = stored.where(F.col("id") < first).agg(F.max("timestamp")).first()[0]
         judged = cut_lineage(stored.where(F.col("id") >= first).select(*batch.columns))
-        marked = with_max_before(
-            judged, "timestamp", [], "id", lambda: quantile_slice(judged, "id"), "_within"
-        )
+        marked = with_max_before(judged, "timestamp", [], "id", "_within")
         marked = marked.withColumn("newest_before", F.greatest(F.col("_within"), wall_time(carried)))
         late = F.col("newest_before") > F.timestamp_add("SECOND", F.lit(delay_seconds), F.col("timestamp"))
         marked = cut_lineage(marked.withColumn("_late", F.coalesce(late, F.lit(False))))

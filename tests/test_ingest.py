@@ -61,13 +61,12 @@ def test_extract_writes_snapshot(spark, small_dir):
     assert rows.count() > 0
 
 
-@pytest.mark.parametrize("slice_days", [1, 7])
-def test_sliced_quote_gap_matches_sql(spark, mid_dir, slice_days):
+@pytest.mark.parametrize("slices", [3, 40])
+def test_sliced_quote_gap_matches_sql(spark, mid_dir, slices):
     from marketlens.operators.market import quote_price_gap
     from marketlens.plans.transform import staged
 
-    df = quote_price_gap(I.quotes(spark, mid_dir), staged(spark, mid_dir), max_rows=None,
-                         slice_days=slice_days)
+    df = quote_price_gap(I.quotes(spark, mid_dir), staged(spark, mid_dir), slices=slices)
     assert_matches_sql(df, M.QUOTE_PRICE_GAP_SQL, mid_dir, ["quote_id", "coin_id"])
 
 
@@ -91,7 +90,7 @@ def test_sliced_drawdown_episodes_match_sql(spark, mid_dir):
     from marketlens.operators.market import drawdown_episodes
     from marketlens.plans.transform import staged
 
-    df = drawdown_episodes(staged(spark, mid_dir), bucket_days=3, max_rows=None)
+    df = drawdown_episodes(staged(spark, mid_dir), slices=20)
     assert_matches_sql(df, M.DRAWDOWN_EPISODES_SQL, mid_dir, None)
 
 
@@ -113,7 +112,7 @@ def test_sliced_intraday_volatility_matches_sql(spark, mid_dir):
     from marketlens.operators.market import intraday_volatility
     from marketlens.plans.transform import staged
 
-    assert_matches_sql(intraday_volatility(staged(spark, mid_dir), max_rows=None), M.INTRADAY_VOLATILITY_SQL,
+    assert_matches_sql(intraday_volatility(staged(spark, mid_dir), slices=20), M.INTRADAY_VOLATILITY_SQL,
                        mid_dir, ["symbol", "day"])
 
 

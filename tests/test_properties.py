@@ -42,12 +42,11 @@ def test_later_rows_leave_earlier_output_unchanged(spark, mid_dir):
     assert_frames_match(early, full, ["id"], rtol=0, atol=0)
 
 
-def test_returns_plan_has_one_exchange_and_no_python(spark, mid_dir, scratch_dir):
+def test_returns_plan_has_no_python(spark, mid_dir, scratch_dir):
     stored = T.staged(spark, mid_dir)
     stored.write.parquet(f"{scratch_dir}/staging")
-    df = returns_model(spark.read.parquet(f"{scratch_dir}/staging"), method="plain")
+    df = returns_model(spark.read.parquet(f"{scratch_dir}/staging"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 

@@ -77,7 +77,7 @@ def test_sliced_late_arrivals_match_sql(spark, mid_dir):
     from tests.helpers import assert_matches_sql
 
     raw = spark.read.parquet(f"{mid_dir}/raw_prices.parquet")
-    assert_matches_sql(quality.late_arrivals(raw, slices=16, max_rows=None), R.LATE_ARRIVALS_SQL,
+    assert_matches_sql(quality.late_arrivals(raw, slices=16), R.LATE_ARRIVALS_SQL,
                        mid_dir, ["id"])
 
 
@@ -86,5 +86,5 @@ def test_sliced_series_gaps_match_sql(spark, mid_dir):
     from marketlens.plans import markets
     from tests.helpers import assert_matches_sql
 
-    assert_matches_sql(series_gaps(R.staged(spark, mid_dir), bucket_days=2, max_rows=None),
+    assert_matches_sql(series_gaps(R.staged(spark, mid_dir), slices=20),
                        markets.SERIES_GAPS_SQL, mid_dir, ["symbol"])

@@ -16,7 +16,7 @@ from marketlens.schemas import RAW_PRICES
 from marketlens.sources.payloads import parse_chart_payloads, quote_rows, unnest_prices
 
 T0 = dt.datetime(2024, 1, 1)
-METHODS = [dict(method="plain"), dict(method="bucketed", rows_per_slice=3), dict(method="bucketed", rows_per_slice=None, bucket_days=1)]
+SLICES = [dict(), dict(slices=2), dict(slices=9)]
 
 
 def raw_rows(spark, prices, volumes=None, symbol="AAA", step_hours=24):
@@ -34,7 +34,7 @@ def model(spark, prices, volumes=None, **kwargs):
     return out.orderBy("price_timestamp", "id").collect()
 
 
-@pytest.mark.parametrize("kwargs", METHODS, ids=["plain", "rows3", "days1"])
+@pytest.mark.parametrize("kwargs", SLICES, ids=["default", "two", "nine"])
 def test_four_point_series(spark, kwargs):
     rows = model(spark, [100, 110, 99, 123.75], [10, 0, 5, 10], **kwargs)
     assert len(rows) == 3
@@ -60,7 +60,7 @@ def test_four_point_mart(spark):
     assert row.total_return_pct == 23.75 and row.high_risk_days == 3 and row.return_days == 3
 
 
-@pytest.mark.parametrize("kwargs", METHODS, ids=["plain", "rows3", "days1"])
+@pytest.mark.parametrize("kwargs", SLICES, ids=["default", "two", "nine"])
 def test_edge_series(spark, kwargs):
     assert model(spark, [100], **kwargs) == []
     (peak,) = model(spark, [100, 50], **kwargs)
@@ -72,7 +72,7 @@ def test_edge_series(spark, kwargs):
     assert all(r.sharpe_ratio_30d is None and r.return_zscore is None for r in flat)
 
 
-@pytest.mark.parametrize("kwargs", METHODS, ids=["plain", "rows3", "days1"])
+@pytest.mark.parametrize("kwargs", SLICES, ids=["default", "two", "nine"])
 def test_zigzag_and_spike(spark, kwargs):
     zig = model(spark, [100 if i % 2 == 0 else 110 for i in range(31)], **kwargs)
     # output row k is input row k + 2 (1-based)

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 
-from marketlens.operators.returns import choose_method, returns_model, returns_with_previous
+from marketlens.operators.returns import returns_with_previous
 from marketlens.plans import transform as T
 from tests.helpers import assert_frames_match, assert_matches_sql
 
@@ -34,14 +32,12 @@ def test_matches_sql_odd(spark, odd_dir, name, sql, key):
     assert_matches_sql(getattr(T, name)(spark, odd_dir), sql, odd_dir, key)
 
 
-@pytest.mark.parametrize("bucket_days,rows_per_slice", [(1, None), (30, None), (7, 40), (7, 500)])
-def test_bucketed_equals_plain(spark, mid_dir, bucket_days, rows_per_slice):
+@pytest.mark.parametrize("slices", [7, 60])
+def test_slicing_does_not_matter(spark, mid_dir, slices):
     staged = T.staged(spark, mid_dir)
-    plain = returns_model(staged, method="plain").toPandas()
-    sliced = returns_model(
-        staged, method="bucketed", bucket_days=bucket_days, rows_per_slice=rows_per_slice
-    ).toPandas()
-    assert_frames_match(sliced, plain, ["id"], rtol=1e-12, atol=1e-12)
+    whole = returns_with_previous(staged, slices=1).toPandas()
+    sliced = returns_with_previous(staged, slices=slices).toPandas()
+    assert_frames_match(sliced, whole, ["id"], rtol=1e-12, atol=1e-12)
 
 
 def test_jobs_write_layers(spark, small_dir):
@@ -50,36 +46,6 @@ def test_jobs_write_layers(spark, small_dir):
     assert T.performance_mart_job(spark, small_dir).count() == T.mart(spark, small_dir).count()
 
 
-@pytest.mark.parametrize("bucket_days,rows_per_slice", [(5, None), (7, 25)])
-def test_bucketed_previous_labels_equal_plain(spark, mid_dir, bucket_days, rows_per_slice):
-    staged = T.staged(spark, mid_dir)
-    plain = returns_with_previous(staged, method="plain").toPandas()
-    sliced = returns_with_previous(
-        staged, method="bucketed", bucket_days=bucket_days, rows_per_slice=rows_per_slice
-    ).toPandas()
-    assert_frames_match(sliced, plain, ["id"], rtol=1e-12, atol=1e-12)
-
-
-def test_auto_method_slices_only_big_series(spark, small_dir):
-    staged = T.staged(spark, small_dir)
-    assert choose_method(staged) == "plain"
-    assert choose_method(staged, max_rows=10) == "bucketed"
-
-
-def test_slicer_splits_bursts(spark):
-    # made-up series: one symbol with 2000 points in one hour and 20 spread over a year
-    from marketlens.operators.returns import adaptive_slices
-
-    base = dt.datetime(2024, 1, 1)
-    rows = [(i, "BURST", base + dt.timedelta(seconds=i)) for i in range(2000)]
-    rows += [(10_000 + i, "BURST", base + dt.timedelta(days=15 * i + 1)) for i in range(20)]
-    df = spark.createDataFrame(rows, "id long, symbol string, price_timestamp timestamp_ntz")
-    sizes = adaptive_slices(df, 100).groupBy("bucket").count().toPandas()
-    assert sizes["count"].max() <= 2 * 100
-    ordered = adaptive_slices(df, 100).orderBy("price_timestamp", "id").toPandas()
-    assert ordered.bucket.is_monotonic_increasing
-
-
 def test_layers_as_sql_views(spark, small_dir, scratch_dir):
     from marketlens.plans.layers import LayerStore
 
