@@ -4,40 +4,46 @@ Every word is predicted from the two words before and the two after it, while
 it is hidden itself. The sum of these conditional log-probabilities is the
 document's pseudo-likelihood: fluent text scores high, word salad low.
 
-Words are hashed, finely as context and to 1,024 ids as targets. The context's
-embeddings, scaled per position, are added up and squashed; the target is then
-predicted in two steps, its group of 32 and its place in the group. The network
-starts from the words' frequencies in the whole collection and is trained in
-numpy on all documents at once: every task trains its own copy on its
-documents, and the copies are averaged, weighted by words.
+Words are hashed to 4,096 ids. The context's embeddings, scaled per position,
+are added up and squashed; the word's id is then predicted in two steps, its
+group of 64 and its place in the group. The id's probability is multiplied by
+the word's share of all uses of its id, so that rare words don't score like
+common ones. The words' uses are a table that grows with the vocabulary and is
+joined in, never gathered.
+
+The network starts from the ids' frequencies in the whole collection and is
+trained in numpy on every word of all documents: every task trains its own copy
+on its documents, and the copies are averaged, weighted by words, after each
+pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import keep, read_table
-from marketlens.llm.words import WordSlice, word_slices
-
-GROUPS = 32
-TARGET_IDS = GROUPS * GROUPS
-CONTEXT_IDS = 4096
-NOTHING = CONTEXT_IDS
-HIDDEN = 24
+from marketlens.llm.words import word_slices
+
+GROUPS = 64
+WORD_IDS = GROUPS * GROUPS
+# the first bits of a word's hash are its id
+ID_SHIFT = 52
+NOTHING = WORD_IDS
+HIDDEN = 32
 CONTEXT = (-2, -1, 1, 2)
-# every eighth word of every document is a training target; all words serve as
-# contexts
-TARGET_STEP = 8
+PASSES = 2
 BATCH = 512
 LEARNING_RATE = 0.5
 
 SHAPES = {
-    "embedding": (CONTEXT_IDS + 1, HIDDEN),
+    "embedding": (WORD_IDS + 1, HIDDEN),
     "position": (len(CONTEXT), HIDDEN),
     "group": (HIDDEN, GROUPS),
     "group_bias": (GROUPS,),
@@ -104,28 +110,75 @@ class WindowNetwork:
         for k in range(len(CONTEXT)):
             self.position[k] -= step * (back * self.embedding[context[k]]).sum(axis=0)
         flat = context.ravel()
-        order = np.argsort(flat, kind="stable")
-        used, first, times = np.unique(flat[order], return_index=True, return_counts=True)
+        # short integers are sorted fastest
+        order = np.argsort(flat.astype(np.uint16), kind="stable")
+        ranked = flat[order]
+        first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+        used, times = ranked[first], np.diff(np.r_[first, len(ranked)])
         # an id's step is the mean over its own uses, damped for the rare ones
         share = np.float32(rate) / (times + 16).astype(np.float32)
         self.embedding[used] -= np.add.reduceat(scaled[order], first, axis=0) * share[:, None]
 
 
-def _targets(words: WordSlice) -> np.ndarray:
-    return (words.hashes >> np.uint64(54)).astype(np.int64)
+class LanguageModel(NamedTuple):
+    """A trained network and how often every id and every word was used."""
+
+    weights: np.ndarray
+    id_uses: np.ndarray
+    word_uses: DataFrame
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for words in word_slices(batch.column("text"), lower=True):
+            known, places, uses = np.unique(words.hashes, return_inverse=True, return_counts=True)
+            one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            doc_ids = batch.column("doc_id").slice(words.first_row, words.n_docs)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([number]), one(doc_ids), pa.array([words.bounds.astype("<i8").tobytes()], pa.binary()),
+                    one(pa.array(known.view(np.int64))), one(pa.array(uses.astype(np.int64))),
+                    pa.array([places.astype("<i4").tobytes()], pa.binary()),
+                ],
+                ["slice", "doc_ids", "bounds", "words", "uses", "places"],
+            )
+            number += 1
+
 
+def packed_words(documents: DataFrame) -> DataFrame:
+    """The words of all documents, one row per slice of about 2 MB of text.
 
-def _windows(words: WordSlice, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Context ids and target id of the words at ``at``; windows end at document edges."""
-    ids = (words.hashes >> np.uint64(52)).astype(np.int64)
-    doc = words.doc_of_word()[at]
-    low, high = words.bounds[doc], words.bounds[doc + 1]
-    context = np.full((len(CONTEXT), len(at)), NOTHING)
+    ``words`` are a slice's distinct words and ``uses`` their numbers; ``places``
+    says which of them stands at each position, ``bounds`` where documents begin.
+    """
+    schema = "slice long, doc_ids array<long>, bounds binary, words array<long>, uses array<long>, places binary"
+    return keep(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pack, schema), "lm_words")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each slice as a batch of one row, with its distinct words, places and bounds."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            one = batch.slice(row, 1)
+            known = one.column("words").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            places = np.frombuffer(one.column("places")[0].as_buffer(), "<i4")
+            yield one, known, places, np.frombuffer(one.column("bounds")[0].as_buffer(), "<i8")
+
+
+def _ids(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(ID_SHIFT)).astype(np.int64)
+
+
+def _contexts(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Ids around every word; windows end at document edges."""
+    doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    context = np.full((len(CONTEXT), len(ids)), NOTHING)
     for k, distance in enumerate(CONTEXT):
-        place = at + distance
-        inside = (place >= low) & (place < high)
-        context[k, inside] = ids[place[inside]]
-    return context, _targets(words)[at]
+        at = np.arange(max(0, -distance), len(ids) - max(0, distance))
+        at = at[doc[at] == doc[at + distance]]
+        context[k, at] = ids[at + distance]
+    return context
 
 
 def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,83 +194,106 @@ def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def _count_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(TARGET_IDS, np.int64)
-    for batch in batches:
-        for words in word_slices(batch.column("text"), lower=True):
-            total += np.bincount(_targets(words), minlength=TARGET_IDS)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(TARGET_IDS)), pa.array(total)], ["target", "uses"])
-
-
-def train_network(documents: DataFrame) -> np.ndarray:
-    """Weights of a network trained on ``text`` of all ``documents``.
-
-    Both collected results have a fixed size, whatever that of the collection.
-    """
-    texts = documents.select("text")
-    uses = texts.mapInArrow(_count_targets, "target long, uses long").groupBy("target").agg(F.sum("uses").alias("uses"))
-    counts = np.zeros(TARGET_IDS)
-    for row in uses.collect():
-        counts[row.target] = row.uses
+def train_on_words(packed: DataFrame) -> LanguageModel:
+    """A model trained on every word of ``packed``; what is gathered has a fixed size."""
+    used = packed.select(F.explode(F.arrays_zip("words", "uses")).alias("used"))
+    word_uses = keep(
+        used.groupBy(F.col("used.words").alias("word")).agg(F.sum("used.uses").alias("uses")), "lm_word_uses"
+    )
+    id_uses = np.zeros(WORD_IDS)
+    for row in word_uses.groupBy(F.shiftrightunsigned("word", ID_SHIFT).alias("id")).agg(F.sum("uses").alias("uses")).collect():
+        id_uses[row.id] = row.uses
     first = WindowNetwork()
-    first.start_from(counts)
-    start = documents.sparkSession.sparkContext.broadcast(first.flat)
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = WindowNetwork(start.value.copy()), 0
-        for batch in batches:
-            for words in word_slices(batch.column("text"), lower=True):
-                targets = np.random.default_rng(seen).permutation(np.arange(0, len(words.hashes), TARGET_STEP))
+    first.start_from(id_uses)
+    weights = first.flat
+    for number in range(PASSES):
+        start = packed.sparkSession.sparkContext.broadcast(weights)
+
+        def train(batches: Iterator[pa.RecordBatch], start=start, rate=LEARNING_RATE / (1 + number)) -> Iterator[pa.RecordBatch]:
+            network, seen = WindowNetwork(start.value.copy()), 0
+            for _, known, places, bounds in _unpacked(batches):
+                ids = _ids(known)[places]
+                context = _contexts(ids, bounds)
+                targets = np.random.default_rng(seen).permutation(len(ids))
                 for low in range(0, len(targets), BATCH):
-                    network.train(*_windows(words, targets[low:low + BATCH]), LEARNING_RATE)
+                    at = targets[low:low + BATCH]
+                    network.train(context[:, at], ids[at], rate)
                 seen += len(targets)
-        if seen:
-            parts = [network.flat[at:at + CHUNK].tobytes() for at in range(0, PARAMETERS, CHUNK)]
+            if seen:
+                parts = [network.flat[at:at + CHUNK].tobytes() for at in range(0, PARAMETERS, CHUNK)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(len(parts)), pa.int64()), pa.array([seen] * len(parts), pa.int64()), pa.array(parts, pa.binary())],
+                    ["chunk", "words", "weights"],
+                )
+
+        copies = packed.select("words", "places", "bounds").mapInArrow(train, "chunk long, words long, weights binary")
+        merged = keep(copies.repartition("chunk").mapInArrow(_averaged, "chunk long, weights binary"), "lm_weights")
+        found = merged.orderBy("chunk").collect()
+        if found:
+            weights = np.frombuffer(b"".join(row.weights for row in found), np.float32)
+    return LanguageModel(weights, id_uses, word_uses)
+
+
+def train_network(documents: DataFrame) -> LanguageModel:
+    """A model trained on ``text`` of all ``documents``."""
+    return train_on_words(packed_words(documents.select(F.lit(None).alias("doc_id"), "text")))
+
+
+def score_words(packed: DataFrame, model: LanguageModel) -> DataFrame:
+    """The scores of ``score_documents`` for documents whose words are packed."""
+    shared = packed.sparkSession.sparkContext.broadcast((model.weights, model.id_uses))
+    # a word comes once per slice, so common ones don't weigh on the join
+    listed = packed.select("slice", F.posexplode("words").alias("at", "word"))
+    known_uses = (
+        listed.join(model.word_uses, "word", "left")
+        .groupBy("slice")
+        .agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("uses", F.lit(0)).alias("uses")))).alias("found"))
+        .select("slice", F.col("found.uses").alias("known_uses"))
+    )
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, id_uses = shared.value
+        network = WindowNetwork(weights)
+        for one, known, places, bounds in _unpacked(batches):
+            known_ids = _ids(known)
+            uses = one.column("known_uses").flatten().to_numpy(zero_copy_only=False)
+            # one use of every id is set aside for words never seen
+            share = np.log(np.maximum(uses, 1) / (id_uses[known_ids] + 1))
+            ids = known_ids[places]
+            context = _contexts(ids, bounds)
+            total = np.zeros(len(ids) + 1)
+            total[1:] = share[places]
+            for low in range(0, len(ids), 16 * BATCH):
+                part = slice(low, low + 16 * BATCH)
+                total[1:][part] += network.log_probabilities(context[:, part], ids[part])
+            sums = np.diff(np.cumsum(total)[bounds])
+            counts = np.diff(bounds)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(parts)), pa.int64()), pa.array([seen] * len(parts), pa.int64()), pa.array(parts, pa.binary())],
-                ["chunk", "words", "weights"],
+                [
+                    one.column("doc_ids").flatten(), pa.array(counts, pa.int64()), pa.array(sums),
+                    pa.array(sums / np.maximum(counts, 1), mask=counts == 0),
+                ],
+                ["doc_id", "n_words", "log_likelihood", "mean_log_probability"],
             )
 
-    copies = texts.mapInArrow(train, "chunk long, words long, weights binary")
-    merged = keep(copies.repartition("chunk").mapInArrow(_averaged, "chunk long, weights binary"), "lm_weights")
-    found = merged.orderBy("chunk").collect()
-    return np.frombuffer(b"".join(row.weights for row in found), np.float32) if found else first.flat
+    # a slice without any word has no row in known_uses
+    rows = packed.drop("uses").join(known_uses, "slice", "left")
+    return keep(
+        rows.mapInArrow(score, "doc_id long, n_words long, log_likelihood double, mean_log_probability double"), "lm_scores"
+    )
 
 
-def score_documents(documents: DataFrame, weights: np.ndarray) -> DataFrame:
+def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per row of ``documents``: ``doc_id, n_words, log_likelihood, mean_log_probability``.
 
     Every word of the whole ``text`` is predicted. A text without words (NULL,
     empty, blank) has a likelihood of 0 and a NULL mean. Repeated rows and NULL
     ids don't matter, nor do other columns.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(weights)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = WindowNetwork(shared.value)
-        for batch in batches:
-            for words in word_slices(batch.column("text"), lower=True):
-                total = np.zeros(len(words.hashes) + 1)
-                for low in range(0, len(words.hashes), 16 * BATCH):
-                    at = np.arange(low, min(low + 16 * BATCH, len(words.hashes)))
-                    total[at + 1] = network.log_probabilities(*_windows(words, at))
-                sums = np.diff(np.cumsum(total)[words.bounds])
-                counts = np.diff(words.bounds)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(words.first_row, words.n_docs),
-                        pa.array(counts, pa.int64()), pa.array(sums),
-                        pa.array(sums / np.maximum(counts, 1), mask=counts == 0),
-                    ],
-                    ["doc_id", "n_words", "log_likelihood", "mean_log_probability"],
-                )
-
-    return documents.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, n_words long, log_likelihood double, mean_log_probability double"
-    )
+    return score_words(packed_words(documents), model)
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the whole ``documents`` table and score every document of it."""
-    documents = read_table(spark, data_dir, "documents")
-    return score_documents(documents, train_network(documents))
+    packed = packed_words(read_table(spark, data_dir, "documents"))
+    return score_words(packed, train_on_words(packed))

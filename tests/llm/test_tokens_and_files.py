@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from marketlens.llm import pieces, pseudo_likelihood, token_files, vectors, web_archive
 from marketlens.llm.word_cache import WordCache
-from marketlens.llm.words import text_slices
+from marketlens.llm.words import text_slices, word_slices
 
 # invented texts
 TEXTS = [
@@ -145,3 +145,16 @@ def test_fluent_text_scores_higher(spark):
     found = {row.doc_id: row for row in pseudo_likelihood.score_documents(probe, weights).collect()}
     assert found[0].mean_log_probability > found[1].mean_log_probability + 0.1
     assert found[2].n_words == 0 and found[3].log_likelihood == 0 and found[3].mean_log_probability is None
+
+
+def test_unseen_word_scores_lower_than_common_word_of_equal_id(spark):
+    # made-up words
+    names = [f"x{i}" for i in range(50_000)]
+    words = next(word_slices(pa.array(["often " + " ".join(names)])))
+    unseen = names[int(np.flatnonzero(words.hashes[1:] >> np.uint64(52) == words.hashes[0] >> np.uint64(52))[0])]
+    rows = [(i, "they often walk home and often sing") for i in range(50)]
+    model = pseudo_likelihood.train_network(spark.createDataFrame(rows, "doc_id long, text string"))
+    probe = spark.createDataFrame([(0, "they often walk"), (1, f"they {unseen} walk")], "doc_id long, text string")
+    found = {row.doc_id: row.log_likelihood for row in pseudo_likelihood.score_documents(probe, model).collect()}
+    # 100 uses against the one that is set aside
+    assert found[0] - found[1] == pytest.approx(np.log(100), abs=1e-3)
