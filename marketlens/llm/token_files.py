@@ -116,12 +116,12 @@ def _solid(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return printable | lead, ends
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _word_starts(data: np.ndarray, offsets: np.ndarray, added_tokens: list[bytes]) -> np.ndarray:
     """Where a text can be cut without changing its byte-level tokens.
 
     That is before a single space, and around a single line feed, between two
     characters that are surely not white space; and between a Latin letter or
-    digit and a punctuation mark after it.
+    digit and a punctuation mark after it. Added tokens stay whole.
     """
     begins_solid, ends_solid = _solid(data)
     alone = np.zeros(len(data), bool)
@@ -133,6 +133,12 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     # U+00C0 to U+00FF are letters but for the signs of multiplication and division
     letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
     cut[1:] |= letter[:-1] & ((data > 0x20) & (data < 0x7F) & ~alphanumeric)[1:]
+    raw = data.tobytes()
+    for token in added_tokens:
+        at = raw.find(token)
+        while at >= 0:
+            cut[at + 1:at + len(token)] = False
+            at = raw.find(token, at + 1)
     starts = offsets[:-1][np.diff(offsets) > 0]
     cut[starts] = True
     # the character before a text's first one belongs to another text
@@ -153,6 +159,11 @@ class WordEncoder:
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         # a byte-level vocabulary writes every byte as one character
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        # but added tokens as they stand in texts
+        added = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
+        self.added_tokens = list(added.values())
+        for number, token in added.items():
+            self.token_bytes[number] = len(token)
 
     def encode(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words ``start .. start + length`` of ``data`` and the number of each."""
@@ -185,7 +196,7 @@ def tokenize_slice(
     """Token ids of consecutive texts and the bounds of each."""
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-    starts = _word_starts(data, offsets)
+    starts = _word_starts(data, offsets, encoder.added_tokens)
     lengths = np.diff(np.r_[starts, len(data)])
     ids, counts = cache.encode(
         span_hashes(data, starts, lengths), lambda words: encoder.encode(data, starts[words], lengths[words])
@@ -197,19 +208,17 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str) ->
     """Tokenise ``text`` of all documents into files, in ascending order of ``doc_id``.
 
     Every document is its whole text's tokens (none for NULL or empty text)
-    and the end id. Strings that look like special tokens are ordinary text.
-    Documents of equal id follow each other, NULL ids come first. Returns one
-    row per file: ``part`` (their order), ``path``, ``n_docs``, ``n_tokens``.
-    Other columns don't matter.
+    and the end id. As in the tokenizer's own encoding, a special token written
+    out in a text becomes that token. Documents of equal id follow each other,
+    NULL ids come first. Returns one row per file: ``part`` (their order),
+    ``path``, ``n_docs``, ``n_tokens``. Other columns don't matter.
     """
     with open(tokenizer_path, encoding="utf-8") as source:
         definition = documents.sparkSession.sparkContext.broadcast(source.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
-        encoder = WordEncoder(tokenizer)
+        encoder = WordEncoder(Tokenizer.from_str(definition.value))
         cache = _CACHES.setdefault(tokenizer_path, WordCache())
         part = TaskContext.get().partitionId()
         doc_ids, doc_tokens, block_words, block_ids = [], [], [], []

@@ -67,7 +67,6 @@ def test_packing_round_trip():
 
 def test_words_encode_like_whole_texts():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     # made-up snippets around which a byte-level tokenizer may or may not split
     snippets = ["a", "B", "7", " ", "  ", "\n", "\t", "\r", "'", "'t", ",", "_", "é", "×", "÷", "²", "\u0301", "\xa0",
                 "\u3000", "\x85", "\x00", "\x7f", "ж", "漢", "\U0001f600", "<|endoftext|>"]
@@ -94,6 +93,16 @@ def test_token_files(documents, scratch_dir):
         start += len(expected)
 
 
+def test_special_token_written_out_in_a_text(spark, scratch_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # invented text
+    text = "one page <|endoftext|>another page<|endoftext|>\n"
+    files = token_files.write_token_files(spark.createDataFrame([(1, text)], "doc_id long, text string"), f"{scratch_dir}/tokens", path)
+    found = np.frombuffer(token_files.read_token_files(files).first().ids, "<u4").tolist()
+    assert found == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, token_files.END_ID]
+    assert found.count(50256) == 2
+
+
 def test_archives(spark, scratch_dir):
     # invented pages
     html = ["<p>one</p>", "<p>two é</p>", "<p>one</p>", None, "", "<p>three</p>"]
