@@ -2,9 +2,9 @@
 
 Words are brought into a template: numbers, units after numbers, and names
 (capitalised words inside a sentence) become typed placeholders. Every window
-of an item's template is hash-joined with the documents' windows, of which
-only every fifth is needed: any shared run of nine words or more holds one.
-Each match fixes where the whole item would lie in the document. There the
+of an item's template is hash-joined with every window of the documents, so
+any shared run of five words is found. The benchmark's windows are the small
+side, which Spark sends to the documents. Each match fixes where the whole item would lie in the document. There the
 templates are compared word by word, and the slots must be consistent: equal
 values in the item stand for equal values in the document. Spark's own
 expressions do all the work.
@@ -52,13 +52,10 @@ def template(text: Column) -> Column:
     return _words(F.coalesce(measured, numbered))
 
 
-def _window(words: Column, at: Column) -> Column:
-    return F.xxhash64(F.slice(words, at + 1, WINDOW_WORDS))
-
-
-def _starts(words: Column, step: int) -> Column:
+def _windows(words: Column) -> Column:
     last = F.size(words) - WINDOW_WORDS
-    return F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, WINDOW_WORDS)))
 
 
 def _match(item: Column, doc: Column, item_words: Column, doc_words: Column) -> dict[str, Column]:
@@ -90,8 +87,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     least), ``changed_slots`` how many numbers, units and names differ.
     ``text_key`` tells apart different texts under one ``doc_id``.
 
-    Items with fewer than nine words, which say too little, are found only by
-    chance; NULL or empty texts match nothing. Repeated rows on either side
+    Items with fewer than five words, which say too little, are never found; NULL or empty texts match nothing. Repeated rows on either side
     give one row. NULL ids are ids like others. Other columns don't matter.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key")).where("text IS NOT NULL")
@@ -102,15 +98,11 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .distinct(),
         "leaks_items",
     ).withColumn("item_key", F.xxhash64("item_id", "item_words"))
-    wanted = items.select("item_key", F.size("item").alias("length"), F.posexplode(
-        F.transform(_starts(F.col("item"), 1), lambda at: _window(F.col("item"), at))
-    ).alias("item_at", "window"))
+    wanted = items.select("item_key", F.size("item").alias("length"), F.posexplode(_windows(F.col("item"))).alias("item_at", "window"))
 
     words = texts.select("text_key", template(F.col("text")).alias("words"))
-    windows = words.select("text_key", F.posexplode(
-        F.transform(_starts(F.col("words"), WINDOW_WORDS), lambda at: _window(F.col("words"), at))
-    ).alias("number", "window"))
-    start = (F.col("number") * WINDOW_WORDS - F.col("item_at")).alias("start")
+    windows = words.select("text_key", F.posexplode(_windows(F.col("words"))).alias("doc_at", "window"))
+    start = (F.col("doc_at") - F.col("item_at")).alias("start")
     places = windows.join(wanted, "window").select("text_key", "item_key", start).distinct()
 
     doc_at = F.greatest("start", F.lit(0)) + 1
