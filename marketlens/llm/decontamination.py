@@ -1,7 +1,9 @@
 """Benchmark questions inside documents, re-parameterised ones included.
 
 Words are brought into a template: numbers, units after numbers, and names
-(capitalised words inside a sentence) become typed placeholders. Every window
+(capitalised words inside a sentence) become typed placeholders. As every word
+of a text in capitals looks like a name, a second template of both sides leaves
+names as they are. Every window
 of an item's template is hash-joined with every window of the documents, so
 any shared run of five words is found. The benchmark's windows are the small
 side, which Spark sends to the documents. Each match fixes where the whole item would lie in the document. There the
@@ -42,16 +44,23 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(plain, " "), "")
 
 
-def template(text: Column) -> Column:
-    """The words of ``text``, in place, with placeholders for numbers, units and names."""
+def template(text: Column, names: bool = True) -> Column:
+    """The words of ``text``, in place, with placeholders for numbers, units and, if wanted, names."""
     # each pattern starts with what is rare, so that most characters fail at once
-    named = F.regexp_replace(text, r"\x20(?<=[\p{L}\p{N},;]\x20)\p{Lu}\p{L}+", " \u0001")
+    named = F.regexp_replace(text, r"\x20(?<=[\p{L}\p{N},;]\x20)\p{Lu}\p{L}+", " \u0001") if names else text
     numbered = F.regexp_replace(F.lower(named), _NUMBER, "\u0002")
     unit = f"\u0002([\\x20\\x09-\\x0D]?)(?:{_UNIT})(?![\\p{{L}}\\p{{N}}])"
     measured = F.when(numbered.contains("\u0002"), F.regexp_replace(numbered, unit, "\u0002$1\u0003"))
     return _words(F.coalesce(measured, numbered))
 
 
+def _templates(text: Column) -> Column:
+    """One row for each of the two templates, with and without placeholders for names."""
+    return F.explode(F.array(*(
+        F.struct(F.lit(names).alias("names"), template(text, names).alias("words")) for names in (True, False)
+    )))
+
+
 def _windows(words: Column) -> Column:
     last = F.size(words) - WINDOW_WORDS
     starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
@@ -93,17 +102,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key")).where("text IS NOT NULL")
     items = keep(
         benchmark.where("text IS NOT NULL")
-        .select("item_id", _words(F.col("text")).alias("item_words"), template(F.col("text")).alias("item"))
+        .select("item_id", _words(F.col("text")).alias("item_words"), _templates(F.col("text")).alias("template"))
+        .select("item_id", "item_words", "template.names", F.col("template.words").alias("item"))
         .where(F.size("item") >= WINDOW_WORDS)
         .distinct(),
         "leaks_items",
-    ).withColumn("item_key", F.xxhash64("item_id", "item_words"))
-    wanted = items.select("item_key", F.size("item").alias("length"), F.posexplode(_windows(F.col("item"))).alias("item_at", "window"))
+    ).withColumn("item_key", F.xxhash64("item_id", "item_words", "names"))
+    wanted = items.select("item_key", "names", F.size("item").alias("length"), F.posexplode(_windows(F.col("item"))).alias("item_at", "window"))
 
-    words = texts.select("text_key", template(F.col("text")).alias("words"))
-    windows = words.select("text_key", F.posexplode(_windows(F.col("words"))).alias("doc_at", "window"))
+    words = texts.select("text_key", _templates(F.col("text")).alias("template"))
+    windows = words.select("text_key", "template.names", F.posexplode(_windows(F.col("template.words"))).alias("doc_at", "window"))
     start = (F.col("doc_at") - F.col("item_at")).alias("start")
-    places = windows.join(wanted, "window").select("text_key", "item_key", start).distinct()
+    places = windows.join(wanted, ["window", "names"]).select("text_key", "item_key", start).distinct()
 
     doc_at = F.greatest("start", F.lit(0)) + 1
     skipped = F.greatest(-F.col("start"), F.lit(0))
@@ -115,7 +125,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .join(items, "item_key")
         .select(
             "doc_id", "item_id", "text_key", "start", "item", "item_words",
-            part(template(F.col("text"))).alias("doc"), part(_words(F.col("text"))).alias("doc_words"),
+            F.when(F.col("names"), part(template(F.col("text")))).otherwise(part(template(F.col("text"), False))).alias("doc"),
+            part(_words(F.col("text"))).alias("doc_words"),
         )
     )
     match = _match(*(F.col(c) for c in ("item", "doc", "item_words", "doc_words")))
@@ -126,7 +137,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             "doc_id", "item_id", "start", (F.col("matched") / F.col("length")).alias("share"), "changed_slots", "text_key"
         )
         .where(F.col("share") >= MIN_SHARE)
-        .distinct()
+        # a place found by both templates counts once, as the better match
+        .groupBy("doc_id", "item_id", "start", "text_key")
+        .agg(F.max(F.struct("share", "changed_slots")).alias("best"))
+        .select("doc_id", "item_id", "start", "best.share", "best.changed_slots", "text_key")
     )
 
 
