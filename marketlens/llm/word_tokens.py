@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,12 @@ LEXICON_WORDS = 1 << 15
 LEXICON_CHARACTERS = 255
 LONGEST_WORD = 40
 # Merged words that a Python worker remembers.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 17
+# Ids that are decoded at once.
+DECODED_IDS = 1 << 19
+
+# The encoder of the job that a Python worker is at.
+_ENCODERS: dict[str, TextEncoder] = {}
 
 SPACE, LETTER, DIGIT, SIGN, UNKNOWN = range(5)
 # What may follow an apostrophe to form a word of its own with it.
@@ -89,7 +95,7 @@ def _minimal_states(words: list[str]) -> dict:
     return start
 
 
-def compile_lexicon(words: list[str], encoder: WordMerger) -> Lexicon:
+def compile_lexicon(words: list[str], merger: WordMerger) -> Lexicon:
     """Compile ``words`` with their ids."""
     words = sorted(set(words))
     characters = "".join(sorted(set("".join(words))))
@@ -121,52 +127,55 @@ def compile_lexicon(words: list[str], encoder: WordMerger) -> Lexicon:
             else:
                 row[symbol[character]] = numbers[id(to)], passed
                 passed += sizes[id(to)]
-    ids, counts = encoder.merge(words)
-    return Lexicon(characters, max(map(len, words), default=0), moves, ids, np.r_[0, np.cumsum(counts)])
+    return Lexicon(characters, max(map(len, words), default=0), moves, *_joined(merger.merge(words)))
 
 
 class WordMerger:
     """The tokenizer's merges alone, for words that are already cut out."""
 
     def __init__(self, definition: str) -> None:
-        content = json.loads(definition)
-        content |= {"normalizer": None, "added_tokens": [], "truncation": None, "padding": None}
+        content = json.loads(definition) | {"normalizer": None, "added_tokens": [], "truncation": None, "padding": None}
         content["pre_tokenizer"] = {
             "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False
         }
         self.tokenizer = Tokenizer.from_str(json.dumps(content))
 
-    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in order, and the number of ids of each."""
-        found = [one.ids for one in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((n for ids in found for n in ids), np.int32, int(counts.sum())), counts
+    def merge(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word."""
+        return [one.ids for one in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+
+def _joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in order, and the bounds of each list."""
+    bounds = np.cumsum([0, *map(len, lists)])
+    return np.fromiter(chain.from_iterable(lists), np.int32, int(bounds[-1])), bounds
 
 
 class TextEncoder:
     """Encodes texts as the tokenizer does, many words at a time."""
 
     def __init__(self, definition: str, lexicon: Lexicon) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         self.merger = WordMerger(definition)
         self.lexicon = lexicon
-        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(added) or "(?!)")
+        content = json.loads(definition)
+        self.added = {token["content"]: token["id"] for token in content["added_tokens"]}
+        self.added_pattern = re.compile(f"({'|'.join(map(re.escape, self.added)) or '(?!)'})")
+        # what cuts texts into words needs no vocabulary
+        content["added_tokens"], content["model"] = [], {"type": "BPE", "vocab": {}, "merges": []}
+        cutter = Tokenizer.from_str(json.dumps(content))
+        self.normalize, self.split = cutter.normalizer.normalize_str, cutter.pre_tokenizer.pre_tokenize_str
         self.kind_of = np.full(0x110000, UNKNOWN, np.uint8)
         self.symbol_of = np.zeros(0x110000, np.int32)
         self.symbol_of[[ord(c) for c in lexicon.characters]] = np.arange(len(lexicon.characters)) + 1
-        self.merged: dict[str, np.ndarray] = {}
+        self.merged: dict[str, list[int]] = {}
 
     def _kinds(self, points: np.ndarray) -> np.ndarray:
         """Kind of each character, learned from the tokenizer when one is first met."""
         kinds = self.kind_of[points]
-        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         for point in np.unique(points[kinds == UNKNOWN]).tolist():
             c = chr(point)
-            joins = [kind for before, kind in (("a", LETTER), ("!", SIGN)) if split(before + c)[0][1] == (0, 2)]
-            self.kind_of[point] = joins[0] if joins else DIGIT if split(c) else SPACE
+            joins = [kind for before, kind in (("a", LETTER), ("!", SIGN)) if self.split(before + c)[0][1] == (0, 2)]
+            self.kind_of[point] = joins[0] if joins else DIGIT if self.split(c) else SPACE
         return self.kind_of[points]
 
     def _word_starts(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,25 +212,26 @@ class TextEncoder:
         # the longer words of a shared path come after the word that ends on it
         return np.where(ends, number, -1)
 
-    def _merge(self, words: list[str]) -> list[np.ndarray]:
+    def _merge(self, words: list[str]) -> list[list[int]]:
         """Ids of words that the lexicon lacks."""
         if len(self.merged) > REMEMBERED_WORDS:
             self.merged.clear()
         new = list({word for word in words if word not in self.merged})
-        if new:
-            ids, counts = self.merger.merge(new)
-            self.merged |= zip(new, np.split(ids, np.cumsum(counts)[:-1]))
+        self.merged |= zip(new, self.merger.merge(new))
         return [self.merged[word] for word in words]
 
+    def _around_added(self, text: str) -> np.ndarray:
+        """Ids of a text with special tokens written out in it, which cut it before anything else."""
+        parts = self.added_pattern.split(text)
+        return np.concatenate([[self.added[part]] if part in self.added else self.encode([part])[0] for part in parts])
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and the bounds of each."""
         texts = [text or "" for text in texts]
-        # written-out special tokens are cut out before anything else; such texts are rare
-        special = {n: self.tokenizer.encode(t, add_special_tokens=False).ids
-                   for n, t in enumerate(texts) if self.added.search(t)}
+        special = {n: self._around_added(t) for n, t in enumerate(texts) if self.added_pattern.search(t)}
         normal = [
-            "" if n in special else self.tokenizer.normalizer.normalize_str(t) if _NEEDS_NORMALIZER.search(t)
-            else t.lower() for n, t in enumerate(texts)
+            "" if n in special else self.normalize(t) if _NEEDS_NORMALIZER.search(t) else t.lower()
+            for n, t in enumerate(texts)
         ]
         joined = "\n".join(normal)
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
@@ -231,13 +241,13 @@ class TextEncoder:
         lengths = np.minimum(np.r_[starts[1:], len(points)], stops[np.searchsorted(stops, starts)]) - starts
         number = self._look_up(self.symbol_of[points], starts, lengths)
         missing = np.flatnonzero(number < 0)
-        merged = self._merge([joined[a:a + n] for a, n in zip(starts[missing].tolist(), lengths[missing].tolist())])
+        merged, merged_bounds = _joined(
+            self._merge([joined[a:a + n] for a, n in zip(starts[missing].tolist(), lengths[missing].tolist())])
+        )
         known = self.lexicon
-        pool = np.concatenate([known.ids, *merged])
-        counts, first = known.bounds[number + 1] - known.bounds[number], known.bounds[number]
-        counts[missing] = np.fromiter(map(len, merged), np.int64, len(merged))
-        first[missing] = len(known.ids) + np.cumsum(counts[missing]) - counts[missing]
-        ids = pool[ranges(first, counts)]
+        first, counts = known.bounds[number], known.bounds[number + 1] - known.bounds[number]
+        first[missing], counts[missing] = len(known.ids) + merged_bounds[:-1], np.diff(merged_bounds)
+        ids = np.r_[known.ids, merged][ranges(first, counts)]
         text_starts = np.cumsum([0, *(len(t) + 1 for t in normal)])
         bounds = np.r_[0, np.cumsum(counts)][np.searchsorted(starts, text_starts)]
         for n in sorted(special, reverse=True):
@@ -278,9 +288,12 @@ def encode_texts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        text, words = shared.value
-        words.moves = np.load(SparkFiles.get(file_name), mmap_mode="r")
-        encoder = TextEncoder(text, words)
+        if file_name not in _ENCODERS:
+            text, words = shared.value
+            words.moves = np.load(SparkFiles.get(file_name), mmap_mode="r")
+            _ENCODERS.clear()
+            _ENCODERS[file_name] = TextEncoder(text, words)
+        encoder = _ENCODERS[file_name]
         for batch in batches:
             for row, _, offsets in text_slices(batch.column("text")):
                 part = batch.slice(row, len(offsets) - 1)
@@ -292,19 +305,48 @@ def encode_texts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, token_ids array<int>")
 
 
+class TextDecoder:
+    """Joins the vocabulary's tokens by spaces, as a tokenizer without a decoder does."""
+
+    def __init__(self, definition: str) -> None:
+        vocabulary = Tokenizer.from_str(definition).get_vocab(with_added_tokens=True)
+        tokens = [b""] * (max(vocabulary.values()) + 1)
+        for token, number in vocabulary.items():
+            tokens[number] = b" " + token.encode()
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.ends = np.cumsum([len(token) for token in tokens])
+        self.lengths = np.diff(np.r_[0, self.ends])
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The text of each run of ids between ``bounds``."""
+        lengths = self.lengths[ids]
+        starts = self.ends[ids] - lengths
+        # no space before a text's first token
+        first = bounds[:-1][np.diff(bounds) > 0]
+        starts[first] += 1
+        lengths[first] -= 1
+        offsets = np.r_[0, np.cumsum(lengths)][bounds].astype(np.int32)
+        text = self.data[ranges(starts, lengths)]
+        return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(offsets), pa.py_buffer(text))
+
+
 def decode_texts(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``, the text that the tokenizer makes of ``token_ids`` (NULL: none)."""
     with open(tokenizer_path, encoding="utf-8") as source:
         definition = encoded.sparkSession.sparkContext.broadcast(source.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
+        decoder = TextDecoder(definition.value)
         for batch in batches:
-            ids = [one or [] for one in batch.column("token_ids").to_pylist()]
-            texts = pa.array([tokenizer.decode(one, skip_special_tokens=False) for one in ids], pa.string())
-            names = [*batch.schema.names, "decoded"]
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names)
+            lists = batch.column("token_ids")
+            counts = lists.value_lengths().fill_null(0).to_numpy()
+            ends, row = np.cumsum(counts), 0
+            while row < len(ends):
+                end = max(row + 1, int(np.searchsorted(ends, ends[row] - counts[row] + DECODED_IDS, side="right")))
+                part = batch.slice(row, end - row)
+                texts = decoder.decode(lists.slice(row, end - row).flatten().to_numpy(), np.r_[0, np.cumsum(counts[row:end])])
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*batch.schema.names, "decoded"])
+                row = end
 
     kept = encoded.drop("decoded")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
