@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm.files import new_file
-from marketlens.llm.tables import read_table
+from marketlens.llm.tables import keep, read_table
 from marketlens.llm.word_cache import ranges
 from marketlens.llm.words import text_slices
 from marketlens.session import new_run_folder
@@ -259,11 +259,20 @@ class TextEncoder:
 def frequent_words(documents: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
     """The most frequent words of all texts, with the signs and digits of ASCII.
 
-    Only words of the most frequent characters are taken.
+    At most ``limit`` words reach the driver: those from the least frequency on
+    that leaves no more. Only words of the most frequent characters are taken.
     """
     words = documents.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-    counts = words.where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").count()
-    top = [row.word for row in counts.orderBy(F.desc("count"), "word").limit(limit).collect()]
+    counts = words.where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").count().where("count > 1")
+    # a few hundred steps of frequency, however many words there are
+    counts = keep(counts.withColumn("step", F.floor(F.log2("count") * 8)), "word_counts")
+    least, total = None, 0
+    for row in counts.groupBy("step").agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
+        total += row.n
+        if total > limit:
+            break
+        least = row.step
+    top = [row.word for row in counts.where(F.col("step") >= least).orderBy(F.desc("count"), "word").collect()]
     signs = [chr(n) for n in range(0x21, 0x7F) if not chr(n).isalpha()]
     characters = list(dict.fromkeys("".join(signs + top)))[:LEXICON_CHARACTERS]
     return signs + [word for word in top if set(word) <= set(characters)]
