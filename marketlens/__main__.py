@@ -14,11 +14,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from marketlens.plans import ingest, landing, markets, reporting, transform
+from marketlens.plans import backtests, daily_runs, ingest, landing, markets, reporting, transform, versions
 from marketlens.session import build_session
 from marketlens.streaming import jobs as streaming_jobs
 
-MODULES = [transform, reporting, ingest, markets, landing, streaming_jobs]
+MODULES = [transform, reporting, ingest, markets, backtests, landing, versions, daily_runs, streaming_jobs]
 
 
 def available_jobs() -> dict:

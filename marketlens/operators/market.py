@@ -33,6 +33,32 @@ def daily_close(staged: DataFrame) -> DataFrame:
     )
 
 
+def cap_weighted_index(staged: DataFrame) -> DataFrame:
+    """Daily market index, weighted by the market capitalisation of the day before.
+
+    A symbol is a member on a day when it also has a close, and a capitalisation
+    above 0, on the day before. The level starts at 100 and follows the members'
+    mean return; days without members leave it as it is.
+    """
+    closes = staged.groupBy("symbol", F.to_date("price_timestamp").alias("day")).agg(
+        F.max_by(F.struct("price_usd", "market_cap_usd"), F.struct(*ORDER)).alias("close")
+    )
+    before = closes.where(F.col("close.market_cap_usd") > 0).select(
+        "symbol", F.date_add("day", 1).alias("day"), F.col("close").alias("before")
+    )
+    weight = F.col("before.market_cap_usd")
+    change = F.col("close.price_usd") / F.col("before.price_usd") - 1
+    days = closes.join(before, ["symbol", "day"], "left").groupBy("day").agg(
+        F.count("before").alias("members"),
+        (F.try_divide(F.sum(weight * change), F.sum(weight)) * 100).alias("return_pct"),
+    )
+    # one row per calendar day
+    growth = F.sum(F.coalesce(F.log1p(F.col("return_pct") / 100), F.lit(0.0))).over(
+        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return days.withColumn("index_level", 100 * F.exp(growth))
+
+
 def series_gaps(
     staged: DataFrame, slices: int | None = None
 ) -> DataFrame:

@@ -13,13 +13,17 @@ all blocks are then added per pair with an ordinary grouped aggregate.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import cut_lineage
+
 # Ship this module's task code by value, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -110,43 +114,79 @@ def return_correlation(daily: DataFrame, min_days: int = 30, block_days: int = 2
     )
 
 
+def _days_of_deviations(rets: DataFrame, own: DataFrame) -> DataFrame:
+    """One row per day: positions of the symbols with a return, and their scaled deviations.
+
+    A day without a return counts as an average one. The scale makes up for such days,
+    so that a symbol's sum of squares over all days is its own variance.
+    """
+    deviation = (F.col("r") - F.col("mean")) / F.sqrt(F.col("n"))
+    placed = rets.join(own.select("symbol", "position", "mean", "n"), "symbol")
+    found = placed.groupBy("day").agg(F.collect_list(F.struct("position", deviation.alias("deviation"))).alias("found"))
+    return cut_lineage(found.select(
+        F.col("found.position").alias("positions"), F.col("found.deviation").alias("deviations")
+    ))
+
+
+def _times_covariance(days: DataFrame, vector: np.ndarray) -> np.ndarray:
+    """The covariance matrix times ``vector``, without the matrix.
+
+    Every day's portfolio return is spread back over the day's symbols. Tasks add up
+    their days, and one number per symbol comes back.
+    """
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros(len(vector))
+        for batch in batches:
+            lists = batch.column("positions")
+            position, deviation = lists.flatten().to_numpy(), batch.column("deviations").flatten().to_numpy()
+            day = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            returned = np.bincount(day, deviation * vector[position], minlength=len(lists))
+            product += np.bincount(position, deviation * returned[day], minlength=len(vector))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(vector))), pa.array(product)], ["position", "product"])
+
+    sums = days.mapInArrow(multiply, "position long, product double").groupBy("position").agg(F.sum("product").alias("product"))
+    found = np.zeros(len(vector))
+    for row in sums.collect():
+        found[row.position] = row["product"]
+    return found
+
+
 def min_variance_weights(
-    daily: DataFrame, min_days: int = 30, shrinkage: float = 0.1, block_days: int = 28
+    daily: DataFrame, min_days: int = 30, shrinkage: float = 0.1, tolerance: float = 1e-7
 ) -> DataFrame:
     """Fully invested minimum-variance weights over symbols with enough history.
 
-    The covariance matrix is assembled from pairwise sums over common days
-    (one row per pair, computed as above), shrunk toward its diagonal so it
-    is invertible, and solved as ``w = S^-1 1 / (1' S^-1 1)``. Only the
-    symbols x symbols matrix reaches the driver, never the price rows.
-    Weights may be negative (short positions); they sum to one.
+    The covariances, all taken over the same days, are reduced by ``shrinkage``, so
+    that chance doesn't rule. The weights solve ``covariance x weights = constant``
+    by conjugate gradients. Each step multiplies by the covariance matrix where the
+    returns lie; the matrix itself is never built, and one number per symbol
+    reaches the driver. Weights may be negative (short positions); they sum to one.
     """
-    rets = daily_log_returns(daily)
+    rets = cut_lineage(daily_log_returns(daily))
     own = rets.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"), F.var_pop("r").alias("var"), F.avg("r").alias("mean")
     ).where((F.col("n") >= min_days) & (F.col("var") > 0))
-    eligible = rets.join(own.select("symbol"), "symbol", "left_semi")
-    sums = pair_sums(eligible, block_days).where(F.col("n") >= min_days)
-    n = F.col("n").cast("double")
-    cov = (F.col("sum_ab") - F.col("sum_a") * F.col("sum_b") / n) / n
-    pairs = sums.select("symbol_a", "symbol_b", cov.alias("cov")).collect()
-    stats = own.collect()
     spark = daily.sparkSession
     schema = "symbol string, weight double, daily_volatility double, mean_daily_return double"
+    stats = sorted(own.collect(), key=lambda row: row.symbol)
     if not stats:
         return spark.createDataFrame([], schema)
-    names = sorted(r.symbol for r in stats)
-    index = {s: i for i, s in enumerate(names)}
-    by_symbol = {r.symbol: r for r in stats}
-    var = np.array([by_symbol[s].var for s in names])
-    mean = {s: by_symbol[s].mean for s in names}
-    sigma = np.diag(var)
-    for p in pairs:
-        i, j = index[p.symbol_a], index[p.symbol_b]
-        sigma[i, j] = sigma[j, i] = p.cov
-    sigma = (1 - shrinkage) * sigma + shrinkage * np.diag(var)
-    ones = np.ones(len(names))
-    solved = np.linalg.solve(sigma + 1e-12 * np.eye(len(names)), ones)
-    weights = solved / solved.sum()
-    rows = [(s, float(weights[index[s]]), float(np.sqrt(var[index[s]])), float(mean[s])) for s in names]
+    numbered = spark.createDataFrame([(n, *row) for n, row in enumerate(stats)], "position long, symbol string, n long, "
+                                                                                "var double, mean double")
+    days = _days_of_deviations(rets, numbered)
+    variance = np.array([row.var for row in stats])
+    solution, left = np.zeros(len(stats)), np.ones(len(stats))
+    scaled = left / variance
+    direction, size = scaled, left @ scaled
+    for _ in range(10 * len(stats)):
+        if np.abs(left).max() <= tolerance:
+            break
+        image = (1 - shrinkage) * _times_covariance(days, direction) + shrinkage * variance * direction
+        step = size / (direction @ image)
+        solution, left = solution + step * direction, left - step * image
+        scaled = left / variance
+        direction, size = scaled + (left @ scaled) / size * direction, left @ scaled
+    weights = solution / solution.sum()
+    rows = [(r.symbol, float(w), float(r.var**0.5), float(r.mean)) for r, w in zip(stats, weights)]
     return spark.createDataFrame(rows, schema)

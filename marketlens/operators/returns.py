@@ -58,6 +58,22 @@ ROLLING_COLUMNS = [
 ]
 
 
+# What a row also gets from the row before it; unused ones cost nothing.
+CARRIED_COLUMNS = [
+    "trend_signal",
+    "market_regime",
+    "var_95_1d",
+    "log_return",
+    "volatility_7d",
+    "volatility_30d",
+    "mean_return_30d",
+    "sma_7d",
+    "sma_30d",
+    "rsi_14d",
+    "return_zscore",
+]
+
+
 def _trailing(window, n: int):
     """This row and the ``n - 1`` rows before it."""
     return window.rowsBetween(-(n - 1), Window.currentRow)
@@ -265,22 +281,20 @@ def compute_returns(
     arrives. ``slices`` sets the number of slices otherwise.
     """
     windowed, part = _windowed(staged, params, bucket_days, only, slices), ["symbol", "bucket"]
-    # The previous row's labels, for reports on changes between return rows;
+    # The previous row's values, for reports on changes between return rows;
     # same partitioning and order as above, so no further shuffle or sort.
     w = Window.partitionBy(*part).orderBy(*ORDER)
     labelled = _labels(windowed, params)
     with_prev = labelled.select(
         "*",
-        F.lag("trend_signal").over(w).alias("prev_trend_signal"),
-        F.lag("market_regime").over(w).alias("prev_market_regime"),
-        F.lag("var_95_1d").over(w).alias("prev_var_95_1d"),
+        *[F.lag(c).over(w).alias(f"prev_{c}") for c in CARRIED_COLUMNS],
         # the previous row is itself a return row unless it is the symbol's first
         F.lag(F.col("_prev_price").isNotNull(), 1, False).over(w).alias("prev_is_return"),
     )
     return with_prev.where(~F.col("_context") & F.col("_prev_price").isNotNull())
 
 
-PREVIOUS_COLUMNS = ["prev_trend_signal", "prev_market_regime", "prev_var_95_1d", "prev_is_return"]
+PREVIOUS_COLUMNS = [*(f"prev_{c}" for c in CARRIED_COLUMNS), "prev_is_return"]
 
 
 def returns_with_previous(
@@ -288,7 +302,7 @@ def returns_with_previous(
     params: ReturnParams = DEFAULT_RETURN_PARAMS,
     slices: int | None = None,
 ) -> DataFrame:
-    """The returns table plus the previous return row's trend, regime and VaR."""
+    """The returns table plus the previous row's labels and indicators (``prev_...``)."""
     return compute_returns(staged, params, slices=slices).select(
         *RETURNS_COLUMNS, *PREVIOUS_COLUMNS
     )

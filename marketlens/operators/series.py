@@ -193,6 +193,32 @@ def asof_latest(
     )
 
 
+def greatest_until(
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, value: str, slices: int | None = None
+) -> DataFrame:
+    """Add the greatest ``value`` of all right rows with the same key up to each left row's time.
+
+    Both sides are merged in order of time. Within a slice the greatest value so far is a
+    running maximum; earlier slices add theirs from one summary row per slice.
+    """
+    row = F.struct(*[F.col(c) for c in left.columns])
+    lefts = left.select(F.col(key).alias("_key"), F.col(left_time).alias("_t"), F.lit(1).alias("_side"), row.alias("_left"))
+    rights = right.select(F.col(key).alias("_key"), F.col(right_time).alias("_t"), F.lit(0).alias("_side"), value)
+    merged = ordered_slices(
+        rights.unionByName(lefts, allowMissingColumns=True), ["_key"], ["_t", "_side"], slices
+    )
+    part, upto = ["_key", "_slice"], Window.unboundedPreceding
+    within = F.max(value).over(Window.partitionBy(*part).orderBy("_t", "_side").rowsBetween(upto, 0))
+    before = Window.partitionBy("_key").orderBy("_slice").rowsBetween(upto, -1)
+    carried = merged.groupBy(*part).agg(F.max(value).alias("_greatest")).select(
+        *part, F.max("_greatest").over(before).alias("_carried")
+    )
+    found = merged.withColumn("_within", within).where(F.col("_side") == 1)
+    return join_null_safe(found, carried, part, "left").select(
+        *[F.col("_left")[c].alias(c) for c in left.columns], F.greatest("_within", "_carried").alias(value)
+    )
+
+
 def with_running_total(
     df: DataFrame, value_col: str, keys: list[str], order: list[str], out_col: str, slices: int | None = None
 ) -> DataFrame:

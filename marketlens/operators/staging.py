@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_symbol, quality_flag, truncate_to_second
 
 
-def flag_prices(raw: DataFrame) -> DataFrame:
-    """Raw rows normalised to the staging columns, every row kept, with its flag."""
+def flag_prices(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Raw rows normalised to the staging columns, every row kept, with its flag.
+
+    ``carried`` names raw columns to take along unchanged.
+    """
     return raw.select(
         F.col("id"),
         normalize_symbol("symbol").alias("symbol"),
@@ -19,10 +24,11 @@ def flag_prices(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("market_cap").cast("double"), F.lit(0.0)).alias("market_cap_usd"),
         truncate_to_second("extracted_at").alias("data_extracted_at"),
         quality_flag("price", "volume").alias("data_quality_flag"),
+        *carried,
     )
 
 
-def stage_prices(raw: DataFrame) -> DataFrame:
+def stage_prices(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Valid raw rows with trimmed upper-case symbols and whole-second times.
 
     The flag's conditions are pushed as a filter on the raw columns, so the
@@ -31,7 +37,7 @@ def stage_prices(raw: DataFrame) -> DataFrame:
     """
     price, volume = F.col("price"), F.col("volume")
     valid = raw.where((price.isNull() | (price > 0)) & (volume.isNull() | (volume >= 0)))
-    return flag_prices(valid)
+    return flag_prices(valid, carried)
 
 
 # The same staging over a table named raw_prices, in DuckDB SQL.

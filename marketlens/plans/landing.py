@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.extract import EXTRACT_ORDER, write_csv_snapshot
+from marketlens.operators.extract import write_csv_snapshot
 from marketlens.operators.mart import performance_mart
 from marketlens.operators import quality
 from marketlens.operators.returns import returns_model
@@ -18,7 +18,8 @@ from marketlens.operators.staging import stage_prices
 from marketlens.plans.ingest import extract_rows
 from marketlens.plans.layers import LayerStore
 from marketlens.plans.loading import SnapshotLoader
-from marketlens.session import new_run_folder
+from marketlens.schemas import RAW_PRICES
+from marketlens.session import cut_lineage, new_run_folder
 from marketlens.sources import snapshots
 from marketlens.sources.landing import landing_lines
 from marketlens.sources.tables import read_table
@@ -102,15 +103,24 @@ def landing_to_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform_layers(store, raw)
 
 
+def full_refresh(store: LayerStore, rows: DataFrame) -> DataFrame | None:
+    """Write extract rows as a CSV snapshot, load that file and rebuild every layer; return the mart.
+
+    Without rows nothing is written and the result is None.
+    """
+    landing = f"{new_run_folder(store.spark, 'full_refresh')}/landing"
+    if write_csv_snapshot(rows, landing) is None:
+        return None
+    return transform_layers(store, load_landing_folder(store.spark, landing, store))
+
+
 def full_refresh_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses -> extract rows -> CSV snapshot -> raw -> staging -> returns -> mart."""
-    run = new_run_folder(spark, "full_refresh_run")
-    store = LayerStore(spark, run)
-    rows = store.write("extract", extract_rows(spark, data_dir))
-    snapshot = write_csv_snapshot(rows, f"{run}/landing")
-    name = snapshot.rsplit("/", 1)[-1] if snapshot else "empty_extract"
-    raw = SnapshotLoader(store).replace_with_rows(rows, EXTRACT_ORDER, name)
-    return transform_layers(store, raw)
+    store = LayerStore(spark, new_run_folder(spark, "full_refresh_run"))
+    mart = full_refresh(store, cut_lineage(extract_rows(spark, data_dir)))
+    if mart is None:
+        return performance_mart(returns_model(stage_prices(spark.createDataFrame([], RAW_PRICES))))
+    return mart
 
 
 # DuckDB statements over the landed tables stating what the jobs return.

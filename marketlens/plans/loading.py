@@ -17,6 +17,7 @@ from marketlens.functions.columns import wall_time
 from marketlens.operators.series import with_position
 from marketlens.plans.layers import LayerStore
 from marketlens.schemas import LOAD_LOG, RAW_PRICES
+from marketlens.session import cut_lineage
 from marketlens.sources import snapshots
 
 RAW_COLUMNS = [f.name for f in RAW_PRICES.fields]
@@ -163,9 +164,6 @@ class SnapshotLoader:
         return self.store.read("raw").select(*RAW_COLUMNS)
 
     # -- batches ------------------------------------------------------------
-    def _reject(self, file_name: str, reason: str, when: dt.datetime) -> None:
-        self._reject_all([(file_name, reason, when)])
-
     def _reject_all(self, rows: list[tuple[str, str, dt.datetime]]) -> None:
         if not rows:
             return
@@ -197,36 +195,30 @@ class SnapshotLoader:
 
     def append_batches(self, files: DataFrame, lines: DataFrame,
                        batch_time: dt.datetime | None = None) -> DataFrame:
-        """Append files one at a time in visiting order, rejecting a whole file
-        that fails validation or repeats a stored (symbol, timestamp).
+        """Append files in visiting order, rejecting a whole file that fails
+        validation or repeats a stored (symbol, timestamp).
 
-        Files already audited or rejected are skipped, so a stopped run
-        resumes where it left off.
+        All pending files are validated and typed in one pass; which of them
+        repeat each other's keys is settled between their keys alone. Files
+        already audited or rejected are skipped, so a stopped run resumes
+        where it left off.
         """
         batch_time = batch_time or utc_now_seconds()
-        done = self._finish_interrupted(self.loaded_files() | self.rejected_files(), batch_time)
-        for name in self._visiting_order(files):
-            if name in done:
-                continue
-            try:
-                typed = self.check_file(files, lines, name)
-            except SnapshotLoadError as err:
-                self._reject(name, str(err), batch_time)
-                continue
-            kept = snapshots.keep_first_lines(typed)
+        visits, accepted = self._judge_pending(files, lines, batch_time)
+        if accepted:
+            kept = cut_lineage(self._kept_lines(files, lines, visits, accepted))
+            keys = kept.select("visit", "symbol", "timestamp").distinct()
             if self.store.exists("raw"):
-                stored = self.store.read("raw").select("symbol", "timestamp")
-                if not kept.join(stored, ["symbol", "timestamp"], "left_semi").isEmpty():
-                    self._reject(name, f"{name}: repeats a stored (symbol, timestamp)", batch_time)
-                    continue
-            rows = _number_lines(kept, ["line_no"], self.max_id("raw") + 1, batch_time, name)
-            self.store.append("raw", rows)
-            self._audit([(name, self.store.read("raw").where(F.col("source_file") == name).count(),
-                          batch_time)])
-        if not self.store.exists("raw"):
-            self.store.write("raw", self.spark.createDataFrame([], RAW_PRICES).withColumn(
-                "source_file", F.lit(None).cast("string")))
-        return self.raw()
+                stored = self.store.read("raw").select("symbol", "timestamp", F.lit(-1).alias("visit"))
+                keys = keys.unionByName(stored)
+            repeating = _repeating_visits(keys)
+            names = {r.visit: r.file_name for r in visits.collect()}
+            self._reject_all([
+                (names[v], f"{names[v]}: repeats a stored (symbol, timestamp)", batch_time) for v in sorted(repeating)
+            ])
+            fresh = [name for visit, name in names.items() if name in accepted and visit not in repeating]
+            self._append_rows(kept.where(F.col("file_name").isin(fresh)), fresh, batch_time)
+        return self._raw_or_empty()
 
     def merge_batches(self, files: DataFrame, lines: DataFrame,
                       batch_time: dt.datetime | None = None) -> DataFrame:
@@ -239,41 +231,49 @@ class SnapshotLoader:
         inserted. Stored rows never change.
         """
         batch_time = batch_time or utc_now_seconds()
+        visits, accepted = self._judge_pending(files, lines, batch_time)
+        if accepted:
+            cols = ["symbol", "timestamp", "price", "volume", "market_cap", "extracted_at", "file_name", "visit", "line_no"]
+            first = self._kept_lines(files, lines, visits, accepted).groupBy("symbol", "timestamp").agg(
+                F.min_by(F.struct(*cols), F.struct("visit", "line_no")).alias("r")
+            ).select("r.*")
+            if self.store.exists("raw"):
+                stored = self.store.read("raw").select("symbol", "timestamp")
+                first = first.join(stored, ["symbol", "timestamp"], "left_anti")
+            self._append_rows(first, accepted, batch_time)
+        return self._raw_or_empty()
+
+    def _judge_pending(self, files: DataFrame, lines: DataFrame,
+                       batch_time: dt.datetime) -> tuple[DataFrame | None, list[str]]:
+        """Place in visiting order of each pending file, and the names of the valid ones.
+
+        Invalid files are recorded with their reasons.
+        """
         done = self._finish_interrupted(self.loaded_files() | self.rejected_files(), batch_time)
         order = [n for n in self._visiting_order(files) if n not in done]
-        if order:
-            visits = self.spark.createDataFrame(
-                list(enumerate(order)), "visit int, file_name string"
-            )
-            pending = files.join(visits, "file_name", "left_semi")
-            verdicts = snapshots.validate_files(pending, lines).collect()
-            accepted = [v.file_name for v in verdicts if v.loadable]
-            self._reject_all([(v.file_name, _why(v), batch_time) for v in verdicts if not v.loadable])
-            if accepted:
-                self._insert_new_keys(files, lines, visits, accepted, batch_time)
-        if not self.store.exists("raw"):
-            self.store.write("raw", self.spark.createDataFrame([], RAW_PRICES).withColumn(
-                "source_file", F.lit(None).cast("string")))
-        return self.raw()
-
-    def _insert_new_keys(self, files, lines, visits, accepted, batch_time) -> None:
+        if not order:
+            return None, []
+        visits = self.spark.createDataFrame(list(enumerate(order)), "visit int, file_name string")
+        own_lines = lines.join(visits, "file_name", "left_semi")
+        verdicts = snapshots.validate_files(files.join(visits, "file_name", "left_semi"), own_lines).collect()
+        self._reject_all([(v.file_name, _why(v), batch_time) for v in verdicts if not v.loadable])
+        return visits, [v.file_name for v in verdicts if v.loadable]
+
+    def _kept_lines(self, files, lines, visits, accepted) -> DataFrame:
+        """Typed lines of the accepted files, the first per file, symbol and time."""
         good = visits.where(F.col("file_name").isin(accepted))
-        # one row per accepted file; broadcast after its size is checked
         checks = snapshots.header_checks(files.join(good, "file_name", "left_semi"))
         typed = snapshots.typed_lines(
             snapshots.unique_lines(lines.join(good, "file_name", "left_semi")), checks
         )
-        kept = snapshots.keep_first_lines(typed).join(good, "file_name")
-        cols = ["symbol", "timestamp", "price", "volume", "market_cap", "extracted_at", "file_name"]
-        first = kept.groupBy("symbol", "timestamp").agg(
-            F.min_by(F.struct(*cols, "visit", "line_no"), F.struct("visit", "line_no")).alias("r")
-        ).select("r.*")
-        if self.store.exists("raw"):
-            stored = self.store.read("raw").select("symbol", "timestamp")
-            first = first.join(stored, ["symbol", "timestamp"], "left_anti")
-        rows = _number_lines(first, ["visit", "line_no"], self.max_id("raw") + 1, batch_time,
-                             F.col("file_name"))
-        self.store.append("raw", rows)
+        return snapshots.keep_first_lines(typed).join(good, "file_name")
+
+    def _append_rows(self, rows: DataFrame, accepted: list[str], batch_time: dt.datetime) -> None:
+        """Append numbered rows to raw, and an audit row per accepted file."""
+        if not accepted:
+            return
+        numbered = _number_lines(rows, ["visit", "line_no"], self.max_id("raw") + 1, batch_time, F.col("file_name"))
+        self.store.append("raw", numbered)
         inserted = {
             r.source_file: r["count"]
             for r in self.store.read("raw").where(F.col("source_file").isin(accepted))
@@ -281,6 +281,32 @@ class SnapshotLoader:
         }
         self._audit([(name, inserted.get(name, 0), batch_time) for name in accepted])
 
+    def _raw_or_empty(self) -> DataFrame:
+        if not self.store.exists("raw"):
+            self.store.write("raw", self.spark.createDataFrame([], RAW_PRICES).withColumn(
+                "source_file", F.lit(None).cast("string")))
+        return self.raw()
+
+
+def _repeating_visits(keys: DataFrame) -> set[int]:
+    """Visits that hold a key of an earlier visit which doesn't itself repeat one.
+
+    ``keys`` has a row per visit and key; visit -1 stands for rows stored before. In
+    each round, visits whose keys have no earlier undecided visit are taken, and all
+    later visits that share a key with them repeat it. The driver gets visits, never keys.
+    """
+    repeating: set[int] = set()
+    while True:
+        left = keys.where(~F.col("visit").isin(list(repeating)))
+        first = left.groupBy("symbol", "timestamp").agg(F.min("visit").alias("first"))
+        behind = left.join(first, ["symbol", "timestamp"]).where(F.col("visit") > F.col("first"))
+        pairs = [(r.visit, r.first) for r in behind.select("visit", "first").distinct().collect()]
+        if not pairs:
+            return repeating
+        waiting = {visit for visit, _ in pairs}
+        taken = {first for _, first in pairs if first not in waiting}
+        repeating |= {visit for visit, first in pairs if first in taken}
+
 
 def _why(verdict) -> str:
     parts = []

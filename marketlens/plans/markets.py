@@ -8,11 +8,14 @@ landed tables registered as views under their names.
 
 from __future__ import annotations
 
-from marketlens.operators import market
+from marketlens.operators import coverage, market
+from marketlens.operators.clusters import asset_clusters
 from marketlens.operators.forecast import return_forecast
 from marketlens.operators.portfolio import min_variance_weights, return_correlation
 from marketlens.plans.ingest import QUOTE_ROWS_CTE_SQL, quotes
+from marketlens.operators.staging import STAGED_PRICES_SQL, stage_prices
 from marketlens.plans.transform import returns, staged
+from marketlens.sources.tables import read_table
 
 # Staged points (symbol, time, id, price) of raw_prices, as a CTE body.
 STAGED_POINTS_CTE_SQL = """
@@ -220,3 +223,67 @@ FROM raw_prices
 WHERE NOT coalesce(price <= 0, false) AND volume > 0
 GROUP BY 1, 2
 """
+
+
+def asset_clusters_job(spark, data_dir):
+    """Peer groups of symbols by return, volatility and drawdown."""
+    return asset_clusters(returns(spark, data_dir))
+
+
+def cap_weighted_index_job(spark, data_dir):
+    return market.cap_weighted_index(staged(spark, data_dir))
+
+
+def backfill_requests_job(spark, data_dir):
+    """Date ranges to request again, per coin."""
+    return coverage.missing_ranges(staged(spark, data_dir), read_table(spark, data_dir, "coin_map"))
+
+
+def quote_staleness_job(spark, data_dir):
+    """How far each quote ran ahead of the prices loaded when it was fetched."""
+    loaded = stage_prices(read_table(spark, data_dir, "raw_prices"), carried=["loaded_at"])
+    return coverage.quote_staleness(quotes(spark, data_dir), loaded)
+
+
+CAP_WEIGHTED_INDEX_SQL = f"""
+WITH staged AS ({STAGED_PRICES_SQL}),
+closes AS (
+  SELECT symbol, CAST(price_timestamp AS DATE) AS day, arg_max(price_usd, (price_timestamp, id)) AS price,
+         arg_max(market_cap_usd, (price_timestamp, id)) AS cap
+  FROM staged GROUP BY 1, 2
+), days AS (
+  SELECT c.day, count(b.symbol) AS members, sum(b.cap * (c.price / b.price - 1)) / sum(b.cap) * 100 AS return_pct
+  FROM closes c LEFT JOIN closes b ON b.symbol = c.symbol AND b.day = c.day - 1 AND b.cap > 0
+  GROUP BY c.day
+)
+SELECT day, members, return_pct, 100 * product(1 + coalesce(return_pct, 0) / 100) OVER (ORDER BY day) AS index_level
+FROM days
+"""
+
+
+BACKFILL_REQUESTS_SQL = "WITH " + STAGED_POINTS_CTE_SQL + """
+, calendar AS (
+  SELECT CAST(unnest(generate_series(min(price_timestamp)::DATE, max(price_timestamp)::DATE, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM staged
+), missing AS (
+  SELECT c.coin_id, c.symbol, d.day FROM coin_map c, calendar d
+  WHERE NOT EXISTS (SELECT 1 FROM staged s WHERE s.symbol = c.symbol AND s.price_timestamp::DATE = d.day)
+), runs AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY coin_id ORDER BY day) AS INTEGER) AS run FROM missing
+)
+SELECT coin_id, symbol, min(day) AS first_missing, max(day) AS last_missing, count(*) AS missing_days
+FROM runs GROUP BY coin_id, symbol, run
+"""
+
+
+QUOTE_STALENESS_SQL = QUOTE_ROWS_CTE_SQL + """
+, staged AS (
+  SELECT upper(trim(symbol, ' ')) AS symbol, date_trunc('second', "timestamp") AS price_timestamp, loaded_at
+  FROM raw_prices WHERE NOT coalesce(price <= 0, false) AND NOT coalesce(volume < 0, false)
+), matched AS (
+  SELECT q.quote_id, q.coin_id, q.symbol, q.fetched_at, max(s.price_timestamp) AS newest_point
+  FROM quotes q LEFT JOIN staged s ON s.symbol = q.symbol AND s.loaded_at <= q.fetched_at
+  GROUP BY ALL
+)
+SELECT *, date_diff('microsecond', newest_point, fetched_at) / 1e6 AS ahead_seconds FROM matched
+"""

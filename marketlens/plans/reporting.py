@@ -6,10 +6,11 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.functions import normalize_symbol
 from marketlens.operators import quality, reports
-from marketlens.operators.returns import bollinger_bands
-from marketlens.operators.returns import returns_with_previous
+from marketlens.operators.returns import bollinger_bands, returns_model, returns_with_previous
 from marketlens.plans.transform import RETURNS_CTE_SQL, returns, staged
 from marketlens.sources.tables import read_table
 
@@ -83,7 +84,9 @@ def volume_surges_job(spark, data_dir):
 
 
 def symbol_returns_job(spark, data_dir, symbol: str = "VLMR", n: int = 10):
-    return reports.symbol_returns(returns(spark, data_dir), symbol, n)
+    # the model runs over this symbol's prices only
+    own = staged(spark, data_dir).where(F.col("symbol") == normalize_symbol(F.lit(symbol)))
+    return reports.symbol_returns(returns_model(own), symbol, n)
 
 
 def trend_crossovers_job(spark, data_dir):

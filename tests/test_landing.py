@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import landing as L
+from marketlens.plans.ingest import EXTRACT_ROWS_CTE_SQL, extract_rows
 from marketlens.plans.layers import LayerStore
-from marketlens.plans.loading import SnapshotLoader, SnapshotLoadError
+from marketlens.plans.loading import SnapshotLoader, SnapshotLoadError, _repeating_visits
+from marketlens.plans.transform import PERFORMANCE_MART_SQL
 from tests.helpers import assert_frames_match, assert_matches_sql, duck
 
 CASES = [
@@ -99,12 +102,50 @@ def test_append_rejects_stored_keys(spark, small_dir, scratch_dir):
     assert again.count() == len(ids)
 
 
-def test_landing_to_mart_and_full_refresh(spark, small_dir):
-    mart = L.landing_to_mart_job(spark, small_dir)
-    assert mart.count() > 0
-    full = L.full_refresh_run_job(spark, small_dir)
-    assert full.count() > 0
-    assert set(full.columns) == set(mart.columns)
+def mart_over(data_dir: str, raw_sql: str):
+    """The mart that DuckDB computes when ``raw_sql`` gives the raw table."""
+    con = duck(data_dir)
+    con.execute(f"CREATE TABLE loaded AS {raw_sql}")
+    con.execute("CREATE OR REPLACE VIEW raw_prices AS SELECT * FROM loaded")
+    return con.execute(PERFORMANCE_MART_SQL).df()
+
+
+def test_landing_to_mart(spark, mid_dir):
+    found = L.landing_to_mart_job(spark, mid_dir).toPandas()
+    assert_frames_match(found, mart_over(mid_dir, L.LOAD_LATEST_SNAPSHOT_ROWS_SQL), ["symbol"])
+
+
+def test_full_refresh(spark, mid_dir):
+    raw = EXTRACT_ROWS_CTE_SQL + """
+    SELECT row_number() OVER (ORDER BY "timestamp", symbol, response_id, point_index) AS id, * FROM extract
+    QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp" ORDER BY response_id, point_index) = 1
+    """
+    found = L.full_refresh_run_job(spark, mid_dir).toPandas()
+    assert len(found) and (found.return_days > 0).all()
+    assert_frames_match(found, mart_over(mid_dir, raw), ["symbol"])
+
+
+def test_refresh_without_rows_changes_nothing(spark, small_dir, scratch_dir):
+    store = LayerStore(spark, scratch_dir)
+    rows = extract_rows(spark, small_dir)
+    L.full_refresh(store, rows)
+    before = {name: store.path(name) for name in store.tables()}
+    assert L.full_refresh(store, rows.limit(0)) is None
+    assert {name: store.path(name) for name in store.tables()} == before
+
+
+def test_files_that_repeat_keys(spark):
+    rng = random.Random(4)
+    for _ in range(6):
+        held = [{rng.randrange(40) for _ in range(rng.randrange(5))} for _ in range(14)]
+        stored, repeating = {3, 4}, set()
+        for visit, keys in enumerate(held):
+            if keys & stored:
+                repeating.add(visit)
+            else:
+                stored |= keys
+        rows = [(visit, str(key), 0) for visit, keys in enumerate(held) for key in keys] + [(-1, "3", 0), (-1, "4", 0)]
+        assert _repeating_visits(spark.createDataFrame(rows, "visit int, symbol string, timestamp int")) == repeating
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
