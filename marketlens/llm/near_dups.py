@@ -6,15 +6,17 @@ tokens: similar sets agree on a token with a probability equal to their
 similarity, so they tend to follow the same paths. A node that has become
 small is compared exhaustively, on full sets; a larger one branches again.
 
-Equal sets are one member throughout. A node that stays large after the last
-level holds a dense group of near copies: its members are compared in blocks
-that share a pivot, and only members that remain outside the node's main
-component are then compared with all the others.
+Equal sets are one member throughout. A node whose members mostly stay together
+when they branch, or that is still large after the last level, holds a dense group
+of near copies: its members are compared in blocks that share a pivot, and only
+members that remain outside the node's main component are then compared with all
+the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ TREES = 10
 LEVELS = 4
 # nodes of up to this many members are compared exhaustively
 NODE_MEMBERS = 64
+# a node that keeps this share of its parent's members isn't branched again
+DENSE_SHARE = 0.75
 # pairs that agree on fewer tokens are at the limit with a chance below 1e-5
 MIN_EQUAL_TOKENS = 32
 
@@ -93,9 +97,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sized(members: DataFrame) -> DataFrame:
-    """Members of the nodes that hold at least two, with the node's size."""
-    sizes = members.groupBy("node").agg(F.count("*").alias("members")).where("members > 1")
-    return members.join(sizes, "node")
+    """Members of the nodes that hold at least two, with the node's size and density."""
+    sizes = members.groupBy("node").agg(F.count("*").alias("members"), F.max("parent_members").alias("before"))
+    dense = F.col("members") >= DENSE_SHARE * F.col("before")
+    return members.drop("parent_members").join(
+        sizes.where("members > 1").select("node", "members", dense.alias("dense")), "node"
+    )
 
 
 def _token(position) -> F.Column:
@@ -109,9 +116,11 @@ def _branch(parents: DataFrame, reps: DataFrame) -> DataFrame:
     similarity limit shares one child on average.
     """
     picks = F.expr("CASE WHEN pmod(node, 3) = 0 THEN array(0, 1) ELSE array(0) END")
-    chosen = parents.join(reps, "rep").select("rep", "tokens", "node", F.explode(picks).alias("pick"))
+    chosen = parents.join(reps, "rep").select("rep", "tokens", "node", "members", F.explode(picks).alias("pick"))
     position = F.pmod(F.xxhash64("node", "pick"), F.lit(TOKENS))
-    return chosen.select(F.xxhash64("node", "pick", _token(position)).alias("node"), "rep").distinct()
+    return chosen.select(
+        F.xxhash64("node", "pick", _token(position)).alias("node"), "rep", F.col("members").alias("parent_members")
+    ).dropDuplicates(["node", "rep"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,16 +306,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     roots = reps.select("rep", "tokens", trees)
-    nodes = roots.select(F.xxhash64("tree", _token(F.col("tree"))).alias("node"), "rep")
-    small = None
+    nodes = roots.select(
+        F.xxhash64("tree", _token(F.col("tree"))).alias("node"), "rep", F.lit(None).cast("long").alias("parent_members")
+    )
+    compact, dense = [], []
     for level in range(LEVELS + 1):
         nodes = keep(_sized(nodes), "near_dups_nodes")
-        compact = nodes.where(F.col("members") <= NODE_MEMBERS).select("node", "rep")
-        small = compact if small is None else small.unionByName(compact)
-        dense = nodes.where(F.col("members") > NODE_MEMBERS)
-        if level == LEVELS or dense.isEmpty():
+        compact.append(nodes.where(F.col("members") <= NODE_MEMBERS).select("node", "rep"))
+        large = nodes.where(F.col("members") > NODE_MEMBERS)
+        settled = F.lit(level == LEVELS) | F.coalesce("dense", F.lit(False))
+        dense.append(large.where(settled).select("node", "rep", "members"))
+        large = large.where(~settled)
+        if large.isEmpty():
             break
-        nodes = _branch(dense.select("node", "rep"), reps)
+        nodes = _branch(large, reps)
+    small, dense = reduce(DataFrame.unionByName, compact), reduce(DataFrame.unionByName, dense)
     bundles = (
         small.join(reps.select("rep", "tokens"), "rep")
         .repartition("node")
@@ -345,13 +359,14 @@ def one_per_group(documents: DataFrame) -> DataFrame:
     key = ["doc_id", "_text_key"]
     rows = documents.withColumn("_text_key", F.xxhash64("text"))
     judged = near_duplicates(documents).withColumnRenamed("text_key", "_text_key").where("doc_id IS NOT NULL")
-    fates = keep(
-        judged.groupBy(*key).agg(F.min("kept").alias("kept"), F.count("*").alias("copies")).where("NOT kept OR copies > 1"),
-        "near_dups_fates",
-    )
-    single = rows.join(fates, key, "left_anti")
-    repeated = rows.join(fates.where("kept"), key, "left_semi").dropDuplicates(key)
-    return single.unionByName(repeated).select(documents.columns)
+    fates = keep(judged.groupBy(*key).agg(F.min("kept").alias("kept"), F.count("*").alias("copies")), "near_dups_fates")
+    # the texts are sorted once, at every size of the table
+    left = rows.hint("merge").join(fates.where("NOT kept").select(*key), key, "left_anti")
+    if not fates.where("kept AND copies > 1").isEmpty():
+        # rows without an id each have a number of their own
+        number = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+        left = left.withColumn("_number", number).dropDuplicates([*key, "_number"])
+    return left.select(documents.columns)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
