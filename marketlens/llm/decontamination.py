@@ -77,6 +77,11 @@ def _inner_blanks(values: Column) -> Column:
     return F.length(text) - F.length(F.translate(text, "\u0004", ""))
 
 
+def _hashes(words: Column) -> Column:
+    """Each word's hash, so that a word is hashed once however many windows hold it."""
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _templates(text: Column) -> Column:
     """One row for each of the two templates, with and without placeholders for names."""
     return F.explode(F.array(*(
@@ -84,10 +89,13 @@ def _templates(text: Column) -> Column:
     )))
 
 
-def _windows(words: Column) -> Column:
-    last = F.size(words) - WINDOW_WORDS
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, WINDOW_WORDS)))
+def _windows(hashes: Column) -> Column:
+    """A hash for every run of ``WINDOW_WORDS`` words, from the words' hashes."""
+    count = F.greatest(F.size(hashes) - WINDOW_WORDS + 1, F.lit(0))
+    runs = F.slice(hashes, 1, count)
+    for shift in range(1, WINDOW_WORDS):
+        runs = F.zip_with(runs, F.slice(hashes, shift + 1, count), lambda run, word: F.xxhash64(run, word))
+    return runs
 
 
 def _aligned() -> Column:
@@ -145,10 +153,15 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .distinct(),
         "leaks_items",
     ).withColumn("item_key", F.xxhash64("item_id", "item_words", "names"))
-    wanted = items.select("item_key", "names", F.size("item").alias("length"), F.posexplode(_windows(F.col("item"))).alias("item_at", "window"))
-
-    words = texts.select("text_key", _templates(F.col("text")).alias("template"))
-    windows = words.select("text_key", "template.names", F.posexplode(_windows(F.col("template.words"))).alias("doc_at", "window"))
+    wanted = items.select("item_key", "names", "item", F.posexplode(_windows(_hashes(F.col("item")))).alias("item_at", "window"))
+    # placeholders alone say nothing: tables of numbers would match everywhere
+    literal = F.exists(F.slice("item", F.col("item_at") + 1, WINDOW_WORDS), lambda word: ~word.rlike("[\x01\x02]"))
+    wanted = wanted.where(literal).drop("item")
+
+    words = texts.select("text_key", F.explode(F.array(*(
+        F.struct(F.lit(names).alias("names"), _hashes(template(F.col("text"), names)).alias("hashes")) for names in (True, False)
+    ))).alias("template"))
+    windows = words.select("text_key", "template.names", F.posexplode(_windows(F.col("template.hashes"))).alias("doc_at", "window"))
     start = (F.col("doc_at") - F.col("item_at")).alias("start")
     places = (
         windows.join(wanted, ["window", "names"])

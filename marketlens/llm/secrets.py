@@ -146,9 +146,9 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     )
     none = F.array().cast(_FINDINGS)
     return (
-        versions.join(found, F.col("_blob") == F.col("blob"), "left")
+        versions.join(found.withColumnRenamed("blob", "_blob"), "_blob", "left")
         .withColumn("findings", F.coalesce("findings", none))
-        .drop("_blob", "blob")
+        .drop("_blob")
     )
 
 
@@ -174,17 +174,19 @@ def redacted(text: Column, findings: Column) -> Column:
 
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
-    """``documents`` with the secrets in ``text`` replaced and ``n_chars`` brought up to date.
+    """``documents`` with the secrets in ``text`` replaced and ``n_chars``, if any, brought up to date.
 
-    Rows without secrets are returned as they are.
+    Rows without secrets are returned as they are, and so are all other columns.
     """
-    found = scan_versions(documents, new_run_folder(documents.sparkSession, "secrets_ledger"))
+    # the row travels as one value, so that its columns can have any name
+    rows = documents.select("text", F.struct("*").alias("_row"))
+    found = scan_versions(rows, new_run_folder(documents.sparkSession, "secrets_ledger"))
     clean = F.size("findings") == 0
-    text = F.when(clean, F.col("text")).otherwise(redacted(F.col("text"), F.col("findings")))
-    changed = found.withColumn("text", text).withColumn(
-        "n_chars", F.when(clean, F.col("n_chars")).otherwise(F.length("text"))
-    )
-    return changed.select(documents.columns)
+    changed = found.withColumn("text", F.when(clean, F.col("text")).otherwise(redacted(F.col("text"), F.col("findings"))))
+    columns = {c: F.col("_row")[c] for c in documents.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(clean, columns["n_chars"]).otherwise(F.length("text"))
+    return changed.select(*[value.alias(name) for name, value in columns.items()])
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ compared exactly. Equal vectors are one member throughout.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -150,8 +150,8 @@ def _near_blocks(blocks: DataFrame) -> DataFrame:
     pairs = blocks.sparkSession.range(1).select(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
     for level in reversed(range(levels)):
         node = F.shiftright("block", level * FAN_OUT_BITS)
-        bounds = [F.min(F.col("low")[k]).alias(f"low{k}") for k in range(BOX_DIRECTIONS)]
-        bounds += [F.max(F.col("high")[k]).alias(f"high{k}") for k in range(BOX_DIRECTIONS)]
+        bounds = [F.min(F.get("low", F.lit(k))).alias(f"low{k}") for k in range(BOX_DIRECTIONS)]
+        bounds += [F.max(F.get("high", F.lit(k))).alias(f"high{k}") for k in range(BOX_DIRECTIONS)]
         boxes = blocks.groupBy(node.alias("node")).agg(*bounds)
         sides = []
         for side in "ab":
@@ -174,6 +174,11 @@ def _near_blocks(blocks: DataFrame) -> DataFrame:
     return pairs
 
 
+def _by_rows(matrix: np.ndarray, work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """``work`` over a few rows at a time, as its numbers take more room than the flags."""
+    return np.concatenate([work(matrix[low:low + 256]) for low in range(0, max(1, len(matrix)), 256)])
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact cosines of a pair of blocks: per vector its links and a connected partner."""
 
@@ -205,17 +210,17 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a_label, b_label = a_ids[rows], b_ids[columns]
             while core.size:
                 top = np.iinfo(np.int64).max
-                new_a = np.minimum(a_label, np.where(core, b_label[None, :], top).min(axis=1))
-                new_b = np.minimum(b_label, np.where(core, new_a[:, None], top).min(axis=0))
+                new_a = np.minimum(a_label, _by_rows(core, lambda part: np.where(part, b_label, top).min(axis=1)))
+                new_b = np.minimum(b_label, _by_rows(core.T, lambda part: np.where(part, new_a, top).min(axis=1)))
                 if same:
                     new_a = new_b = np.minimum(new_a, new_b)
                 done = (new_a == a_label).all() and (new_b == b_label).all()
                 a_label, b_label = new_a, new_b
                 if done:
                     break
-            found = [(a_ids[rows], core @ b_copies[columns], a_label)]
+            found = [(a_ids[rows], _by_rows(core, lambda part: part @ b_copies[columns]), a_label)]
             if not same:
-                found.append((b_ids[columns], a_copies[rows] @ core, b_label))
+                found.append((b_ids[columns], _by_rows(core.T, lambda part: part @ a_copies[rows]), b_label))
             for ids, links, label in found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids.astype(np.int64)), pa.array(links.astype(np.int64)), pa.array(label.astype(np.int64))],
@@ -251,7 +256,7 @@ def vector_links(embeddings: DataFrame) -> DataFrame:
         "vectors_classes",
     )
     placed = _placed(classes.select("class_id", "copies", "vector"), _principal_directions(classes))
-    order = [F.size("vector"), *(F.col("cell")[k] for k in range(GRID_DIRECTIONS)), F.col("class_id")]
+    order = [F.size("vector"), *(F.get("cell", F.lit(k)) for k in range(GRID_DIRECTIONS)), F.col("class_id")]
     packed = keep(
         placed.repartitionByRange(*order)
         .sortWithinPartitions(*order)

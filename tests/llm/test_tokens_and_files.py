@@ -143,6 +143,12 @@ def test_vector_links(spark, monkeypatch):
     assert found[None].kept and found[None].n_links == 0 and linked.sum() > 200
 
 
+def test_vectors_of_two_dimensions(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.99, 0.01]), (3, [0.0, 1.0]), (4, [-1.0, 0.0]), (5, [0.1])]
+    found = vectors.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {row.vec_id: row.component_id for row in found} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5}
+
+
 def test_fluent_text_scores_higher(spark):
     rng = np.random.default_rng(1)
     cycle = [f"w{i}" for i in range(40)]
