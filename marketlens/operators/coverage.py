@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import seconds_between
+from marketlens.functions import normalize_symbol, quality_flag, seconds_between
 from marketlens.operators.series import greatest_until
 
 
@@ -39,6 +39,32 @@ def missing_ranges(staged: DataFrame, coin_map: DataFrame) -> DataFrame:
     )
 
 
+def recovered_prices(missing: DataFrame, extracted: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Prices on missing dates that some landed response or snapshot file already holds.
+
+    ``missing`` has the ranges of :func:`missing_ranges`, ``extracted`` rows of price-history
+    responses, ``scanned`` typed snapshot lines. All valid points of a missing date are
+    taken, each from the candidate extracted last; of equal ones a response goes before a
+    file, and the earlier row before the later.
+    """
+    days = missing.select("symbol", F.explode(F.sequence("first_missing", "last_missing")).alias("day")).distinct()
+    values = ["timestamp", "price", "volume", "market_cap", "extracted_at"]
+    symbol = normalize_symbol("symbol").alias("symbol")
+    responses = extracted.select(
+        symbol, *values, F.lit("response").alias("source"), F.struct("response_id", "point_index").alias("_row"))
+    lines = scanned.select(symbol, *values, F.lit("file").alias("source"), F.struct("file_name", "line_no").alias("_line"))
+    valid = F.col("price").isNotNull() & (quality_flag("price", "volume") == "valid")
+    candidates = (
+        responses.unionByName(lines, allowMissingColumns=True)
+        .where(valid)
+        .withColumn("day", F.to_date("timestamp"))
+        .join(days, ["symbol", "day"], "left_semi")
+    )
+    age = F.timestamp_diff("MICROSECOND", F.col("extracted_at"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    best = F.min_by(F.struct(*values[1:], "source"), F.struct(age, F.col("source") == "file", "_row", "_line"))
+    return candidates.groupBy("symbol", "timestamp").agg(best.alias("best")).select("symbol", "timestamp", "best.*")
+
+
 def quote_staleness(quotes: DataFrame, staged: DataFrame) -> DataFrame:
     """Per quote, the newest staged point that had been loaded when the quote was fetched.
 

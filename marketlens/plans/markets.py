@@ -8,13 +8,19 @@ landed tables registered as views under their names.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from marketlens.operators import coverage, market
 from marketlens.operators.clusters import asset_clusters
 from marketlens.operators.forecast import return_forecast
 from marketlens.operators.portfolio import min_variance_weights, return_correlation
-from marketlens.plans.ingest import QUOTE_ROWS_CTE_SQL, quotes
+from marketlens.plans.ingest import EXTRACT_ROWS_CTE_SQL, QUOTE_ROWS_CTE_SQL, extract_rows, quotes
+from marketlens.plans.landing import SNAPSHOT_SCAN_SQL
+from marketlens.plans.layers import LayerStore
 from marketlens.operators.staging import STAGED_PRICES_SQL, stage_prices
 from marketlens.plans.transform import returns, staged
+from marketlens.session import cut_lineage, new_run_folder
+from marketlens.sources.snapshots import scan_lines
 from marketlens.sources.tables import read_table
 
 # Staged points (symbol, time, id, price) of raw_prices, as a CTE body.
@@ -239,6 +245,24 @@ def backfill_requests_job(spark, data_dir):
     return coverage.missing_ranges(staged(spark, data_dir), read_table(spark, data_dir, "coin_map"))
 
 
+def gap_recovery_job(spark, data_dir):
+    """Recover missing dates' prices from what has landed.
+
+    The recovered rows and the ranges that must still be requested are written as tables.
+    """
+    store = LayerStore(spark, new_run_folder(spark, "gap_recovery"))
+    coins = read_table(spark, data_dir, "coin_map")
+    known = cut_lineage(staged(spark, data_dir).select("symbol", "price_timestamp"))
+    scanned, _, _ = scan_lines(*(read_table(spark, data_dir, name) for name in ("snapshot_files", "snapshot_lines")))
+    missing = coverage.missing_ranges(known, coins)
+    recovered = store.write(
+        "recovered", coverage.recovered_prices(missing, extract_rows(spark, data_dir), scanned)
+    )
+    now_known = known.unionByName(recovered.select("symbol", F.col("timestamp").alias("price_timestamp")))
+    store.write("still_missing", coverage.missing_ranges(now_known, coins))
+    return recovered
+
+
 def quote_staleness_job(spark, data_dir):
     """How far each quote ran ahead of the prices loaded when it was fetched."""
     loaded = stage_prices(read_table(spark, data_dir, "raw_prices"), carried=["loaded_at"])
@@ -276,6 +300,30 @@ FROM runs GROUP BY coin_id, symbol, run
 """
 
 
+GAP_RECOVERY_SQL = EXTRACT_ROWS_CTE_SQL + f"""
+, scanned AS ({SNAPSHOT_SCAN_SQL}),
+requests AS ({BACKFILL_REQUESTS_SQL}),
+candidates AS (
+  SELECT upper(trim(symbol, ' ')) AS symbol, "timestamp", price, volume, market_cap, extracted_at, 'response' AS source,
+         response_id, point_index, NULL AS file_name, NULL AS line_no
+  FROM extract
+  UNION ALL
+  SELECT upper(trim(symbol, ' ')), "timestamp", price, volume, market_cap, extracted_at, 'file', NULL, NULL, file_name, line_no
+  FROM scanned
+)
+SELECT symbol, "timestamp", price, volume, market_cap, extracted_at, source
+FROM candidates c
+WHERE price > 0 AND coalesce(volume >= 0, true) AND EXISTS (
+  SELECT 1 FROM requests r
+  WHERE r.symbol = c.symbol AND CAST(c."timestamp" AS DATE) BETWEEN r.first_missing AND r.last_missing
+)
+QUALIFY row_number() OVER (
+  PARTITION BY symbol, "timestamp"
+  ORDER BY extracted_at DESC, source DESC, response_id, point_index, file_name, line_no
+) = 1
+"""
+
+
 QUOTE_STALENESS_SQL = QUOTE_ROWS_CTE_SQL + """
 , staged AS (
   SELECT upper(trim(symbol, ' ')) AS symbol, date_trunc('second', "timestamp") AS price_timestamp, loaded_at

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.functions import seconds_between
 from marketlens.functions.columns import wall_time
@@ -21,7 +22,7 @@ from marketlens.plans.loading import SnapshotLoader
 from marketlens.session import cut_lineage, new_run_folder
 from marketlens.sources import payloads
 from marketlens.sources.tables import read_table
-from marketlens.schemas import EXTRACT_ROWS, RAW_PRICES
+from marketlens.schemas import EXTRACT_ROWS, RAW_PRICES, STAGED_PRICES
 from marketlens.fs import path_exists
 from marketlens.streaming.incremental import IncrementalReturns, split_by_id_rank
 from marketlens.streaming.sources import landed_stream, run_to_completion
@@ -176,7 +177,7 @@ def stream_late_quarantine_job(
     ``newest_before`` is the greatest timestamp over all rows with a smaller
     id, however the files arrive: a batch judges its own rows and again all
     stored rows from its smallest id on, which are none when ids keep rising.
-    The newest judgement of a row counts.
+    The newest judgement of a row counts, here and in ``staged_in_time``.
     """
     root = _root(spark, "stream_late_quarantine", state_root)
     raw = landed_stream(spark, data_dir, "raw_prices", max_files_per_trigger)
@@ -212,7 +213,12 @@ def stream_late_quarantine_job(
     return _newest_judgement(spark, root, "quarantine", schema)
 
 
-def _newest_judgement(spark, root: str, table: str, schema: str) -> DataFrame:
+def staged_in_time(spark, state_root: str) -> DataFrame:
+    """The rows that ``stream_late_quarantine_job`` staged under ``state_root``."""
+    return _newest_judgement(spark, state_root.rstrip("/"), "staging", STAGED_PRICES)
+
+
+def _newest_judgement(spark, root: str, table: str, schema: str | StructType) -> DataFrame:
     """Rows of ``table`` that no later batch has judged again."""
     if not path_exists(spark, f"{root}/judged_from"):
         return spark.createDataFrame([], schema)

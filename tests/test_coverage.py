@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.operators import clusters, coverage, market
 from marketlens.operators.series import greatest_until
@@ -16,7 +17,7 @@ from tests.helpers import assert_matches_sql
 @pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
 @pytest.mark.parametrize("name, key", [
     ("cap_weighted_index", ["day"]), ("backfill_requests", ["coin_id", "first_missing"]),
-    ("quote_staleness", ["quote_id", "coin_id"]),
+    ("quote_staleness", ["quote_id", "coin_id"]), ("gap_recovery", ["symbol", "timestamp"]),
 ])
 def test_matches_sql(spark, request, folder, name, key):
     data_dir = request.getfixturevalue(folder)
@@ -40,6 +41,27 @@ def test_missing_ranges(spark):
     assert coverage.missing_ranges(staged.limit(0), coins).count() == 0
 
 
+def test_recovered_prices(spark):
+    known = prices(spark, [("A", 1, 1, 1), ("A", 5, 1, 1)])
+    missing = coverage.missing_ranges(known, spark.createDataFrame([("a", "A"), ("a2", "A")], "coin_id string, symbol string"))
+
+    def at(day, hour=0):
+        return dt.datetime(2024, 5, day, hour)
+
+    # invented candidates on known and missing days, with equal and different times of extraction
+    extracted = spark.createDataFrame(
+        [(1, 0, "A", at(2), 2.0, 1.0, at(9)), (2, 0, "A", at(2), 3.0, 1.0, at(9)), (2, 1, "A", at(5), 9.0, 1.0, at(9)),
+         (2, 2, "A", at(3), None, 1.0, at(9)), (2, 3, "A", at(3, 1), 4.0, -1.0, at(9)), (2, 4, "B", at(3), 4.0, 1.0, at(9))],
+        "response_id long, point_index int, symbol string, timestamp timestamp_ntz, price double, volume double, extracted_at timestamp_ntz",
+    ).withColumn("market_cap", F.lit(0.0))
+    scanned = spark.createDataFrame(
+        [("f", 1, " a", at(2), 5.0, None, at(9)), ("f", 2, "a", at(4), 6.0, None, at(8)), ("g", 1, "A", at(4), 7.0, 0.0, at(9))],
+        "file_name string, line_no long, symbol string, timestamp timestamp_ntz, price double, volume double, extracted_at timestamp_ntz",
+    ).withColumn("market_cap", F.lit(0.0))
+    found = coverage.recovered_prices(missing, extracted, scanned).orderBy("timestamp").collect()
+    assert [(row.timestamp.day, row.price, row.source) for row in found] == [(2, 2.0, "response"), (4, 7.0, "file")]
+
+
 def test_greatest_until_across_slices(spark):
     rng = np.random.default_rng(1)
     left = [(n, "k" if n % 5 else "other", int(t)) for n, t in enumerate(rng.integers(0, 100, 200))]

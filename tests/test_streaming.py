@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators.staging import stage_prices
 from marketlens.plans import ingest, landing, transform
 from marketlens.sources import payloads
 from marketlens.streaming import jobs as S
@@ -105,6 +106,9 @@ def test_stream_late_quarantine(spark, small_dir, scratch_dir, arrival):
     newest = raw["timestamp"].cummax().shift(1)
     late = raw[(newest - raw["timestamp"]).dt.total_seconds() > 86_400]
     assert sorted(got.id) == sorted(late.id)
+    on_time = stage_prices(spark.read.parquet(f"{small_dir}/raw_prices.parquet")).where(~F.col("id").isin(late.id.tolist()))
+    staged = S.staged_in_time(spark, os.path.join(scratch_dir, "state"))
+    assert sorted(row.id for row in staged.collect()) == sorted(row.id for row in on_time.collect())
 
 
 def test_stream_returns(spark, small_dir, scratch_dir):
