@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from marketlens.params import DEFAULT_MART_PARAMS, MartParams
 from marketlens.schemas import MART_COLUMNS
 
 
-def performance_mart(returns: DataFrame, params: MartParams = DEFAULT_MART_PARAMS) -> DataFrame:
-    """One row per symbol with returns.
+def performance_mart(
+    returns: DataFrame, params: MartParams = DEFAULT_MART_PARAMS, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per symbol with returns, or per symbol and value of the columns ``by``.
 
     Total return compounds the log returns, ``(exp(sum r) - 1) * 100``, rounded
     to 2 places; the average daily log return is rounded to 6 places; labels
@@ -19,7 +23,7 @@ def performance_mart(returns: DataFrame, params: MartParams = DEFAULT_MART_PARAM
     partial sums before the shuffle and a hot symbol costs one row per task.
     """
     r = F.col("log_return")
-    per_symbol = returns.groupBy("symbol").agg(
+    per_symbol = returns.groupBy(*by, "symbol").agg(
         F.count(F.lit(1)).alias("return_days"),
         F.sum(r).alias("_log_sum"),
         F.avg(r).alias("_mean_r"),
@@ -27,6 +31,7 @@ def performance_mart(returns: DataFrame, params: MartParams = DEFAULT_MART_PARAM
     )
     total = (F.exp(F.col("_log_sum")) - 1) * 100
     return per_symbol.select(
+        *by,
         "symbol",
         F.round(total, 2).alias("total_return_pct"),
         growth_category(total, params).alias("growth_category"),
@@ -34,7 +39,7 @@ def performance_mart(returns: DataFrame, params: MartParams = DEFAULT_MART_PARAM
         F.round(F.col("_mean_r"), 6).alias("avg_daily_return"),
         risk_level("high_risk_days", "return_days", params).alias("risk_level"),
         F.col("return_days").cast("long").alias("return_days"),
-    ).select(*MART_COLUMNS)
+    ).select(*by, *MART_COLUMNS)
 
 
 def performance_leaderboard(mart: DataFrame) -> DataFrame:

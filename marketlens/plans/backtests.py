@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import backtests
+from marketlens.operators import backtests, rebalancing
+from marketlens.operators.market import daily_close
 from marketlens.operators.returns import returns_with_previous
 from marketlens.plans.layers import LayerStore
 from marketlens.plans.transform import RETURNS_CTE_SQL, staged
@@ -26,6 +27,16 @@ def signal_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.signal_backtest(returns_with_previous(staged(spark, data_dir)))
 
 
+def portfolio_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-variance portfolios against equal weights, month by month; the weights are written aside."""
+    store = LayerStore(spark, new_run_folder(spark, "portfolio_backtest"))
+    daily = cut_lineage(daily_close(staged(spark, data_dir)).select("symbol", "day", "close_price"))
+    found = rebalancing.held_returns(daily, store.write("weights", rebalancing.monthly_weights(daily)))
+    return found.select(
+        "month", "symbols", "optimized_return_pct", "optimized_volatility_pct", "equal_return_pct", "equal_volatility_pct"
+    )
+
+
 VAR_CALIBRATION_SQL = RETURNS_CTE_SQL + """
 , levels(confidence_level, factor) AS (
   VALUES (0.9::DOUBLE, 1.2815515655446004::DOUBLE), (0.95, 1.645), (0.975, 1.959963984540054), (0.99, 2.326),

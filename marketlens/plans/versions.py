@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.versions import VERSION_COLUMNS, merge_versions, reported_prices
+from marketlens.operators.mart import MART_SQL_TAIL, performance_mart
+from marketlens.operators.versions import (
+    VERSION_COLUMNS,
+    known_prices,
+    known_returns,
+    merge_versions,
+    reported_prices,
+)
 from marketlens.plans.landing import SNAPSHOT_SCAN_SQL
 from marketlens.plans.layers import LayerStore
 from marketlens.session import new_run_folder
@@ -63,6 +70,13 @@ def price_history_versions_job(spark: SparkSession, data_dir: str, table_root: s
     )
 
 
+def mart_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The performance mart as it stood at each month's end, from the snapshot files of that time."""
+    files = read_table(spark, data_dir, "snapshot_files")
+    scanned, _, _ = scan_lines(files, read_table(spark, data_dir, "snapshot_lines"))
+    return performance_mart(known_returns(known_prices(scanned, files)), by=["month"])
+
+
 PRICE_HISTORY_VERSIONS_SQL = f"""
 WITH scanned AS ({SNAPSHOT_SCAN_SQL}),
 reports AS (
@@ -76,3 +90,25 @@ SELECT symbol, "timestamp", CAST(row_number() OVER point AS BIGINT) AS version,
        modified_at AS valid_from, lead(modified_at) OVER point AS valid_to
 FROM changes WINDOW point AS (PARTITION BY symbol, "timestamp" ORDER BY modified_at, file_name)
 """
+
+
+MART_HISTORY_SQL = f"""
+WITH scanned AS ({SNAPSHOT_SCAN_SQL}),
+reports AS (
+  SELECT upper(trim(s.symbol, ' ')) AS symbol, s."timestamp", s.price, s.volume, s.line_no, s.file_name, f.modified_at
+  FROM scanned s JOIN snapshot_files f USING (file_name)
+), months AS (
+  SELECT CAST(unnest(generate_series(
+    date_trunc('month', min(modified_at)), date_trunc('month', max(modified_at)), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM reports
+), known AS (
+  SELECT * FROM months JOIN reports ON modified_at < month + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY month, symbol, "timestamp" ORDER BY modified_at DESC, file_name DESC, line_no) = 1
+), returns AS (
+  SELECT month, symbol, ln(price / lag(price) OVER (PARTITION BY month, symbol ORDER BY "timestamp")) AS log_return
+  FROM known WHERE price > 0 AND NOT coalesce(volume < 0, false)
+  QUALIFY log_return IS NOT NULL
+)
+""" + MART_SQL_TAIL.replace("SELECT symbol", "SELECT month, symbol").replace("BY symbol", "BY month, symbol") + """
+SELECT * FROM mart
+"""

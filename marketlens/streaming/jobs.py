@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from marketlens.functions import seconds_between
 from marketlens.functions.columns import wall_time
+from marketlens.operators.alerts import ALERTS, price_alerts
 from marketlens.operators.series import with_max_before
 from marketlens.operators.staging import stage_prices
 from marketlens.plans.layers import LayerStore
@@ -150,6 +151,68 @@ def stream_latest_quotes_job(spark, data_dir, state_root=None, max_files_per_tri
     return store.read("latest_quotes").select("coin_id", *[F.col(f"q.{c}").alias(c) for c in cols])
 
 
+def stream_price_alerts_job(
+    spark, data_dir, state_root=None, max_files_per_trigger=None, threshold_pct: float = 5.0
+):
+    """Alert when a coin's quoted price has moved more than ``threshold_pct`` percent since its last alert.
+
+    Each batch goes on from the coins' last base prices. If quotes arrive that are older
+    than some already seen, their coins are followed again from the start, and these
+    alerts replace the earlier ones.
+    """
+    root = _root(spark, "stream_price_alerts", state_root)
+    raw = landed_stream(spark, data_dir, "quote_payloads", max_files_per_trigger)
+    coin_map = read_table(spark, data_dir, "coin_map")
+    place = F.struct("fetched_at", "quote_id")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        priced = payloads.quote_rows(batch, coin_map).where(F.col("price_usd") > 0)
+        priced.select("coin_id", "symbol", "fetched_at", "quote_id", "price_usd").write.mode("overwrite").parquet(
+            f"{root}/quotes/batch={batch_id}"
+        )
+        quotes = spark.read.parquet(f"{root}/quotes").where(F.col("batch") <= batch_id)
+        coins = quotes.where(F.col("batch") == batch_id).groupBy("coin_id").agg(
+            F.min(place).alias("first"), F.max(place).alias("last")
+        )
+        known = _read_batches_before(spark, f"{root}/coins", _ALERT_STATE, batch_id).groupBy("coin_id").agg(
+            F.max_by(F.struct("base", "last"), "batch").alias("known")
+        )
+        again = F.coalesce(F.col("first") < F.col("known.last"), F.lit(False))
+        coins = cut_lineage(coins.join(known, "coin_id", "left").select(
+            "coin_id",
+            again.alias("again"),
+            F.when(~again, F.col("known.base")).alias("base"),
+            F.greatest("last", "known.last").alias("last"),
+        ))
+        due = quotes.join(coins.drop("last"), "coin_id").where(F.col("again") | (F.col("batch") == batch_id))
+        due = cut_lineage(due.drop("batch", "again"))
+        alerts = cut_lineage(price_alerts(due, threshold_pct))
+        alerts.write.mode("overwrite").parquet(f"{root}/alerts/batch={batch_id}")
+        first_price = due.groupBy("coin_id").agg(F.min_by("price_usd", place).alias("first_price"))
+        alerted = alerts.groupBy("coin_id").agg(F.max_by("price_usd", place).alias("alerted"))
+        coins.join(first_price, "coin_id").join(alerted, "coin_id", "left").select(
+            "coin_id", F.coalesce("alerted", "base", "first_price").alias("base"), "last", "again"
+        ).write.mode("overwrite").parquet(f"{root}/coins/batch={batch_id}")
+
+    run_to_completion(raw, f"{root}/checkpoint", batch=fold)
+    if not path_exists(spark, f"{root}/alerts"):
+        return spark.createDataFrame([], ALERTS)
+    restarts = spark.read.parquet(f"{root}/coins").where("again").groupBy("coin_id").agg(F.max("batch").alias("_from"))
+    alerts = spark.read.parquet(f"{root}/alerts").join(restarts, "coin_id", "left")
+    current = alerts.where(F.col("_from").isNull() | (F.col("batch") >= F.col("_from")))
+    return current.select("quote_id", "coin_id", "symbol", "fetched_at", "price_usd", "base_price", "change_pct")
+
+
+_ALERT_STATE = "coin_id string, base double, last struct<fetched_at:timestamp_ntz,quote_id:bigint>, again boolean, batch int"
+
+
+def _read_batches_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Rows that the batches before ``batch_id`` have written, none if there are no such batches."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch") < batch_id)
+
+
 def stream_payload_unnest_job(spark, data_dir, state_root=None, max_files_per_trigger=None):
     """Unnest price-history responses as they land; rejects are written aside."""
     root = _root(spark, "stream_payload_unnest", state_root)

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from marketlens.operators.versions import known_prices, known_returns
 from marketlens.plans import versions
 from marketlens.plans.layers import LayerStore
 from tests.helpers import assert_matches_sql
@@ -84,3 +85,27 @@ def test_whole_tables(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     table = versions.price_history_versions_job(spark, data_dir)
     assert_matches_sql(table, versions.PRICE_HISTORY_VERSIONS_SQL, data_dir, ["symbol", "timestamp", "version"])
+
+
+def test_mart_history_by_hand(spark):
+    # made-up files: May's lacks a point that April's reported, July's revises one
+    header = "symbol,timestamp,price,volume,market_cap,extracted_at"
+    files = spark.createDataFrame(
+        [("a.csv", dt.datetime(2024, 4, 30, 23), header, 1), ("b.csv", dt.datetime(2024, 7, 1), header, 1)],
+        "file_name string, modified_at timestamp_ntz, header string, size_bytes long",
+    )
+    prices = [("a.csv", "ab ", 1, 10.0), ("a.csv", "AB", 2, 20.0), ("b.csv", "AB", 1, 0.0), ("b.csv", "AB", 3, 30.0)]
+    scanned = spark.createDataFrame(
+        [(name, n, symbol, dt.datetime(2024, 1, day), price, 1.0) for n, (name, symbol, day, price) in enumerate(prices)],
+        "file_name string, line_no long, symbol string, timestamp timestamp_ntz, price double, volume double",
+    )
+    known = known_prices(scanned, files)
+    found = sorted((r.month.month, r.timestamp.day, r.price) for r in known.collect())
+    assert found == [(month, day, 10.0 * day) for month in (4, 5, 6) for day in (1, 2)] + [(7, 2, 20.0), (7, 3, 30.0)]
+    assert known_returns(known).count() == 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_mart_history(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_matches_sql(versions.mart_history_job(spark, data_dir), versions.MART_HISTORY_SQL, data_dir, ["month", "symbol"])
