@@ -45,14 +45,16 @@ LEARNING_RATE = 0.5
 SHAPES = {
     "embedding": (WORD_IDS + 1, HIDDEN),
     "position": (len(CONTEXT), HIDDEN),
-    "group": (HIDDEN, GROUPS),
+    # scores of the groups, then of the places in a group
+    "output": (HIDDEN, 2 * GROUPS),
     "group_bias": (GROUPS,),
-    "member": (HIDDEN, GROUPS),
     "member_bias": (GROUPS, GROUPS),
 }
 _SIZES = {name: int(np.prod(shape)) for name, shape in SHAPES.items()}
 PARAMETERS = sum(_SIZES.values())
 CHUNK = 4096
+_ONE_HOT = np.eye(GROUPS, dtype=np.float32)
+_HALVES = np.repeat(np.eye(2, dtype=np.float32), GROUPS, axis=0)
 
 
 class WindowNetwork:
@@ -75,40 +77,36 @@ class WindowNetwork:
         self.member_bias[:] = np.log(chances / chances.sum(axis=1, keepdims=True))
 
     def _forward(self, context: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The squashed context and exponential scores of groups and members."""
-        hidden = self.embedding[context[0]] * self.position[0]
-        for k in range(1, len(CONTEXT)):
-            hidden += self.embedding[context[k]] * self.position[k]
+        """The context's embeddings, their squashed sum, and exponential scores of groups and members."""
+        around = np.take(self.embedding, context, axis=0)
+        hidden = np.einsum("knh,kh->nh", around, self.position)
         np.tanh(hidden, out=hidden)
-        by_group = hidden @ self.group
-        by_group += self.group_bias
-        by_member = hidden @ self.member
-        by_member += self.member_bias[group]
-        return hidden, np.exp(by_group, out=by_group), np.exp(by_member, out=by_member)
+        scores = hidden @ self.output
+        scores[:, :GROUPS] += self.group_bias
+        scores[:, GROUPS:] += np.take(self.member_bias, group, axis=0)
+        return around, hidden, np.exp(scores, out=scores)
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
         group, member, row = target // GROUPS, target % GROUPS, np.arange(len(target))
-        _, by_group, by_member = self._forward(context, group)
-        found = by_group[row, group] * by_member[row, member]
-        return np.log(found / (by_group.sum(axis=1) * by_member.sum(axis=1)))
+        _, _, scores = self._forward(context, group)
+        return np.log(scores[row, group] * scores[row, GROUPS + member] / (scores @ _HALVES).prod(axis=1))
 
     def train(self, context: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One step of gradient descent on a batch."""
         group, member, row = target // GROUPS, target % GROUPS, np.arange(len(target))
-        hidden, by_group, by_member = self._forward(context, group)
-        by_group /= by_group.sum(axis=1, keepdims=True)
-        by_member /= by_member.sum(axis=1, keepdims=True)
-        by_group[row, group] -= 1
-        by_member[row, member] -= 1
+        around, hidden, errors = self._forward(context, group)
+        halves = errors.reshape(len(target), 2, GROUPS)
+        halves /= (errors @ _HALVES)[:, :, None]
+        errors[row, group] -= 1
+        errors[row, GROUPS + member] -= 1
         step = np.float32(rate / len(target))
-        back = (by_group @ self.group.T + by_member @ self.member.T) * (1 - hidden * hidden)
-        self.group -= step * (hidden.T @ by_group)
-        self.group_bias -= step * by_group.sum(axis=0)
-        self.member -= step * (hidden.T @ by_member)
-        self.member_bias -= step * (np.eye(GROUPS, dtype=np.float32)[group].T @ by_member)
-        scaled = np.concatenate([back * self.position[k] for k in range(len(CONTEXT))])
-        for k in range(len(CONTEXT)):
-            self.position[k] -= step * (back * self.embedding[context[k]]).sum(axis=0)
+        back = (errors @ self.output.T) * (1 - hidden * hidden)
+        self.output -= step * (hidden.T @ errors)
+        by_group = np.take(_ONE_HOT, group, axis=0).T @ errors[:, GROUPS:]
+        self.group_bias -= step * errors[:, :GROUPS].sum(axis=0)
+        self.member_bias -= step * by_group
+        scaled = (back * self.position[:, None]).reshape(-1, HIDDEN)
+        self.position -= step * np.einsum("nh,knh->kh", back, around)
         flat = context.ravel()
         # short integers are sorted fastest
         order = np.argsort(flat.astype(np.uint16), kind="stable")
@@ -133,15 +131,23 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in word_slices(batch.column("text"), lower=True):
             known, places, uses = np.unique(words.hashes, return_inverse=True, return_counts=True)
+            # common words come first, so most places are small numbers
+            order = np.argsort(-uses, kind="stable")
+            rank = np.empty(len(order), "<i4")
+            rank[order] = np.arange(len(order))
+            known, uses = known[order], uses[order]
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            binary = lambda values: pa.array([values.tobytes()], pa.binary())
             doc_ids = batch.column("doc_id").slice(words.first_row, words.n_docs)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([number]), one(doc_ids), pa.array([words.bounds.astype("<i8").tobytes()], pa.binary()),
+                    pa.array([number]), one(doc_ids), binary(words.bounds.astype("<i8")),
                     one(pa.array(known.view(np.int64))), one(pa.array(uses.astype(np.int64))),
-                    pa.array([places.astype("<i4").tobytes()], pa.binary()),
+                    binary((known >> np.uint64(ID_SHIFT)).astype("<u2")),
+                    # lowest bytes of all places, then the next ones: the high ones, mostly 0, compress to nothing
+                    binary(rank[places].view(np.uint8).reshape(-1, 4).T),
                 ],
-                ["slice", "doc_ids", "bounds", "words", "uses", "places"],
+                ["slice", "doc_ids", "bounds", "words", "uses", "ids", "places"],
             )
             number += 1
 
@@ -149,25 +155,27 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def packed_words(documents: DataFrame) -> DataFrame:
     """The words of all documents, one row per slice of about 2 MB of text.
 
-    ``words`` are a slice's distinct words and ``uses`` their numbers; ``places``
-    says which of them stands at each position, ``bounds`` where documents begin.
+    ``words`` are a slice's distinct words, ``uses`` their numbers and ``ids`` their
+    ids; ``places`` says which of them stands at each position, ``bounds`` where
+    documents begin.
     """
-    schema = "slice long, doc_ids array<long>, bounds binary, words array<long>, uses array<long>, places binary"
+    schema = (
+        "slice long, doc_ids array<long>, bounds binary, words array<long>, uses array<long>, ids binary, places binary"
+    )
     return keep(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pack, schema), "lm_words")
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each slice as a batch of one row, with its distinct words, places and bounds."""
+    """Each slice as a batch of one row, with its distinct words' ids, places and bounds."""
     for batch in batches:
         for row in range(batch.num_rows):
             one = batch.slice(row, 1)
-            known = one.column("words").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            places = np.frombuffer(one.column("places")[0].as_buffer(), "<i4")
-            yield one, known, places, np.frombuffer(one.column("bounds")[0].as_buffer(), "<i8")
-
-
-def _ids(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(ID_SHIFT)).astype(np.int64)
+            ids, places, bounds = (
+                np.frombuffer(one.column(name)[0].as_py(), kind)
+                for name, kind in (("ids", "<u2"), ("places", np.uint8), ("bounds", "<i8"))
+            )
+            places = np.ascontiguousarray(places.reshape(4, -1).T).view("<i4").ravel()
+            yield one, ids.astype(np.int64), places, bounds
 
 
 def _contexts(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -196,12 +204,13 @@ def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_on_words(packed: DataFrame) -> LanguageModel:
     """A model trained on every word of ``packed``; what is gathered has a fixed size."""
-    used = packed.select(F.explode(F.arrays_zip("words", "uses")).alias("used"))
+    used = packed.select(F.explode(F.arrays_zip("words", "uses")).alias("used")).select("used.*")
+    # a word that isn't listed was used once or never, which counts the same
     word_uses = keep(
-        used.groupBy(F.col("used.words").alias("word")).agg(F.sum("used.uses").alias("uses")), "lm_word_uses"
+        used.groupBy(F.col("words").alias("word")).agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1), "lm_word_uses"
     )
     id_uses = np.zeros(WORD_IDS)
-    for row in word_uses.groupBy(F.shiftrightunsigned("word", ID_SHIFT).alias("id")).agg(F.sum("uses").alias("uses")).collect():
+    for row in used.groupBy(F.shiftrightunsigned("words", ID_SHIFT).alias("id")).agg(F.sum("uses").alias("uses")).collect():
         id_uses[row.id] = row.uses
     first = WindowNetwork()
     first.start_from(id_uses)
@@ -211,8 +220,8 @@ def train_on_words(packed: DataFrame) -> LanguageModel:
 
         def train(batches: Iterator[pa.RecordBatch], start=start, rate=LEARNING_RATE / (1 + number)) -> Iterator[pa.RecordBatch]:
             network, seen = WindowNetwork(start.value.copy()), 0
-            for _, known, places, bounds in _unpacked(batches):
-                ids = _ids(known)[places]
+            for _, known_ids, places, bounds in _unpacked(batches):
+                ids = known_ids[places]
                 context = _contexts(ids, bounds)
                 targets = np.random.default_rng(seen).permutation(len(ids))
                 for low in range(0, len(targets), BATCH):
@@ -226,7 +235,7 @@ def train_on_words(packed: DataFrame) -> LanguageModel:
                     ["chunk", "words", "weights"],
                 )
 
-        copies = packed.select("words", "places", "bounds").mapInArrow(train, "chunk long, words long, weights binary")
+        copies = packed.select("ids", "places", "bounds").mapInArrow(train, "chunk long, words long, weights binary")
         merged = keep(copies.repartition("chunk").mapInArrow(_averaged, "chunk long, weights binary"), "lm_weights")
         found = merged.orderBy("chunk").collect()
         if found:
@@ -245,26 +254,26 @@ def score_words(packed: DataFrame, model: LanguageModel) -> DataFrame:
     # a word comes once per slice, so common ones don't weigh on the join
     listed = packed.select("slice", F.posexplode("words").alias("at", "word"))
     known_uses = (
-        listed.join(model.word_uses, "word", "left")
+        listed.join(model.word_uses, "word")
         .groupBy("slice")
-        .agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("uses", F.lit(0)).alias("uses")))).alias("found"))
-        .select("slice", F.col("found.uses").alias("known_uses"))
+        .agg(F.collect_list(F.struct("at", "uses")).alias("found"))
+        .select("slice", F.col("found.at").alias("known"), F.col("found.uses").alias("known_uses"))
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, id_uses = shared.value
         network = WindowNetwork(weights)
-        for one, known, places, bounds in _unpacked(batches):
-            known_ids = _ids(known)
-            uses = one.column("known_uses").flatten().to_numpy(zero_copy_only=False)
+        for one, known_ids, places, bounds in _unpacked(batches):
+            uses = np.ones(len(known_ids))
+            uses[one.column("known").flatten().to_numpy()] = one.column("known_uses").flatten().to_numpy()
             # one use of every id is set aside for words never seen
-            share = np.log(np.maximum(uses, 1) / (id_uses[known_ids] + 1))
+            share = np.log(uses / (id_uses[known_ids] + 1))
             ids = known_ids[places]
             context = _contexts(ids, bounds)
             total = np.zeros(len(ids) + 1)
             total[1:] = share[places]
-            for low in range(0, len(ids), 16 * BATCH):
-                part = slice(low, low + 16 * BATCH)
+            for low in range(0, len(ids), 2 * BATCH):
+                part = slice(low, low + 2 * BATCH)
                 total[1:][part] += network.log_probabilities(context[:, part], ids[part])
             sums = np.diff(np.cumsum(total)[bounds])
             counts = np.diff(bounds)
@@ -276,8 +285,8 @@ def score_words(packed: DataFrame, model: LanguageModel) -> DataFrame:
                 ["doc_id", "n_words", "log_likelihood", "mean_log_probability"],
             )
 
-    # a slice without any word has no row in known_uses
-    rows = packed.drop("uses").join(known_uses, "slice", "left")
+    # a slice of words used once has no row in known_uses
+    rows = packed.drop("words", "uses").join(known_uses, "slice", "left")
     return keep(
         rows.mapInArrow(score, "doc_id long, n_words long, log_likelihood double, mean_log_probability double"), "lm_scores"
     )
