@@ -113,9 +113,13 @@ class WindowNetwork:
         ranked = flat[order]
         first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
         used, times = ranked[first], np.diff(np.r_[first, len(ranked)])
+        steps = np.take(scaled, order[first], axis=0)
+        # most ids are used once in a batch; only the others' rows are added up
+        several = times > 1
+        sizes = times[several]
+        steps[several] = np.add.reduceat(np.take(scaled, order[np.repeat(several, times)], axis=0), np.cumsum(sizes) - sizes, axis=0)
         # an id's step is the mean over its own uses, damped for the rare ones
-        share = np.float32(rate) / (times + 16).astype(np.float32)
-        self.embedding[used] -= np.add.reduceat(scaled[order], first, axis=0) * share[:, None]
+        self.embedding[used] -= steps * (np.float32(rate) / (times + 16).astype(np.float32))[:, None]
 
 
 class LanguageModel(NamedTuple):
