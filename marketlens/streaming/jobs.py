@@ -309,21 +309,41 @@ def stream_returns_job(spark, data_dir, state_root=None, max_files_per_trigger=N
 def stream_snapshot_ingest_job(spark, data_dir, state_root=None, max_files_per_trigger=None):
     """Merge snapshot files into the raw table as their listings arrive.
 
-    Files of a batch are visited by modification time and name; the load log
-    records every accepted file, so a restart skips what was already merged.
+    Files count in order of modification time and name; the load log records every
+    accepted file, so a restart skips what was already merged. If a file arrives that
+    was modified before one of an earlier batch, a new raw table is built from all
+    files so far, since ids and first values may differ.
     """
     root = _root(spark, "stream_snapshot_ingest", state_root)
     listings = landed_stream(spark, data_dir, "snapshot_files", max_files_per_trigger)
     lines = read_table(spark, data_dir, "snapshot_lines")
-    loader = SnapshotLoader(LayerStore(spark, f"{root}/tables"))
+
+    def loader(first_batch: int) -> SnapshotLoader:
+        return SnapshotLoader(LayerStore(spark, f"{root}/tables/from={first_batch}"))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        loader.merge_batches(cut_lineage(batch), lines)
+        batch.write.mode("overwrite").parquet(f"{root}/files/batch={batch_id}")
+        arrived = spark.read.parquet(f"{root}/files").where(F.col("batch") <= batch_id)
+        rebuilt = _last_late_batch(arrived)
+        due = arrived if rebuilt == batch_id else arrived.where(F.col("batch") == batch_id)
+        loader(rebuilt).merge_batches(cut_lineage(due.select(*batch.columns)), lines)
 
     run_to_completion(listings, f"{root}/checkpoint", batch=fold)
-    if not loader.store.exists("raw"):
-        return spark.createDataFrame([], RAW_PRICES)
-    return loader.raw()
+    if path_exists(spark, f"{root}/files"):
+        current = loader(_last_late_batch(spark.read.parquet(f"{root}/files")))
+        if current.store.exists("raw"):
+            return current.raw()
+    return spark.createDataFrame([], RAW_PRICES)
+
+
+def _last_late_batch(files: DataFrame) -> int:
+    """The last batch with a file that was modified before one of an earlier batch; 0 if there is none."""
+    place = F.struct("modified_at", "file_name")
+    # one row per batch
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    batches = files.groupBy("batch").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    late = batches.withColumn("_seen", F.max("last").over(earlier)).where(F.col("first") < F.col("_seen"))
+    return late.agg(F.max("batch")).first()[0] or 0
 
 
 def incremental_returns_job(spark, data_dir, state_root=None, parts: int = 10):

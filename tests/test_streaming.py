@@ -118,8 +118,10 @@ def test_stream_returns(spark, small_dir, scratch_dir):
     assert_frames_match(got, expected, ["id"])
 
 
-def test_stream_snapshot_ingest(spark, small_dir, scratch_dir):
-    data = _landed(spark, small_dir, scratch_dir, "snapshot_files", 3, "modified_at")
+# the second order brings the first files last
+@pytest.mark.parametrize("arrival", [[0, 1, 2], [2, 0, 1]])
+def test_stream_snapshot_ingest(spark, small_dir, scratch_dir, arrival):
+    data = _landed(spark, small_dir, scratch_dir, "snapshot_files", 3, "modified_at", arrival=arrival)
     got = _twice(S.stream_snapshot_ingest_job, spark, data, scratch_dir)
     expected = landing.merge_snapshot_batches_job(spark, small_dir).toPandas()
     cols = ["id", "symbol", "timestamp", "price", "volume", "market_cap", "extracted_at"]
