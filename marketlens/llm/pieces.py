@@ -276,6 +276,32 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     return documents.mapInArrow(encode, schema)
 
 
+def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
+    """Every column of ``encoded`` with ``text``, put together from ``piece_ids``.
+
+    A NULL list gives a NULL text, an empty one an empty text. NULL ids and ids that the
+    vocabulary lacks are left out; bytes that form no character become U+FFFD. A column
+    named ``text`` is replaced; repeated rows and other columns don't matter.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast(load_model(model_path))
+    encoded = encoded.drop("text")
+    schema = encoded.withColumn("text", F.lit(None).cast("string")).schema
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            lists = batch.column("piece_ids")
+            ids = lists.flatten().fill_null(-1).to_numpy()
+            known = (ids >= 0) & (ids < len(model.output_bounds) - 1)
+            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)
+            bounds = np.r_[0, np.cumsum(known)][np.r_[0, ends]]
+            texts = [text.decode(errors="replace") for text in decode_slice(model, ids[known], bounds)]
+            texts = pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], schema.names)
+
+    return encoded.mapInArrow(decode, schema)
+
+
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ``documents`` table as piece ids of the public 32k vocabulary."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")

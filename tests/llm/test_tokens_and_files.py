@@ -35,6 +35,19 @@ def test_pieces_round_trip(documents):
     assert all((len(row.piece_ids) == 0) == (not row.text) for row in found)
 
 
+def test_stored_pieces_become_texts(spark, documents):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode_documents(documents, model).withColumnRenamed("text", "before")
+    found = pieces.decode_documents(encoded, model).collect()
+    assert len(found) == len(TEXTS) and all(row.text == (row.before or "") for row in found)
+    # made-up lists: missing, empty, and with ids that don't exist
+    (whole,) = [row.piece_ids for row in found if row.before == "a\tb\r\n c"]
+    odd = spark.createDataFrame([(1, None, "x"), (2, [], "x"), (3, [-5, *whole, None, 10**6], "x")],
+                                "n int, piece_ids array<int>, text string")
+    assert {row.n: row.text for row in pieces.decode_documents(odd, model).collect()} == {1: None, 2: "", 3: "a\tb\r\n c"}
+    assert pieces.decode_documents(odd.limit(0), model).count() == 0
+
+
 def test_best_path_equals_exhaustive_search():
     table = [("▁a", -2.0), ("▁", -1.5), ("a", -1.0), ("ab", -1.2), ("b", -2.5), ("ba", -1.1), ("aba", -4.0)]
     byte_ids = list(range(len(table), len(table) + 256))
