@@ -35,10 +35,12 @@ UNITS = (
     "cent cents degree degrees"
 ).split()
 
-_NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
+# a run is repeated with *+, which never goes back: plain * recurses for every
+# word or number of the run and overflows the stack on runs of thousands
+_NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*+"
 _UNIT = "|".join(f"\\Q{unit}\\E" for unit in sorted(UNITS, key=len, reverse=True))
 # what is rare comes first, so that most characters fail at once
-_NAME = r"\x20(?<=[\p{L}\p{N},;]\x20)\p{Lu}\p{L}+(?:\x20\p{Lu}\p{L}+)*"
+_NAME = r"\x20(?<=[\p{L}\p{N},;]\x20)\p{Lu}\p{L}+(?:\x20\p{Lu}\p{L}+)*+"
 _AMOUNT = f"{_NUMBER}(?:[\\x20\\x09-\\x0D]?(?:{_UNIT})(?![\\p{{L}}\\p{{N}}]))?"
 _BLANKS = "\t\n\x0b\x0c\r"
 _PUNCTUATION = ".,;:!?\"'()[]{}*"
@@ -116,7 +118,7 @@ def _match() -> dict[str, Column]:
         F.filter(F.arrays_zip("item", "item_words", "aligned"), lambda x: ~x["aligned"]["differs"] & x["item"].rlike("[\x01\x02]")),
         lambda x: F.struct(x["item_words"].alias("a"), F.get("doc_words", x["aligned"]["at"]).alias("b")),
     )
-    number = lambda value: F.regexp_extract(value, "[0-9]+(?:[\x05-\x07/][0-9]+)*", 0)
+    number = lambda value: F.regexp_extract(value, "[0-9]+(?:[\x05-\x07/][0-9]+)*+", 0)
     # units may differ from place to place
     plain = lambda value: F.when(number(value) != "", number(value)).otherwise(value)
     values = F.transform(pairs, lambda x: F.struct(plain(x["a"]).alias("a"), plain(x["b"]).alias("b")))
