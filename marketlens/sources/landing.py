@@ -52,39 +52,36 @@ def landing_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .text(folder)
+        .where(F.length("value") > 0)
         .select(
             F.col("value"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
+            # consecutive within a split, as one task reads it from end to end
             F.monotonically_increasing_id().alias("pos"),
         )
-        .withColumn("file_name", _snapshot_name("path"))
-        .where(F.length("value") > 0)
     )
-    # Number lines within each split, then offset every split by the lines of
-    # the splits before it (one small row per split), so no file is gathered
-    # into one task. A part file's first line, at offset 0, is its header.
-    split_w = Window.partitionBy("path", "block").orderBy("pos")
-    numbered = text.withColumn("split_line", F.row_number().over(split_w))
-    is_header = (F.col("block") == 0) & (F.col("split_line") == 1)
-    headers = numbered.where(is_header).groupBy("file_name").agg(
-        F.min_by("value", "path").alias("header")
+    # A line's number is its distance from the first line of its split, plus the
+    # lines of the splits before it. These come from one small row per split, so
+    # the lines themselves are neither sorted nor gathered by split or file. A
+    # part file's first line, at offset 0, is its header.
+    splits = text.groupBy("path", "block").agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("n"))
+    splits = splits.withColumn("file_name", _snapshot_name("path")).withColumn(
+        "headers", F.when(F.col("block") == 0, 1).otherwise(0)
     )
-    data = numbered.where(~is_header)
-    counts = data.groupBy("file_name", "path", "block").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("file_name").orderBy("path", "block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.select(
-        "file_name", "path", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
+    offsets = splits.select(
+        "file_name", "path", "block", "first", "headers",
+        F.coalesce(F.sum(F.col("n") - F.col("headers")).over(before), F.lit(0)).alias("offset"),
     )
-    data = data.join(offsets, ["file_name", "path", "block"]).withColumn(
-        "line_no",
-        (F.col("offset") + F.col("split_line") - F.when(F.col("block") == 0, 1).otherwise(0)).cast(
-            "long"
-        ),
+    numbered = text.join(F.broadcast(offsets), ["path", "block"]).withColumn(
+        "split_line", F.col("pos") - F.col("first") + 1 - F.col("headers")
     )
-    bound = data.join(headers, "file_name")
+    headers = numbered.where("split_line = 0").groupBy("file_name").agg(F.min_by("value", "path").alias("header"))
+    data = numbered.where("split_line > 0").withColumn("line_no", (F.col("offset") + F.col("split_line")).cast("long"))
+    bound = data.join(F.broadcast(headers), "file_name")
     names = F.split("header", ",")
     cells = F.split("value", ",", -1)
     lines = bound.select(

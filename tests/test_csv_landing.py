@@ -55,3 +55,16 @@ def test_header_binds_by_name_and_newest_wins(spark, scratch_dir):
     assert [(r.id, r.symbol, r.price, r.volume) for r in got] == [(1, "BBB", 2.5, None), (2, "BBB", 3.5, 4.0)]
     assert got[0].market_cap is None and got[1].market_cap == 3.5 * 4 * 0.001
     assert got[0].extracted_at == dt.datetime(2024, 1, 1, 5, 0, 0, 250000)
+
+
+def test_lines_are_numbered_without_gathering_a_file(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "snap_1.csv")
+    os.mkdir(folder)
+    header = "symbol,timestamp,price,volume,market_cap,extracted_at"
+    for part, rows in enumerate([["A", "", "B"], [], ["C", "D"]]):
+        with open(os.path.join(folder, f"part-{part}.csv"), "w") as out:
+            out.write("\n".join([header, *(row and f"{row},,1,,," for row in rows)]) + "\n")
+    _, lines = landing_lines(spark, scratch_dir)
+    assert sorted((r.line_no, r.symbol) for r in lines.collect()) == [(1, "A"), (2, "B"), (3, "C"), (4, "D")]
+    # a window over the lines would bring a whole split into one task
+    assert "row_number" not in lines._jdf.queryExecution().optimizedPlan().toString()
