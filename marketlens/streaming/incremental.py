@@ -140,10 +140,6 @@ class IncrementalReturns:
             f"{self.base_path}/upto={upto}"
         )
 
-    def _returns_before(self, batch_id: int) -> DataFrame | None:
-        """Current slice contents as of the end of the batch before ``batch_id``."""
-        return self._read_versions(self._slice_versions(before=batch_id))
-
     def apply(self, staged_batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of staged rows into the returns table."""
         staged_batch.select(*STAGING_COLUMNS).write.mode("overwrite").parquet(
@@ -164,20 +160,18 @@ class IncrementalReturns:
             bucket_days=self.bucket_days,
             only=affected,
         ).select(*RETURNS_COLUMNS, "bucket")
-        touched = fresh.select("bucket").distinct()
-        previous = self._returns_before(batch_id)
+        folder = f"{self.returns_path}/batch={batch_id}"
+        fresh.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        touched = {int(name.split("=", 1)[1]) for name in list_dirs(self.spark, folder) if name.startswith("bucket=")}
+        previous = self._read_versions([v for v in self._slice_versions(before=batch_id) if v[0] in touched])
         if previous is not None:
             # rows of touched slices that this batch does not recompute
             carried = (
-                previous.join(touched, "bucket", "left_semi")
-                .join(affected, "symbol", "left")
+                previous.join(F.broadcast(affected), "symbol", "left")
                 .where(F.col("from_bucket").isNull() | (F.col("bucket") < F.col("from_bucket")))
                 .select(*RETURNS_COLUMNS, "bucket")
             )
-            fresh = fresh.unionByName(carried)
-        fresh.write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{self.returns_path}/batch={batch_id}"
-        )
+            carried.write.mode("append").partitionBy("bucket").parquet(folder)
         self._mark_done(batch_id)
 
     def _mark_done(self, batch_id: int) -> None:
@@ -205,14 +199,16 @@ class IncrementalReturns:
 def split_by_id_rank(raw: DataFrame, parts: int = 10) -> DataFrame:
     """Add ``part`` 1..parts: the tenth (for parts=10) of the row's ascending id rank.
 
-    Rank numbers come from range-partitioned counting, not a one-task sort.
+    Only the ids are ranked, by range-partitioned counting; each part's last id
+    then tells the parts of the rows. Rows that share an id share a part, and
+    rows without one are in the first.
     """
-    numbered = with_position(raw, [F.col("id").asc()], "_rank")
-    n = raw.count()
-    return numbered.select(
-        *raw.columns,
-        (F.floor((F.col("_rank") - 1) * parts / F.lit(max(n, 1))) + 1).cast("int").alias("part"),
-    )
+    ranked = with_position(raw.select("id"), [F.col("id").asc()], "_rank")
+    part = (F.floor((F.col("_rank") - 1) * parts / F.lit(max(raw.count(), 1))) + 1).cast("int")
+    # one row per part
+    lasts = ranked.groupBy(part.alias("part")).agg(F.max("id").alias("last")).orderBy("part").collect()
+    found = [F.when(F.col("id") <= row.last, F.lit(row.part)) for row in lasts if row.last is not None]
+    return raw.withColumn("part", F.coalesce(*found, F.lit(1)))
 
 
 def _returns_schema():

@@ -158,6 +158,16 @@ def test_incremental_returns_resumes_after_a_stop(spark, small_dir, scratch_dir,
     assert_frames_match(got, expected, ["id"])
 
 
+def test_split_by_id_rank_moves_no_rows(spark):
+    from marketlens.streaming.incremental import split_by_id_rank
+
+    raw = spark.createDataFrame([(7 * n, f"row {n}") for n in range(23)], "id long, symbol string")
+    parts = split_by_id_rank(raw, 4)
+    assert {r.id // 7: r.part for r in parts.collect()} == {n: n * 4 // 23 + 1 for n in range(23)}
+    # only ids are ranked; whole rows are neither shuffled nor joined
+    assert "Exchange" not in parts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_incremental_compaction(spark, small_dir, scratch_dir):
     from marketlens.operators.staging import stage_prices
     from marketlens.streaming.incremental import IncrementalReturns, split_by_id_rank
