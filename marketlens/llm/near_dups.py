@@ -8,9 +8,10 @@ small is compared exhaustively, on full sets; a larger one branches again.
 
 Equal sets are one member throughout. A node whose members mostly stay together
 when they branch, or that is still large after the last level, holds a dense group
-of near copies: its members are compared in blocks that share a pivot, and only
-members that remain outside the node's main component are then compared with all
-the others.
+of near copies: its members are compared in blocks that share a pivot. Members that
+remain outside the node's main component are then compared with the others, but
+only with those of a size at which a link is still possible: shingles that no other
+member has are in no intersection, which rules most comparisons out at once.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ NODE_MEMBERS = 64
 DENSE_SHARE = 0.75
 # pairs that agree on fewer tokens are at the limit with a chance below 1e-5
 MIN_EQUAL_TOKENS = 32
+# members whose set sizes differ by less than about 5 % are in one size class
+SIZE_CLASSES = 20
 
 _FACTORS = mix(np.arange(101, 101 + TOKENS, dtype=np.uint64)) | np.uint64(1)
 
@@ -187,16 +190,21 @@ def _links(sets: list[np.ndarray], known: np.ndarray) -> list[tuple[int, int]]:
     return forest
 
 
+def _signed_sets(table: pa.Table) -> dict[int, np.ndarray]:
+    """Shingle sets by row; an id that names several texts brings them all, but only the signed one counts."""
+    sets = (s for words in word_slices(table["text"], lower=True) for s in shingle_sets(words))
+    return {row: s for row, (s, key) in enumerate(zip(sets, table["set_key"].to_pylist())) if set_key(s) == key}
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the members of each bundle on their full shingle sets."""
 
     def compare(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        sets = [s for words in word_slices(table["text"], lower=True) for s in shingle_sets(words)]
-        reps, keys, known = (table[c].to_numpy() for c in ("rep", "set_key", "known"))
+        sets = _signed_sets(table)
+        reps, known = table["rep"].to_numpy(), table["known"].to_numpy()
         left, right = [], []
         for begin, end in zip(cuts[:-1], cuts[1:]):
-            # an id that names several texts brings them all; only the signed one counts
-            rows = [i for i in range(begin, end) if set_key(sets[i]) == keys[i]]
+            rows = [i for i in range(begin, end) if i in sets]
             for a, b in _links([sets[i] for i in rows], known[rows]) if len(rows) > 1 else []:
                 left.append(reps[rows[a]])
                 right.append(reps[rows[b]])
@@ -207,15 +215,95 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from whole_groups(batches, "bundle", compare)
 
 
-def _confirmed_links(bundles: DataFrame, reps: DataFrame, documents: DataFrame) -> DataFrame:
+def _with_texts(bundles: DataFrame, reps: DataFrame, documents: DataFrame) -> DataFrame:
+    """The members of each bundle together, with their texts."""
     texts = documents.select(F.col("doc_id").alias("rep"), "text")
     rows = bundles.join(reps.select("rep", "set_key"), "rep").join(texts, "rep")
+    return rows.repartition("bundle").sortWithinPartitions("bundle")
+
+
+def _confirmed_links(bundles: DataFrame, reps: DataFrame, documents: DataFrame) -> DataFrame:
     return keep(
-        rows.select("bundle", "rep", "known", "set_key", "text")
+        _with_texts(bundles, reps, documents).mapInArrow(_confirm, "left long, right long"), "near_dups_links"
+    )
+
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), pa.array(values))
+
+
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deal the shingles of each bundle into its group's slices, by their hash."""
+
+    def deal(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        sets = _signed_sets(table)
+        reps, groups, slices = (table[c].to_numpy() for c in ("rep", "main", "slices"))
+        for begin, end in zip(cuts[:-1], cuts[1:]):
+            # repeated rows of a document count once
+            own = {reps[i]: sets[i] for i in range(begin, end) if i in sets}
+            shingles = np.concatenate(list(own.values())).view(np.int64)
+            owners = np.repeat(np.array(list(own)), [len(s) for s in own.values()])
+            places = mix(shingles) % np.uint64(slices[begin])
+            order = np.argsort(places, kind="stable")
+            used, lengths = np.unique(places, return_counts=True)
+            names = mix(mix(groups[begin:begin + 1]) + used).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(names), pa.array(np.full(len(used), table["bundle"][begin].as_py())),
+                    _lists(shingles[order], lengths), _lists(owners[order], lengths),
+                ],
+                ["slice", "bundle", "shingles", "owners"],
+            )
+
+    yield from whole_groups(batches, "bundle", deal)
+
+
+def _alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave the owners of those shingles that only one member of the group has."""
+
+    def find(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        lists = table["shingles"].combine_chunks()
+        bounds = np.r_[0, np.cumsum(np.diff(lists.offsets.to_numpy()))]
+        shingles, owners = lists.flatten().to_numpy(), table["owners"].combine_chunks().flatten().to_numpy()
+        single = np.zeros(len(shingles), bool)
+        for begin, end in zip(bounds[cuts[:-1]], bounds[cuts[1:]]):
+            first, times = np.unique(shingles[begin:end], return_index=True, return_counts=True)[1:]
+            single[begin + first[times == 1]] = True
+        left = np.diff(np.r_[0, np.cumsum(single)][bounds])
+        yield pa.RecordBatch.from_arrays(
+            [table["bundle"].combine_chunks(), _lists(owners[single], left)], ["bundle", "owners"]
+        )
+
+    yield from whole_groups(batches, "slice", find)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each member's own shingles over all slices."""
+
+    def count(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for begin, end in zip(cuts[:-1], cuts[1:]):
+            owners = table["owners"].slice(begin, end - begin).combine_chunks().flatten().to_numpy()
+            reps, times = np.unique(owners, return_counts=True)
+            bundle = np.full(len(reps), table["bundle"][begin].as_py())
+            yield pa.RecordBatch.from_arrays([pa.array(bundle), pa.array(reps), pa.array(times)], ["bundle", "rep", "alone"])
+
+    yield from whole_groups(batches, "bundle", count)
+
+
+def _own_shingles(members: DataFrame, reps: DataFrame, documents: DataFrame) -> DataFrame:
+    """``bundle, rep, alone``: how many shingles of a member no other member of its group has.
+
+    Shingles travel packed, one row per bundle and slice of the group's shingles.
+    """
+    return (
+        _with_texts(members.select("bundle", "main", "rep", "slices"), reps, documents)
+        .mapInArrow(_deal, "slice long, bundle long, shingles array<long>, owners array<long>")
+        .repartition("slice")
+        .sortWithinPartitions("slice")
+        .mapInArrow(_alone, "bundle long, owners array<long>")
         .repartition("bundle")
         .sortWithinPartitions("bundle")
-        .mapInArrow(_confirm, "left long, right long"),
-        "near_dups_links",
+        .mapInArrow(_count, "bundle long, rep long, alone long")
     )
 
 
@@ -239,8 +327,8 @@ def _with_pivot(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _outsiders(blocks: DataFrame, found: DataFrame) -> DataFrame:
-    """Bundles that compare members outside a node's main component with all others.
+def _outsiders(blocks: DataFrame, found: DataFrame, reps: DataFrame, documents: DataFrame) -> DataFrame:
+    """Bundles that compare members outside a node's main component with all they can be linked with.
 
     Nodes with the same main component hold much the same members in every
     tree, so they are one group here and each comparison is made once.
@@ -255,24 +343,47 @@ def _outsiders(blocks: DataFrame, found: DataFrame) -> DataFrame:
         .agg(F.max_by("component", F.struct("n", "component")).alias("main"))
     )
     members = keep(
-        labelled.join(main, "node").select("main", "rep", "component").distinct(), "near_dups_members"
+        labelled.join(main, "node").select("main", "rep", F.col("component").alias("known")).distinct(),
+        "near_dups_members",
+    )
+    outside = F.col("known") != F.col("main")
+    groups = members.groupBy("main").agg(F.count("*").alias("members"), F.count_if(outside).alias("outsiders"))
+    members = members.join(groups.where("outsiders > 0"), "main").join(reps.select("rep", "size"), "rep").select(
+        "main", "rep", "known", "size",
+        F.floor(F.log("size") * SIZE_CLASSES).alias("class"),
+        F.xxhash64("main", _chunk("members")).alias("bundle"),
+        F.ceil(F.col("members") / NODE_MEMBERS).alias("slices"),
+    )
+    classes = members.groupBy("main", "class").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("members")
+    )
+    # an intersection holds none of the member's own shingles, and no more than the other set
+    shared = F.col("size") - F.coalesce("alone", F.lit(0))
+    possible = (100 * shared >= MIN_SIMILARITY_PERCENT * (F.col("size") + F.col("least") - shared)) & (
+        100 * F.col("most") >= MIN_SIMILARITY_PERCENT * F.col("size")
+    )
+    open_members = keep(
+        members.where(outside)
+        .join(_own_shingles(members, reps, documents), ["bundle", "rep"], "left")
+        .drop("class")
+        .join(classes, "main")
+        .where(possible)
+        .select("main", "class", "rep", "known"),
+        "near_dups_open",
+    )
+    key = ["main", "class"]
+    parts = open_members.join(open_members.groupBy(*key).agg(F.count("*").alias("outsiders")), key).select(
+        *key, "rep", "known", _chunk("outsiders").alias("part")
     )
-    outside = F.col("component") != F.col("main")
-    sizes = members.groupBy("main").agg(F.count("*").alias("members"), F.count_if(outside).alias("outsiders"))
-    placed = members.join(sizes.where("outsiders > 0"), "main").select(
-        "main",
-        "rep",
-        F.col("component").alias("known"),
-        _chunk("members").alias("block"),
-        F.when(outside, _chunk("outsiders")).alias("part"),
+    placed = members.select(*key, "rep", "known").join(classes, key).select(
+        *key, "rep", "known", _chunk("members").alias("block")
     )
-    parts = placed.where("part IS NOT NULL")
-    pairs = parts.select("main", "part").distinct().join(placed.select("main", "block").distinct(), "main")
-    bundle = F.xxhash64("main", "part", "block").alias("bundle")
+    pairs = parts.select(*key, "part").distinct().join(placed.select(*key, "block").distinct(), key)
+    bundle = F.xxhash64(*key, "part", "block").alias("bundle")
     return (
-        pairs.join(parts.drop("block"), ["main", "part"])
+        pairs.join(parts, [*key, "part"])
         .select(bundle, "rep", "known")
-        .unionByName(pairs.join(placed.drop("part"), ["main", "block"]).select(bundle, "rep", "known"))
+        .unionByName(pairs.join(placed, [*key, "block"]).select(bundle, "rep", "known"))
         .distinct()
     )
 
@@ -301,7 +412,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     reps = keep(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("rep"), F.min_by("tokens", "doc_id").alias("tokens")),
+        .agg(F.min("doc_id").alias("rep"), F.min_by("tokens", "doc_id").alias("tokens"), F.max("n_shingles").alias("size")),
         "near_dups_reps",
     )
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
@@ -332,7 +443,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     bundles = bundles.unionByName(_with_pivot(blocks)).withColumn("known", F.col("rep"))
     links = _confirmed_links(bundles, reps, documents)
     found = connected_components(links, "left", "right")
-    rest = keep(_outsiders(blocks, found), "near_dups_outsiders")
+    rest = keep(_outsiders(blocks, found, reps, documents), "near_dups_outsiders")
     if not rest.isEmpty():
         links = links.unionByName(_confirmed_links(rest, reps, documents))
         found = connected_components(links, "left", "right")
