@@ -54,6 +54,8 @@ _SIZES = {name: int(np.prod(shape)) for name, shape in SHAPES.items()}
 PARAMETERS = sum(_SIZES.values())
 CHUNK = 4096
 _ONE_HOT = np.eye(GROUPS, dtype=np.float32)
+# places of an id's embedding among all pairs of numbers
+_PAIRS = np.arange((WORD_IDS + 1) * HIDDEN // 2).reshape(WORD_IDS + 1, -1)
 _HALVES = np.repeat(np.eye(2, dtype=np.float32), GROUPS, axis=0)
 
 
@@ -82,8 +84,9 @@ class WindowNetwork:
         hidden = np.einsum("knh,kh->nh", around, self.position)
         np.tanh(hidden, out=hidden)
         scores = hidden @ self.output
-        scores[:, :GROUPS] += self.group_bias
-        scores[:, GROUPS:] += np.take(self.member_bias, group, axis=0)
+        # for each group, the biases of all groups and of its own members
+        biases = np.concatenate([np.broadcast_to(self.group_bias, (GROUPS, GROUPS)), self.member_bias], axis=1)
+        scores += np.take(biases, group, axis=0)
         return around, hidden, np.exp(scores, out=scores)
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -95,31 +98,25 @@ class WindowNetwork:
         """One step of gradient descent on a batch."""
         group, member, row = target // GROUPS, target % GROUPS, np.arange(len(target))
         around, hidden, errors = self._forward(context, group)
-        halves = errors.reshape(len(target), 2, GROUPS)
-        halves /= (errors @ _HALVES)[:, :, None]
+        errors *= (1 / (errors @ _HALVES)) @ _HALVES.T
         errors[row, group] -= 1
         errors[row, GROUPS + member] -= 1
         step = np.float32(rate / len(target))
         back = (errors @ self.output.T) * (1 - hidden * hidden)
-        self.output -= step * (hidden.T @ errors)
-        by_group = np.take(_ONE_HOT, group, axis=0).T @ errors[:, GROUPS:]
-        self.group_bias -= step * errors[:, :GROUPS].sum(axis=0)
-        self.member_bias -= step * by_group
-        scaled = (back * self.position[:, None]).reshape(-1, HIDDEN)
-        self.position -= step * np.einsum("nh,knh->kh", back, around)
-        flat = context.ravel()
-        # short integers are sorted fastest
-        order = np.argsort(flat.astype(np.uint16), kind="stable")
-        ranked = flat[order]
-        first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-        used, times = ranked[first], np.diff(np.r_[first, len(ranked)])
-        steps = np.take(scaled, order[first], axis=0)
-        # most ids are used once in a batch; only the others' rows are added up
-        several = times > 1
-        sizes = times[several]
-        steps[several] = np.add.reduceat(np.take(scaled, order[np.repeat(several, times)], axis=0), np.cumsum(sizes) - sizes, axis=0)
+        # one product adds up the errors by hidden unit and by group
+        slopes = step * (np.concatenate([hidden, np.take(_ONE_HOT, group, axis=0)], axis=1).T @ errors)
+        self.output -= slopes[:HIDDEN]
+        self.group_bias -= slopes[HIDDEN:, :GROUPS].sum(axis=0)
+        self.member_bias -= slopes[HIDDEN:, GROUPS:]
         # an id's step is the mean over its own uses, damped for the rare ones
-        self.embedding[used] -= steps * (np.float32(rate) / (times + 16).astype(np.float32))[:, None]
+        times = np.bincount(context.ravel(), minlength=WORD_IDS + 1)
+        rates = np.take(np.float32(rate) / (times + 16).astype(np.float32), context)
+        steps = rates[:, :, None] * self.position[:, None]
+        steps *= back
+        self.position -= step * np.einsum("nh,knh->kh", back, around)
+        # two numbers are subtracted at a time, as a complex one
+        pairs = self.embedding.reshape(-1).view(np.complex64)
+        np.subtract.at(pairs, np.take(_PAIRS, context, axis=0).ravel(), steps.ravel().view(np.complex64))
 
 
 class LanguageModel(NamedTuple):

@@ -175,6 +175,34 @@ def test_fluent_text_scores_higher(spark):
     assert found[2].n_words == 0 and found[3].log_likelihood == 0 and found[3].mean_log_probability is None
 
 
+def test_training_step_equals_plain_computation():
+    rng = np.random.default_rng(3)
+    network = pseudo_likelihood.WindowNetwork()
+    network.start_from(rng.integers(0, 50, pseudo_likelihood.WORD_IDS).astype(float))
+    # few ids, so that most are used several times in the batch
+    context, target = rng.integers(0, 9, (4, 40)) * 512, rng.integers(0, 5, 40) * 700
+    names = list(pseudo_likelihood.SHAPES)
+    before = {name: getattr(network, name).astype(float) for name in names}
+    slopes = {name: np.zeros_like(before[name]) for name in names}
+    for around, word in zip(context.T, target):
+        group, member = divmod(word, 64)
+        hidden = np.tanh((before["embedding"][around] * before["position"]).sum(axis=0))
+        scores = np.exp(hidden @ before["output"] + np.r_[before["group_bias"], before["member_bias"][group]])
+        errors = np.r_[scores[:64] / scores[:64].sum(), scores[64:] / scores[64:].sum()]
+        errors[[group, 64 + member]] -= 1
+        back = before["output"] @ errors * (1 - hidden**2)
+        slopes["output"] += np.outer(hidden, errors) / 40
+        slopes["group_bias"] += errors[:64] / 40
+        slopes["member_bias"][group] += errors[64:] / 40
+        slopes["position"] += back * before["embedding"][around] / 40
+        for word_id, scale in zip(around, before["position"]):
+            slopes["embedding"][word_id] += back * scale / ((context == word_id).sum() + 16)
+    network.train(context, target, 0.5)
+    for name in names:
+        assert getattr(network, name) - before[name] == pytest.approx(-0.5 * slopes[name], abs=1e-6)
+        assert np.abs(slopes[name]).max() > 1e-4
+
+
 def test_unseen_word_scores_lower_than_common_word_of_equal_id(spark):
     # made-up words
     names = [f"x{i}" for i in range(50_000)]
